@@ -35,7 +35,7 @@ def usable_rank(c: Column | str = "rankid") -> Column:
 
 def coerce_integer(c: Column | str) -> Column:
     """Text to a nullable integer: ``007`` is 7, ``220.0`` is 220, junk is null."""
-    d = F.try_cast(F.trim(col_(c)), "decimal(38,6)")
+    d = F.trim(col_(c)).try_cast("decimal(38,6)")
     return F.when(d == F.floor(d), d.cast("bigint"))
 
 
@@ -128,7 +128,7 @@ def at_rank(rank: Column, rank_name: str, value: Column) -> Column:
 def is_new_taxon(spid: Column | str, uncertain: Column | str, use_uncertain: bool = True) -> Column:
     """Not in the taxonomy (``taxonspid`` null or 0) or, optionally, marked uncertain."""
     s = col_(spid)
-    zero = F.coalesce(F.try_cast(F.trim(s), "decimal(38,6)") == 0, F.lit(False))
+    zero = F.coalesce(F.trim(s).try_cast("decimal(38,6)") == 0, F.lit(False))
     new = s.isNull() | zero
     if use_uncertain:
         u = F.lower(F.trim(col_(uncertain)))

@@ -81,7 +81,7 @@ def nest_import_records(df: DataFrame, plan: dict = IMPORT_PLAN,
 def catalog_number_ranges(exports: DataFrame) -> DataFrame:
     """Per export file: lowest and highest whole catalogue number, and how many rows have one."""
     t = F.trim(F.col("catalognumber"))
-    number = F.when(t.rlike(r"^[0-9]+$"), F.try_cast(t, "bigint"))
+    number = F.when(t.rlike(r"^[0-9]+$"), t.try_cast("bigint"))
     return (exports.select("source_file", number.alias("_n"))
             .groupBy("source_file")
             .agg(F.min("_n").alias("min_number"), F.max("_n").alias("max_number"),
