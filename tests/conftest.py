@@ -37,6 +37,11 @@ def spark():
     yield session
 
 
+def odd_data() -> str:
+    """The small copy of the tables with nulls, repeated rows and repeated keys."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+
+
 @pytest.fixture(scope="session")
 def sf001() -> str:
     return data_dir("sf0.01")
