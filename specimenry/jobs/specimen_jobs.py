@@ -18,7 +18,9 @@ from specimenry.plans.legacy import format_legacy
 from specimenry.plans.specimen_formatting import (HERBARIUM, INSECTS, exports_of_kind,
                                                   format_specimens, formatted_specimens)
 from specimenry.session import run_folder, use_utc
-from specimenry.sources.sinks import append_audit, processed_events
+from specimenry.sources.exports import header_lines, scan_exports
+from specimenry.sources.sinks import (append_audit, processed_events, processed_file_name,
+                                      write_import_files as write_files)
 from specimenry.sources.tables import Warehouse
 
 # Date style of each institution for the archived recipe (first file-name part).
@@ -216,6 +218,17 @@ FROM (SELECT DISTINCT source_file FROM specimen_export),
 """
 
 
+WRITE_IMPORT_FILES_SQL = f"""
+WITH f AS (SELECT source_file, count(*) AS n, bool_or({_RANK} IS NULL) AS bad
+           FROM specimen_export GROUP BY source_file)
+SELECT regexp_replace(regexp_replace(source_file, '_checked(_corrected)?\\.csv$', '_processed.tsv'),
+                      '\\.csv$', '_processed.tsv') AS output_file,
+       CAST(n AS BIGINT) AS rows,
+       CASE split_part(source_file, '_', 2) WHEN 'herb' THEN 60 ELSE 47 END AS columns
+FROM f WHERE NOT bad AND split_part(source_file, '_', 2) IN ('herb', 'ento')
+"""
+
+
 def _exports(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
     return Warehouse(spark, root).specimen_export
@@ -371,4 +384,33 @@ def log_processed_files(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(audit)
 
 
+def write_import_files(spark: SparkSession, root: str) -> DataFrame:
+    """Write the import file of every accepted export file, then list what was written.
+
+    Herbarium and insect tables are written as tab-separated files named
+    ``<export>_processed.tsv``; the written files are read back to report
+    each file's data rows and header columns.
+    """
+    e = _exports(spark, root)
+    folder = run_folder(spark, "import-files")
+    for kind, profile in (("herb", HERBARIUM), ("ento", INSECTS)):
+        table = (format_specimens(exports_of_kind(e, kind), profile)
+                 .withColumn("output_file", processed_file_name(F.col("source_file")))
+                 .drop("source_file"))
+        write_files(table, f"{folder}/{kind}", name_col="output_file", order_col="source_row",
+                    dialect="tsv")
+    try:
+        rows = scan_exports(spark, folder, glob="*.tsv")
+    except FileNotFoundError:
+        return spark.createDataFrame([], "output_file string, rows bigint, columns int")
+    counts = rows.groupBy(F.col("source_file").alias("output_file")).agg(
+        F.count(F.lit(1)).alias("rows"))
+    heads = header_lines(spark, folder, "*.tsv").select(
+        F.regexp_extract("path", r"([^/]+)$", 1).alias("_name"),
+        F.size(F.split("header", "\t")).alias("columns"))
+    heads = heads.select(F.url_decode(F.replace("_name", F.lit("+"), F.lit("%2B")))
+                         .alias("output_file"), "columns")
+    return counts.join(heads, "output_file").select("output_file", "rows", "columns")
+
+
 __all__ = ["split_person_name"]
