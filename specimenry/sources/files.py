@@ -13,12 +13,12 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 
-def _jvm_path(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str):
     return spark._jvm.org.apache.hadoop.fs.Path(path)
 
 
-def _file_system(spark: SparkSession, path: str):
-    return _jvm_path(spark, path).getFileSystem(spark._jsc.hadoopConfiguration())
+def hadoop_fs(spark: SparkSession, path: str):
+    return hadoop_path(spark, path).getFileSystem(spark._jsc.hadoopConfiguration())
 
 
 def unescape_partition_value(spark: SparkSession, text: str) -> str:
@@ -37,8 +37,8 @@ def name_partition_files(spark: SparkSession, folder: str, name_col: str,
     marker of the write stays. Returns the final paths. This is a metadata
     operation on the driver; no data passes through it.
     """
-    fs = _file_system(spark, folder)
-    pattern = _jvm_path(spark, f"{folder.rstrip('/')}/{name_col}=*/part-*")
+    fs = hadoop_fs(spark, folder)
+    pattern = hadoop_path(spark, f"{folder.rstrip('/')}/{name_col}=*/part-*")
     statuses = fs.globStatus(pattern) or []
     moved: list[str] = []
     seen: dict[str, str] = {}
@@ -49,7 +49,7 @@ def name_partition_files(spark: SparkSession, folder: str, name_col: str,
         value = unescape_partition_value(spark, raw)
         if value in seen:
             raise RuntimeError(f"more than one part file for {name_col}={value!r}")
-        target = _jvm_path(spark, f"{folder.rstrip('/')}/{value}{suffix}")
+        target = hadoop_path(spark, f"{folder.rstrip('/')}/{value}{suffix}")
         if fs.exists(target):
             fs.delete(target, False)
         if not fs.rename(part, target):
@@ -65,9 +65,9 @@ def name_partition_files(spark: SparkSession, folder: str, name_col: str,
 
 def move_file(spark: SparkSession, source: str, target_dir: str) -> str:
     """Move one file into ``target_dir`` (created if needed); returns the new path."""
-    fs = _file_system(spark, source)
-    src = _jvm_path(spark, source)
-    dst_dir = _jvm_path(spark, target_dir)
+    fs = hadoop_fs(spark, source)
+    src = hadoop_path(spark, source)
+    dst_dir = hadoop_path(spark, target_dir)
     fs.mkdirs(dst_dir)
     dst = spark._jvm.org.apache.hadoop.fs.Path(dst_dir, src.getName())
     if not fs.rename(src, dst):
