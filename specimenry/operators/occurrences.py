@@ -31,9 +31,9 @@ def filter_preserved_specimens(occ: DataFrame, publishers: DataFrame) -> DataFra
     Both values must match exactly; null fails. There is no date filter and
     exact repeats stay.
     """
-    # The publisher list is a short fixed lookup (a handful of reporting
-    # institutions), so it is broadcast.
-    keys = F.broadcast(publishers.select(F.col("uuid").alias("_uuid")).distinct())
+    # The publisher list is a short lookup; no hint is given, so Spark
+    # broadcasts it only when its measured size is under the threshold.
+    keys = publishers.select(F.col("uuid").alias("_uuid")).distinct()
     return (occ
             .filter((F.col("basisOfRecord") == PRESERVED_SPECIMEN)
                     & (F.col("occurrenceStatus") == PRESENT))

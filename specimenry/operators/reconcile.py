@@ -171,9 +171,9 @@ def raise_missing_image_issues(missing: DataFrame, coverage: DataFrame,
     numbered per collection in (filename, barcode) order.
     """
     keep = coverage.filter(~F.col("all_missing")).select("filename")
-    # The workstation list is a short fixed lookup, one row per imaging station.
-    first_station = F.broadcast(workstations.groupBy("collection")
-                                .agg(F.min("workstation").alias("workstation")))
+    # One row per collection; Spark broadcasts it when its size allows.
+    first_station = (workstations.groupBy("collection")
+                     .agg(F.min("workstation").alias("workstation")))
     rows = (missing.join(keep, "filename", "left_semi")
             .withColumn("collection", collection_of_file("filename"))
             .join(first_station, "collection", "left"))

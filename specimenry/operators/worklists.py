@@ -28,9 +28,9 @@ def filter_reimage_requests(qa: DataFrame, action_col: str = "follow_up_action")
 def attach_collection(df: DataFrame, workstations: DataFrame,
                       station_col: str = "workstation") -> DataFrame:
     """Add ``collection`` by exact workstation name; unknown stations keep a null collection."""
-    # A short fixed lookup: one row per imaging workstation.
-    stations = F.broadcast(workstations.select(
-        F.col("workstation").alias("_station"), F.col("collection").alias("collection")))
+    # One row per imaging workstation; Spark broadcasts it when its size allows.
+    stations = workstations.select(
+        F.col("workstation").alias("_station"), F.col("collection").alias("collection"))
     return (df.join(stations, F.col(station_col) == F.col("_station"), "left").drop("_station"))
 
 

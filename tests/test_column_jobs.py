@@ -146,3 +146,16 @@ def test_new_taxon_flag_is_true_or_null_never_false(spark):
         "spid string, unc string")
     got = [r[0] for r in df.select(F.when(st.is_new_taxon("spid", "unc"), True)).collect()]
     assert got == [True, True, True, True, None, True]
+
+
+def test_key_column_and_union(spark):
+    export = spark.createDataFrame([("f", 0, "a", "b", "0001")],
+                                   "source_file string, source_row long, x string, y string, "
+                                   "catalognumber string")
+    assert sp.pick_key_column(export, position=2, min_columns=3) == "catalognumber"
+    narrow = spark.createDataFrame([("a", "b")], "x string, y string")
+    assert sp.pick_key_column(narrow, position=2, min_columns=3) is None
+    catalogue = spark.createDataFrame([("1", "2")], "`Catalog Number` string, other string")
+    assert sp.pick_key_column(catalogue, names=("Catalog Number",), position=0) == "Catalog Number"
+    both = sp.union_sources(narrow, spark.createDataFrame([("c",)], "y string"))
+    assert sorted((tuple(r) for r in both.collect()), key=str) == [("a", "b"), (None, "c")]
