@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from specimenry.operators import literature as lit_ops
 from specimenry.operators import occurrences as occ_ops
-from specimenry.plans.publication_report import publication_report_tables
-from specimenry.session import use_utc
+from specimenry.plans.publication_report import (publication_report_tables,
+                                                 write_publication_report)
+from specimenry.session import run_folder, use_utc
 from specimenry.sources.tables import Warehouse
 
 REPORT_YEAR = 2025
@@ -143,9 +144,13 @@ def titles_by_publisher(spark: SparkSession, root: str) -> DataFrame:
     return _tables(spark, root)["titles_by_publisher"]
 
 
-def publication_report(spark: SparkSession, root: str) -> DataFrame:
-    """The per-dataset table of the literature report."""
-    return _tables(spark, root)["by_dataset"].select(
+def publication_report(spark: SparkSession, root: str, year: int = REPORT_YEAR) -> DataFrame:
+    """Write every sheet of the literature report and return its per-dataset table."""
+    use_utc(spark)
+    w = Warehouse(spark, root)
+    tables = write_publication_report(w.literature, w.occurrences, w.datasets, year,
+                                      run_folder(spark, "publication-report"))
+    return tables["by_dataset"].select(
         "datasetPublisher", "datasetName", "datasetKey", "unique_publications_count")
 
 

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from specimenry.operators import nearest as nr
 from specimenry.operators import worklists as wl
 from specimenry.plans.reimaging import build_reimaging_worklist as build_worklist
-from specimenry.session import use_utc
+from specimenry.plans.reimaging import write_worklists
+from specimenry.session import run_folder, use_utc
 from specimenry.sources.tables import Warehouse
 
 STAMP_DATE = "2026-12-31"
@@ -198,7 +199,13 @@ def attach_location_taxonomy(spark: SparkSession, root: str) -> DataFrame:
 def build_reimaging_worklist(spark: SparkSession, root: str) -> DataFrame:
     """The re-imaging worklist rows of all collections."""
     w = _w(spark, root)
-    return build_worklist(w.qa_issues, w.image_index, w.workstations, w.specimen_export).select(
+    folder = run_folder(spark, "worklists")
+    new = build_worklist(w.qa_issues, w.image_index, w.workstations, w.specimen_export)
+    # The saved worklists of earlier runs; this run starts without any.
+    existing = spark.createDataFrame([], new.schema)
+    rows = wl.append_new_work(existing, new)
+    write_worklists(rows, folder)
+    return rows.select(
         "collection", "workstation", "guid", "Barcode", "Date_Asset_Taken", "taxonfullname",
         "storagefullname", "storagename", "filename", "reimaged", "date_reimaged")
 

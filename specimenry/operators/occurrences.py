@@ -98,6 +98,31 @@ def dataset_occurrence_counts(occ: DataFrame, datasets: DataFrame) -> DataFrame:
         "uniqueOccurrences", "duplicatesCountedInOtherDatasets")
 
 
+def counts_by_dataset(occ: DataFrame) -> DataFrame:
+    """Per (publisher, datasetKey), null keys included: the three figures.
+
+    Small (one row per dataset), so a report that needs both the dataset and
+    the publisher figures computes the duplicate analysis once from this.
+    """
+    return _counts(_duplicate_tally(occ), ["publisher", "datasetKey"])
+
+
+def name_dataset_counts(counts: DataFrame, datasets: DataFrame) -> DataFrame:
+    """The dataset report rows of :func:`counts_by_dataset`: named, null keys left out."""
+    return attach_dataset_names(counts.filter(F.col("datasetKey").isNotNull()), datasets).select(
+        "publisher", "datasetName", "datasetKey", "totalOccurrences",
+        "uniqueOccurrences", "duplicatesCountedInOtherDatasets")
+
+
+def summarize_publishers(counts: DataFrame) -> DataFrame:
+    """The publisher figures as sums of :func:`counts_by_dataset` rows."""
+    return (counts.groupBy("publisher")
+            .agg(F.sum("totalOccurrences").cast("bigint").alias("totalOccurrences"),
+                 F.sum("duplicatesCountedInOtherDatasets").cast("bigint")
+                  .alias("duplicatesCountedInOtherDatasets"),
+                 F.sum("uniqueOccurrences").cast("bigint").alias("uniqueOccurrences")))
+
+
 def publisher_occurrence_summary(occ: DataFrame) -> DataFrame:
     """The same three figures per publisher, rows without a dataset key included."""
     return _counts(_duplicate_tally(occ), ["publisher"]).select(
