@@ -175,6 +175,15 @@ FROM f LEFT JOIN d ON f.fam = d.fam AND NOT f.matched
 """
 
 
+DIGITISER_THROUGHPUT_SQL = """
+SELECT s.digitiser, CAST(timezone('UTC', s.date_asset_taken) AS DATE) AS day,
+       CAST(count(*) AS BIGINT) AS sheets,
+       CAST(count(*) FILTER (WHERE f.approved_at IS NOT NULL) AS BIGINT) AS approved
+FROM specimen s LEFT JOIN folders f ON s.folder_id = f.id
+GROUP BY 1, 2
+"""
+
+
 def latest_folder_versions(spark: SparkSession, root: str) -> DataFrame:
     """Each folder's newest label revisions, ties kept."""
     return fo.latest_folder_versions(_versions(spark, root)).select(
@@ -297,3 +306,10 @@ def build_synonym_table(spark: SparkSession, root: str) -> DataFrame:
 def unique_folder_taxa(spark: SparkSession, root: str) -> DataFrame:
     """First formatted export row of each distinct lower taxonomy with authors."""
     return format_export_tables(_export(spark, root))["unique_taxa"]
+
+
+def digitiser_throughput(spark: SparkSession, root: str) -> DataFrame:
+    """Sheets imaged per digitiser and day, and how many of them are in approved folders."""
+    use_utc(spark)
+    w = Warehouse(spark, root)
+    return fo.digitiser_throughput(w.specimen, w.folders)

@@ -204,3 +204,20 @@ def unique_taxa(df: DataFrame, order_by: list[str], scope: list[str] | None = No
     first = (df.groupBy(*scope, *key)
              .agg(F.min(F.struct(*order_by, *rest)).alias("_first")))
     return first.select(*[F.col(f"_first.{c}").alias(c) for c in cols])
+
+
+def digitiser_throughput(specimens: DataFrame, folders: DataFrame) -> DataFrame:
+    """Per digitiser (as recorded, null kept) and UTC day: sheets imaged, and sheets whose
+    folder has been approved.
+
+    The folder side keeps only approved ids before the join; the counts are
+    partially aggregated per task, so a busy digitiser never lands whole in
+    one task.
+    """
+    approved = (folders.filter(F.col("approved_at").isNotNull())
+                .select(F.col("id").alias("_folder"), F.lit(1).alias("_approved")))
+    rows = specimens.select("digitiser", F.to_date("date_asset_taken").alias("day"),
+                            "folder_id").join(
+        approved, F.col("folder_id") == F.col("_folder"), "left")
+    return (rows.groupBy("digitiser", "day")
+            .agg(F.count(F.lit(1)).alias("sheets"), F.count("_approved").alias("approved")))

@@ -184,3 +184,23 @@ def raise_missing_image_issues(missing: DataFrame, coverage: DataFrame,
         F.lit(MISSING_IMAGE_REASON).alias("reason_flagged"),
         F.lit(MISSING_IMAGE_OUTCOME).alias("investigation_outcome"),
         F.lit(MISSING_IMAGE_ACTION).alias("follow_up_action"))
+
+
+def catalogue_image_coverage(catalogue: DataFrame, images: DataFrame) -> DataFrame:
+    """Per collection and catalogued year: records, records with an image, records without.
+
+    A record is imaged when its catalogue number, trimmed and without leading
+    zeros, equals a clean barcode of any image row. The image side is reduced
+    to distinct barcodes before the join; records without a usable number
+    count as not imaged.
+    """
+    imaged = distinct_image_barcodes(images).select(F.col("barcode").alias("_b"),
+                                                    F.lit(1).alias("_img"))
+    rows = (catalogue.select("collection",
+                             F.year(F.try_to_date(F.trim("cataloged_date"))).alias("catalogued_year"),
+                             export_barcode("catalog_number").alias("_key"))
+            .join(imaged, F.col("_key") == F.col("_b"), "left"))
+    return (rows.groupBy("collection", "catalogued_year")
+            .agg(F.count(F.lit(1)).alias("records"),
+                 F.count("_img").alias("imaged"))
+            .withColumn("not_imaged", F.col("records") - F.col("imaged")))
