@@ -122,6 +122,10 @@ def match_taxa(incoming: DataFrame, known: DataFrame,
     fields = list(rules)
     must = [f for f in fields if rules[f] == MUST_MATCH]
     optional = [f for f in fields if rules[f] == IGNORE_WHEN_BLANK]
+    if not must:
+        # Without a field that must match, a blank incoming taxon would be
+        # compared with every known one.
+        raise ValueError("taxon rules need at least one field that must match")
     taxa = incoming.select(*fields).distinct()
     known_taxa = known.select(*fields).distinct()
     blank = F.lit(False)

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from specimenry.operators.sizing import broadcast_if_small
+
 UNKNOWN_DATASET = "Unknown Dataset"
 PRESERVED_SPECIMEN = "PRESERVED_SPECIMEN"
 PRESENT = "PRESENT"
@@ -31,9 +33,8 @@ def filter_preserved_specimens(occ: DataFrame, publishers: DataFrame) -> DataFra
     Both values must match exactly; null fails. There is no date filter and
     exact repeats stay.
     """
-    # The publisher list is a short lookup; no hint is given, so Spark
-    # broadcasts it only when its measured size is under the threshold.
-    keys = publishers.select(F.col("uuid").alias("_uuid")).distinct()
+    # The publisher list is a short lookup, broadcast once its row count is checked.
+    keys = broadcast_if_small(publishers.select(F.col("uuid").alias("_uuid")).distinct())
     return (occ
             .filter((F.col("basisOfRecord") == PRESERVED_SPECIMEN)
                     & (F.col("occurrenceStatus") == PRESENT))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from specimenry.functions.barcodes import barcode_array, export_barcode
 from specimenry.functions.text import collection_of_file
+from specimenry.operators.sizing import broadcast_if_small
 
 REIMAGE = "re-image"
 TRACKING_COLUMNS = ("reimaged", "date_reimaged", "new_barcode", "digitizer_comment")
@@ -28,9 +29,9 @@ def filter_reimage_requests(qa: DataFrame, action_col: str = "follow_up_action")
 def attach_collection(df: DataFrame, workstations: DataFrame,
                       station_col: str = "workstation") -> DataFrame:
     """Add ``collection`` by exact workstation name; unknown stations keep a null collection."""
-    # One row per imaging workstation; Spark broadcasts it when its size allows.
-    stations = workstations.select(
-        F.col("workstation").alias("_station"), F.col("collection").alias("collection"))
+    # One row per imaging workstation, broadcast once its row count is checked.
+    stations = broadcast_if_small(workstations.select(
+        F.col("workstation").alias("_station"), F.col("collection").alias("collection")))
     return (df.join(stations, F.col(station_col) == F.col("_station"), "left").drop("_station"))
 
 
