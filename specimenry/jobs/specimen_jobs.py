@@ -16,7 +16,8 @@ from specimenry.operators import specimens as sp
 from specimenry.plans.folder_export import FolderProfile
 from specimenry.plans.legacy import format_legacy
 from specimenry.plans.specimen_formatting import (HERBARIUM, INSECTS, exports_of_kind,
-                                                  format_specimens, formatted_specimens)
+                                                  format_specimens, formatted_specimens,
+                                                  run_specimen_formatting)
 from specimenry.session import run_folder, use_utc
 from specimenry.sources.exports import header_lines, scan_exports
 from specimenry.sources.sinks import (append_audit, processed_events, processed_file_name,
@@ -298,14 +299,23 @@ def find_missing_required(spark: SparkSession, root: str) -> DataFrame:
 
 
 def format_herbarium_export(spark: SparkSession, root: str) -> DataFrame:
-    """The 60-column import table of the accepted herbarium files."""
-    return format_specimens(exports_of_kind(_exports(spark, root), "herb"), HERBARIUM) \
-        .drop(*KEY)
+    """Format the herbarium files: import files per accepted file, rejections, audit log.
+
+    Returns the 60-column import table of the accepted files.
+    """
+    exports = exports_of_kind(_exports(spark, root), "herb")
+    return run_specimen_formatting(exports, HERBARIUM, run_folder(spark, "herbarium"),
+                                   AUDIT_RUN_TIME).drop(*KEY)
 
 
 def format_insect_export(spark: SparkSession, root: str) -> DataFrame:
-    """The 47-column import table of the accepted insect files."""
-    return format_specimens(exports_of_kind(_exports(spark, root), "ento"), INSECTS).drop(*KEY)
+    """Format the insect files: import files per accepted file, rejections, audit log.
+
+    Returns the 47-column import table, taxon numbers per rank included.
+    """
+    exports = exports_of_kind(_exports(spark, root), "ento")
+    return run_specimen_formatting(exports, INSECTS, run_folder(spark, "insects"),
+                                   AUDIT_RUN_TIME).drop(*KEY)
 
 
 def catalog_number_ranges(spark: SparkSession, root: str) -> DataFrame:
