@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from specimenry.functions import specimen_taxa as st
 from specimenry.functions.dates import utc_date
-from specimenry.functions.folder_taxa import split_person_name
 from specimenry.operators import archived as ar
 from specimenry.operators import mapping as mp
 from specimenry.operators import specimens as sp
@@ -422,5 +421,3 @@ def write_import_files(spark: SparkSession, root: str) -> DataFrame:
                          .alias("output_file"), "columns")
     return counts.join(heads, "output_file").select("output_file", "rows", "columns")
 
-
-__all__ = ["split_person_name"]
