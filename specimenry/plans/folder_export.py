@@ -40,9 +40,19 @@ class FolderProfile:
 
 
 def repair_text_columns(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """Repair escapes and Latin-1 misreadings in the given (default: all) text columns."""
+    """Repair escapes and Latin-1 misreadings in the given (default: all) text columns.
+
+    The columns are packed into one array and repaired by a single
+    ``transform``, so the repair expression appears once in the plan rather
+    than once per column; that keeps plan analysis short for wide exports.
+    """
     names = columns or [f.name for f in df.schema.fields if f.dataType.simpleString() == "string"]
-    return df.withColumns({c: repair_text(c) for c in names})
+    if not names:
+        return df
+    packed = F.transform(F.array(*[F.col(f"`{c}`") for c in names]), repair_text)
+    return (df.withColumn("_repaired", packed)
+            .withColumns({c: F.col("_repaired")[i] for i, c in enumerate(names)})
+            .drop("_repaired"))
 
 
 def formatted_rows(export: DataFrame, profile: FolderProfile = FolderProfile(),
