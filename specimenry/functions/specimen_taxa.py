@@ -69,19 +69,6 @@ def _norm(t: Column) -> Column:
     return F.lower(F.regexp_replace(F.regexp_replace(t, "×", "x"), r"\.+$", ""))
 
 
-def zone(toks: Column, start: Column, markers: tuple[str, ...]) -> Column:
-    """Tokens from ``start`` up to the first marker or capitalised or ``(`` token."""
-    n = F.size(toks)
-    idx = F.sequence(F.lit(0), F.greatest(n - 1, F.lit(0)))
-    stops = F.transform(idx, lambda i: (i >= start) & (
-        _norm(F.get(toks, i)).isin(*markers) | F.get(toks, i).rlike(r"^[\p{Lu}(]")))
-    pos = F.array_position(stops, True)
-    end = F.when(pos == 0, n).otherwise(pos - 1)
-    length = end - start
-    return F.when((start < n) & (length > 0), F.slice(toks, start + 1, length)) \
-        .otherwise(F.array().cast("array<string>"))
-
-
 def epithet(z: Column) -> Column:
     """A zone's epithet: ``x`` plus the next token, the whole zone if it holds ``x``, else its first token."""
     nz = F.transform(z, _norm)
@@ -93,32 +80,34 @@ def epithet(z: Column) -> Column:
             .otherwise(F.get(z, 0)))
 
 
-def marker_start(toks: Column, markers: tuple[str, ...]) -> Column:
-    """0-based index after the first token (from token 1) that normalises to a marker; 0 if none."""
+CAPITALISED = r"^[\p{Lu}(]"
+
+
+def normalized_tokens(toks: Column) -> Column:
+    """Each token normalised: ``×`` to ``x``, lower case, trailing dots dropped."""
+    return F.transform(toks, _norm)
+
+
+def stop_flags(toks: Column, normed: Column, markers: tuple[str, ...]) -> Column:
+    """Per token: does it end a zone (a marker, or capitalised, or starting with ``(``)."""
+    return F.zip_with(toks, normed, lambda t, n: n.isin(*markers) | t.rlike(CAPITALISED))
+
+
+def marker_after(normed: Column, markers: tuple[str, ...]) -> Column:
+    """0-based index of the token after the first marker from token 1 on; 0 if none."""
+    size = F.greatest(F.size(normed), F.lit(1))
+    rel = F.array_position(F.transform(F.slice(normed, 2, size), lambda n: n.isin(*markers)),
+                           True)
+    return F.coalesce(F.when(rel > 0, rel + 1), F.lit(0))
+
+
+def zone_at(toks: Column, stops: Column, start: Column) -> Column:
+    """Tokens from 0-based ``start`` up to the first stop token (or the end)."""
     n = F.size(toks)
-    idx = F.sequence(F.lit(0), F.greatest(n - 1, F.lit(0)))
-    hits = F.transform(idx, lambda i: (i >= 1) & _norm(F.get(toks, i)).isin(*markers))
-    return F.array_position(hits, True)
-
-
-def split_taxon_name(toks: Column, rank: Column, insects: bool = False) -> dict[str, Column]:
-    """Genus, species and the row's own lower rank from name tokens and rank id.
-
-    Rank 140 has no genus; rank 180 only a genus; species from rank 220 on;
-    subspecies at 230, variety at 240, forma (first token only) at 260.
-    Insects know only ``subsp`` / ``ssp`` and stop at subspecies.
-    """
-    stop = INSECT_MARKERS if insects else HERBARIUM_MARKERS
-    genus = F.when(rank != 140, null_if_empty(F.get(toks, 0)))
-    species = F.when(rank >= 220, epithet(zone(toks, F.lit(1), stop)))
-    out = {"genus": genus, "species": species}
-    lower = ("subspecies",) if insects else ("subspecies", "variety", "forma")
-    for name in lower:
-        start = marker_start(toks, RANK_MARKERS[name])
-        z = zone(toks, start, stop)
-        value = F.get(z, 0) if name == "forma" else epithet(z)
-        out[name] = F.when((rank == RANK_IDS[name]) & (start > 0), value)
-    return out
+    rel = F.array_position(F.slice(stops, start + 1, F.greatest(n, F.lit(1))), True)
+    length = F.when(rel == 0, n - start).otherwise(rel - 1)
+    return F.when((start < n) & (length > 0), F.slice(toks, start + 1, length)) \
+        .otherwise(F.array().cast("array<string>"))
 
 
 def at_rank(rank: Column, rank_name: str, value: Column) -> Column:
