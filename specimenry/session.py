@@ -18,13 +18,41 @@ SESSION_DEFAULTS = {
 }
 
 
+# Target size of one shuffle partition; adaptive execution coalesces smaller
+# ones and splits skewed ones around this size.
+PARTITION_BYTES = 128 * 1024 * 1024
+# Upper bound on shuffle partitions: past it the driver's bookkeeping of map
+# outputs grows faster than the gain, and skew splitting covers big partitions.
+MAX_SHUFFLE_PARTITIONS = 100_000
+
+
+def shuffle_partitions_for(input_bytes: int, total_cores: int) -> int:
+    """Shuffle partitions for a job reading ``input_bytes``: one per ~128 MiB, at least 2 per core,
+    at most ``MAX_SHUFFLE_PARTITIONS`` unless the cores alone ask for more.
+
+    Adaptive execution merges partitions that turn out small, so erring high
+    costs little, while too few partitions spill at 100 TB scale.
+    """
+    wanted = max(2 * total_cores, -(-input_bytes // PARTITION_BYTES))
+    return min(wanted, max(MAX_SHUFFLE_PARTITIONS, 2 * total_cores))
+
+
 def build_session(app_name: str = "specimenry", master: str | None = None,
+                  input_bytes: int | None = None, total_cores: int | None = None,
                   **conf: str) -> SparkSession:
-    """Create or reuse a session with the defaults above; ``conf`` overrides them."""
+    """Create or reuse a session with the defaults above; ``conf`` overrides them.
+
+    With ``input_bytes`` (and ``total_cores``, the executors' cores in all),
+    the shuffle partition count is sized to the input.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     settings = dict(SESSION_DEFAULTS)
+    settings["spark.sql.adaptive.advisoryPartitionSizeInBytes"] = str(PARTITION_BYTES)
+    if input_bytes:
+        settings["spark.sql.shuffle.partitions"] = str(
+            shuffle_partitions_for(input_bytes, total_cores or 8))
     settings.setdefault("spark.ui.enabled", "false")
     settings.update(conf)
     for key, value in settings.items():

@@ -171,3 +171,11 @@ def test_text_repair_fixes_each_misread_run(spark):
     assert got == ['"authorship": "Vélez"; "scientificName": "Kiloa æsria Vélez"',
                    "Tavár. and Pellø", "Sørl. ex Maat", "plain Ørum",
                    None, "\U0001F33F leaf", "Ã( broken"]
+
+
+def test_shuffle_partitions_follow_the_input_size():
+    from specimenry.session import MAX_SHUFFLE_PARTITIONS, shuffle_partitions_for
+
+    assert shuffle_partitions_for(10**6, 8) == 16
+    assert shuffle_partitions_for(10 * 1024**3, 8) == 80
+    assert shuffle_partitions_for(100 * 1024**4, 8000) == MAX_SHUFFLE_PARTITIONS
