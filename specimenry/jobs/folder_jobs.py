@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from specimenry.functions import folder_taxa as ft
 from specimenry.functions.match_json import MATCH_KEYS, is_matched, repair_text
 from specimenry.operators import folders as fo
-from specimenry.plans.folder_export import format_folder_export as format_export_tables
+from specimenry.plans import folder_export as fe
 from specimenry.session import use_utc
 from specimenry.sources.tables import Warehouse
 
@@ -292,8 +292,12 @@ def fill_higher_taxonomy(spark: SparkSession, root: str) -> DataFrame:
 
 
 def format_folder_export(spark: SparkSession, root: str) -> DataFrame:
-    """The 32-column import table of the approved-sheet export."""
-    return format_export_tables(_export(spark, root))["import"]
+    """The 32-column import table of the approved-sheet export.
+
+    :func:`specimenry.plans.folder_export.write_folder_export` writes it
+    together with the synonym and unique-taxa tables.
+    """
+    return fe.import_table(fe.formatted_rows(_export(spark, root)))
 
 
 def build_synonym_table(spark: SparkSession, root: str) -> DataFrame:
@@ -305,7 +309,7 @@ def build_synonym_table(spark: SparkSession, root: str) -> DataFrame:
 
 def unique_folder_taxa(spark: SparkSession, root: str) -> DataFrame:
     """First formatted export row of each distinct lower taxonomy with authors."""
-    return format_export_tables(_export(spark, root))["unique_taxa"]
+    return fe.unique_taxa_table(fe.formatted_rows(_export(spark, root)))
 
 
 def digitiser_throughput(spark: SparkSession, root: str) -> DataFrame:

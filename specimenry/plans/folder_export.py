@@ -82,6 +82,20 @@ def formatted_rows(export: DataFrame, profile: FolderProfile = FolderProfile(),
     })
 
 
+def import_table(rows: DataFrame, scope: list[str] | None = None) -> DataFrame:
+    """The 32-column import table of formatted rows (scope columns first)."""
+    return rows.select(*(scope or []), *FOLDER_IMPORT_COLUMNS)
+
+
+def unique_taxa_table(rows: DataFrame, scope: list[str] | None = None,
+                      order_col: str = "specimen_id") -> DataFrame:
+    """The first formatted row of each distinct lower taxonomy with authors, per scope."""
+    scope = scope or []
+    ordered = rows.select(*scope, order_col, "folder_version_id", *FOLDER_IMPORT_COLUMNS)
+    return (fo.unique_taxa(ordered, order_by=[order_col, "folder_version_id"], scope=scope)
+            .select(*scope, *FOLDER_IMPORT_COLUMNS))
+
+
 def format_folder_export(export: DataFrame, profile: FolderProfile = FolderProfile(),
                          file_col: str | None = None,
                          order_col: str = "specimen_id") -> dict[str, DataFrame]:
@@ -92,10 +106,43 @@ def format_folder_export(export: DataFrame, profile: FolderProfile = FolderProfi
     """
     rows = formatted_rows(export, profile, file_col, order_col)
     scope = [file_col] if file_col else []
-    main_cols = [*scope, *FOLDER_IMPORT_COLUMNS]
-    main = rows.select(*main_cols)
-    synonyms = fo.build_synonym_table(rows, scope=scope)
-    ordered = rows.select(*scope, order_col, "folder_version_id", *FOLDER_IMPORT_COLUMNS)
-    unique = (fo.unique_taxa(ordered, order_by=[order_col, "folder_version_id"], scope=scope)
-              .select(*main_cols))
-    return {"import": main, "synonyms": synonyms, "unique_taxa": unique}
+    return {"import": import_table(rows, scope),
+            "synonyms": fo.build_synonym_table(rows, scope=scope),
+            "unique_taxa": unique_taxa_table(rows, scope, order_col)}
+
+
+def write_folder_export(export: DataFrame, out_dir: str, profile: FolderProfile = FolderProfile(),
+                        file_col: str | None = None, order_col: str = "specimen_id",
+                        dialect: str = "tsv") -> dict[str, DataFrame]:
+    """Write the three tables of an export below ``out_dir``.
+
+    The formatted rows feed all three, so they are staged once as Parquet
+    below ``out_dir`` and read back. With ``file_col`` each table is written
+    as one file per export file (``<name>_processed.tsv``, ``_synonyms.tsv``,
+    ``_unique_taxa.tsv``); otherwise as one headed table each. An empty
+    synonym table is not written.
+    """
+    from specimenry.sources.sinks import write_import_files, write_report
+
+    spark = export.sparkSession
+    out = out_dir.rstrip("/")
+    formatted_rows(export, profile, file_col, order_col).write.mode("overwrite").parquet(
+        f"{out}/rows")
+    rows = spark.read.parquet(f"{out}/rows")
+    scope = [file_col] if file_col else []
+    tables = {"import": import_table(rows, scope),
+              "synonyms": fo.build_synonym_table(rows, scope=scope),
+              "unique_taxa": unique_taxa_table(rows, scope, order_col)}
+    for name, table in tables.items():
+        if name == "synonyms" and table.isEmpty():
+            continue
+        if file_col:
+            suffix = {"import": "_processed.tsv", "synonyms": "_synonyms.tsv",
+                      "unique_taxa": "_unique_taxa.tsv"}[name]
+            named = table.withColumn("output_file", F.concat(
+                F.regexp_replace(F.col(file_col), r"(_checked(_corrected)?)?\.csv$", ""),
+                F.lit(suffix))).drop(file_col)
+            write_import_files(named, f"{out}/{name}", order_col=None, dialect=dialect)
+        else:
+            write_report(table, f"{out}/{name}", dialect=dialect)
+    return tables
