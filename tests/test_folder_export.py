@@ -14,8 +14,8 @@ from specimenry.plans import folder_export as fe
 
 def test_three_tables_per_export_file(spark, scratch):
     export = folder_jobs.export_approved_specimens(spark, data_dir("sf0.01"))
-    # Two made-up export files: sheets approved before 2023 and the rest.
-    files = export.withColumn("export_file", F.when(F.year("approved_at") < 2023,
+    # Two made-up export files: digitisers up to L, and the rest.
+    files = export.withColumn("export_file", F.when(F.coalesce(F.col("digitiser"), F.lit("")) < "M",
                                                     F.lit("week_a_checked.csv"))
                               .otherwise(F.lit("week_b_checked.csv")))
     tables = fe.write_folder_export(files, scratch, file_col="export_file")
