@@ -126,7 +126,7 @@ def write_folder_export(export: DataFrame, out_dir: str, profile: FolderProfile
 
     spark = export.sparkSession
     out = out_dir.rstrip("/")
-    formatted_rows(export, profile, file_col, order_col).write.mode("overwrite").parquet(
+    formatted_rows(export, profile, file_col, order_col).write.parquet(
         f"{out}/rows")
     rows = spark.read.parquet(f"{out}/rows")
     scope = [file_col] if file_col else []

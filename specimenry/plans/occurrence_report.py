@@ -76,8 +76,7 @@ def run_occurrence_report(spark, archive_root: str, datasets: DataFrame, publish
     from specimenry.sources import archives
 
     staged = f"{run_folder(spark, 'occurrence-scan')}/lines"
-    archives.scan_zipped_occurrences(spark, archive_root, publishers).write.mode(
-        "overwrite").parquet(staged)
+    archives.scan_zipped_occurrences(spark, archive_root, publishers).write.parquet(staged)
     scan = spark.read.parquet(staged)
     out = out_dir.rstrip("/")
     write_report(archives.count_malformed_lines(scan), f"{out}/line_counts")

@@ -32,9 +32,11 @@ def name_partition_files(spark: SparkSession, folder: str, name_col: str,
     """Turn ``folder/<name_col>=<value>/part-*`` into ``folder/<value><suffix>``.
 
     Each value folder must hold exactly one part file, which the writers
-    guarantee by giving each value to exactly one task. Only the value
-    folders that this renaming empties are removed, and the ``_SUCCESS``
-    marker of the write stays. Returns the final paths. This is a metadata
+    guarantee by giving each value to exactly one task. An existing file of
+    the same name is never replaced: the writers write into a new folder, or
+    into one the caller chose to overwrite. Only the value folders that this
+    renaming empties, which the write just made, are removed; the
+    ``_SUCCESS`` marker stays. Returns the final paths. This is a metadata
     operation on the driver; no data passes through it.
     """
     fs = hadoop_fs(spark, folder)
@@ -51,7 +53,7 @@ def name_partition_files(spark: SparkSession, folder: str, name_col: str,
             raise RuntimeError(f"more than one part file for {name_col}={value!r}")
         target = hadoop_path(spark, f"{folder.rstrip('/')}/{value}{suffix}")
         if fs.exists(target):
-            fs.delete(target, False)
+            raise FileExistsError(f"{target} exists already; write to a new folder")
         if not fs.rename(part, target):
             raise RuntimeError(f"could not rename {part} to {target}")
         seen[value] = str(target)

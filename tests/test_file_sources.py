@@ -154,3 +154,24 @@ def test_zipped_archives_set_malformed_lines_aside(spark, scratch):
                       ("Test Herbarium", "Test_Herbarium.zip", "part_b.csv", 2, 1, 1)]
     bad = sorted(tuple(r) for r in ar.malformed_lines(scan).select("line_number", "line").collect())
     assert bad == [(3, "a\tb\tc\td"), (4, "broken")]
+
+
+def test_import_files_with_byte_order_mark(spark, scratch):
+    df = spark.createDataFrame(
+        [("x_processed.tsv", 1, "Åland", True), ("x_processed.tsv", 0, "a\tb", None)],
+        "output_file string, source_row long, name string, flag boolean")
+    paths = write_import_files(df, f"{scratch}/bom", dialect="tsv_bom")
+    assert [os.path.basename(p) for p in paths] == ["x_processed.tsv"]
+    with open(f"{scratch}/bom/x_processed.tsv", encoding="utf-8") as f:
+        text = f.read()
+    assert text.startswith("\ufeffname\tflag\n")
+    body = text.splitlines()[1:]
+    assert body[0].endswith('"a\tb"\t') and body[1].endswith("Åland\tTrue")
+
+
+def test_writers_refuse_an_existing_folder(spark, scratch):
+    df = spark.createDataFrame([("y_processed.tsv", 0, "v")],
+                               "output_file string, source_row long, name string")
+    write_import_files(df, f"{scratch}/once", dialect="tsv")
+    with pytest.raises(Exception):
+        write_import_files(df, f"{scratch}/once", dialect="tsv")
