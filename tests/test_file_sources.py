@@ -175,3 +175,13 @@ def test_writers_refuse_an_existing_folder(spark, scratch):
     write_import_files(df, f"{scratch}/once", dialect="tsv")
     with pytest.raises(Exception):
         write_import_files(df, f"{scratch}/once", dialect="tsv")
+
+
+def test_quoted_line_breaks_need_multi_line(spark, scratch):
+    # Made-up export with a locality note that spans two lines.
+    _write(f"{scratch}/M_herb_20240105_10_00_AB_checked.csv",
+           'catalognumber;localitynotes;rankid\n1;"by the lake\nnorth shore";220\n2;;180\n')
+    rows = ex.scan_exports(spark, scratch, multi_line=True)
+    got = sorted(tuple(r) for r in rows.select("source_row", "catalognumber", "localitynotes",
+                                               "rankid").collect())
+    assert got == [(0, "1", "by the lake\nnorth shore", "220"), (1, "2", None, "180")]
