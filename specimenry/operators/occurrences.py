@@ -157,14 +157,15 @@ def duplicate_occurrences(occ: DataFrame) -> DataFrame:
 def dedupe_occurrences(occ: DataFrame) -> DataFrame:
     """One whole row per duplicate key; rows without a catalogue number are all kept.
 
-    The kept member is the one with the smallest ``gbifID`` (then the other
-    columns in order), chosen by an aggregate so a hot key is reduced map-side.
+    The kept member is the one with the smallest ``gbifID``, chosen by an
+    aggregate so a hot key is reduced map-side. Only ``gbifID`` is compared:
+    rows sharing it are copies of one record, so any of them is the same row.
     """
     cols = occ.columns
-    ordered = ["gbifID"] + [c for c in cols if c != "gbifID"] if "gbifID" in cols else cols
+    order = F.struct(F.col("gbifID").isNull(), F.col("gbifID"))
     kept = (occ.filter(F.col("catalogNumber") != "")
             .groupBy(*DUPLICATE_KEY)
-            .agg(F.min(F.struct(*ordered)).alias("_row"))
+            .agg(F.min_by(F.struct(*cols), order).alias("_row"))
             .select(*[F.col(f"_row.{c}").alias(c) for c in cols]))
     loose = occ.filter(F.col("catalogNumber").isNull() | (F.col("catalogNumber") == ""))
     return kept.unionByName(loose)
