@@ -85,7 +85,8 @@ def test_json_fields_with_semicolons_are_repaired(spark, scratch):
            "id;genus;gbif_match_json;created_at\n"
            "1;'Carex';{\"genus\": \"Carex\"; \"rank\": \"GENUS\"};'2024-01-02'\n"
            "2;'Poa';{\"a\": {\"b\": 1; \"c\": 2}; \"d\": 3};'2024-01-03'\n"
-           "3;;null;'2024-01-04'\n")
+           "3;;null;'2024-01-04'\n"
+           "4;'Tia';{\"k\": 1; \"alt\": [{\"g\": \"T\"; \"c\": 40}]};'2024-01-05'\n")
     rows = ex.scan_json_bearing_csv(spark, scratch)
     got = sorted(tuple(r) for r in rows.select(
         "source_row", "id", "genus", "gbif_match_json", "created_at", "braces_unbalanced").collect())
@@ -93,6 +94,7 @@ def test_json_fields_with_semicolons_are_repaired(spark, scratch):
         (0, "1", "Carex", '{"genus": "Carex", "rank": "GENUS"}', "2024-01-02", False),
         (1, "2", "Poa", '{"a": {"b": 1, "c": 2}, "d": 3}', "2024-01-03", False),
         (2, "3", None, "null", "2024-01-04", False),
+        (3, "4", "Tia", '{"k": 1, "alt": [{"g": "T", "c": 40}]}', "2024-01-05", False),
     ]
 
 
