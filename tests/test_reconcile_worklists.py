@@ -112,3 +112,27 @@ def test_reimaged_status_and_date(spark):
     stamped = [tuple(r) for r in wl.stamp_reimaged_date(lists, "2026-01-02")
                .select("guid", "date_reimaged").collect()]
     assert stamped == [("g1", "2026-01-02"), ("g2", None), ("g1", "")]
+
+
+def test_reconciliation_writes_one_list_per_collection(spark, scratch):
+    import os
+
+    from specimenry.plans.image_reconciliation import run_reconciliation
+
+    ento = "M_ento_20240101_10_00_AB_checked.csv"
+    exports = spark.createDataFrame([(FILE, 0, "0001"), (FILE, 1, "0002"), (ento, 0, "0003")],
+                                    EXPORT)
+    images = _images(spark, [("g1", "w", "w.sqlite", "['0001']", None, "a.tif"),
+                             ("g3", "w", "w.sqlite", "['0003']", None, "c.tif")])
+    run_reconciliation(exports, images, scratch, run_date="20260102")
+
+    def listed(kind):
+        return sorted(n for n in os.listdir(f"{scratch}/{kind}") if not n.startswith((".", "_")))
+
+    assert listed("missing") == ["herbarium_20260102_missing.csv"]
+    assert listed("found") == ["entomology_20260102_found.csv", "herbarium_20260102_found.csv"]
+    with open(f"{scratch}/missing/herbarium_20260102_missing.csv", encoding="utf-8") as f:
+        assert f.read().splitlines() == ["barcode,filename", f"2,{FILE}"]
+    none_missing = spark.createDataFrame([(FILE, 0, "0001")], EXPORT)
+    run_reconciliation(none_missing, images, f"{scratch}/second", run_date="20260102")
+    assert not os.path.exists(f"{scratch}/second/missing")
