@@ -33,6 +33,26 @@ IMPORT_PLAN = {
                 ("aisle", "aisle"), ("cabinet", "cabinet"), ("shelf", "shelf"), ("box", "box")),
 }
 
+# The insect import table: taxon numbers and their source per rank, no
+# variety or forma, no storage breakdown.
+INSECT_IMPORT_PLAN = {
+    "cataloguer": IMPORT_PLAN["cataloguer"],
+    "container": IMPORT_PLAN["container"],
+    "determination": (("family", "family"),
+                      ("genus", "genus"), ("genus_author", "genus_author"),
+                      ("genus_number", "genus_taxonnumber"),
+                      ("genus_number_source", "genus_taxonnrsource"),
+                      ("species", "species"), ("species_author", "species_author"),
+                      ("species_number", "species_taxonnumber"),
+                      ("species_number_source", "species_taxonnrsource"),
+                      ("subspecies", "subspecies"), ("subspecies_author", "subspecies_author"),
+                      ("subspecies_number", "subspecies_taxonnumber"),
+                      ("subspecies_number_source", "subspecies_taxonnrsource"),
+                      ("type_status", "typestatusname"), ("stored_under", "storedunder")),
+    "locality": IMPORT_PLAN["locality"],
+    "preparation": IMPORT_PLAN["preparation"],
+}
+
 # Top-level fields kept as they are.
 IMPORT_KEEP = ("catalognumber", "project", "publish", "objectcondition")
 
