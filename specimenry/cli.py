@@ -41,7 +41,8 @@ def _summary(fn: Callable) -> str:
 
 
 def main(argv: list[str] | None = None) -> int:
-    parser = argparse.ArgumentParser(prog="python -m specimenry", description=__doc__.split("\n")[0])
+    parser = argparse.ArgumentParser(prog="python -m specimenry",
+                                     description=__doc__.split("\n")[0])
     parser.add_argument("job", nargs="?", help="job name (see --list)")
     parser.add_argument("tables", nargs="?", help="folder holding <table>.parquet files")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")

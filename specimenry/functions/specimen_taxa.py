@@ -70,7 +70,11 @@ def _norm(t: Column) -> Column:
 
 
 def epithet(z: Column) -> Column:
-    """A zone's epithet: ``x`` plus the next token, the whole zone if it holds ``x``, else its first token."""
+    """A zone's epithet.
+
+    ``x`` plus the next token when the zone starts with ``x``; the whole zone
+    when a later token is ``x``; otherwise its first token.
+    """
     nz = F.transform(z, _norm)
     size = F.size(z)
     return (F.when(size == 0, F.lit(None).cast("string"))
