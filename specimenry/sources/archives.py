@@ -132,8 +132,11 @@ def scan_zipped_occurrences(spark: SparkSession, root: str | list[str], publishe
     schema = (", ".join(f"`{c}` string" for c in columns)
               + ", publisher string, archive string, member string, line_number bigint, "
                 "malformed boolean, line string")
+    # One task per member; the rows are then rebalanced so a large member's
+    # lines do not stay in one partition for the work that follows.
     return (members.repartition(max(1, n))
-            .mapInPandas(_read_members(tuple(columns), batch_rows), schema))
+            .mapInPandas(_read_members(tuple(columns), batch_rows), schema)
+            .hint("rebalance"))
 
 
 def occurrence_rows(scan: DataFrame, columns: tuple[str, ...] = OCCURRENCE_COLUMNS) -> DataFrame:

@@ -88,4 +88,7 @@ def scan_image_indexes(spark: SparkSession, root: str | list[str], glob: str = "
                .option("recursiveFileLookup", str(recursive).lower())
                .load(paths).select("path"))
     raw = listing.mapInPandas(_read_databases(table, batch_rows), _RAW_SCHEMA)
-    return raw.withColumn("date_asset_taken", F.try_to_timestamp("date_asset_taken"))
+    # One file's rows come out of one task; rebalancing lets adaptive execution
+    # spread a large workstation's rows before any further work.
+    return (raw.withColumn("date_asset_taken", F.try_to_timestamp("date_asset_taken"))
+            .hint("rebalance"))
