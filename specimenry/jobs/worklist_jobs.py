@@ -158,6 +158,17 @@ LEFT JOIN cat ON best.b = cat.num
 """
 
 
+REIMAGING_PROGRESS_SQL = """
+SELECT w.collection, CAST(count(*) AS BIGINT) AS requests,
+       CAST(count(*) FILTER (WHERE lower(trim(q.reimaged)) = 'yes') AS BIGINT) AS reimaged,
+       CAST(count(*) - count(*) FILTER (WHERE lower(trim(q.reimaged)) = 'yes') AS BIGINT)
+         AS outstanding
+FROM qa_issues q LEFT JOIN workstations w ON w.workstation = q.workstation
+WHERE contains(lower(q.follow_up_action), 're-image')
+GROUP BY w.collection
+"""
+
+
 def _w(spark: SparkSession, root: str) -> Warehouse:
     use_utc(spark)
     return Warehouse(spark, root)
@@ -233,3 +244,9 @@ def estimate_from_nearest_image(spark: SparkSession, root: str) -> DataFrame:
     """Images without a barcode with taxon and storage of their nearest barcoded neighbour."""
     w = _w(spark, root)
     return nr.estimate_from_nearest_image(w.image_index, w.catalogue, NEAREST_TOLERANCE_S)
+
+
+def reimaging_progress(spark: SparkSession, root: str) -> DataFrame:
+    """Re-image requests per collection, how many are done and how many are outstanding."""
+    w = _w(spark, root)
+    return wl.reimaging_progress(w.qa_issues, w.workstations)

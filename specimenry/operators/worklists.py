@@ -188,3 +188,18 @@ def stamp_reimaged_date(worklist: DataFrame, as_of: str, flag_col: str = "reimag
 def add_tracking_columns(df: DataFrame) -> DataFrame:
     """Blank columns the imaging team fills in: reimaged, date, new barcode, comment."""
     return df.withColumns({c: F.lit(None).cast("string") for c in TRACKING_COLUMNS})
+
+
+def reimaging_progress(qa: DataFrame, workstations: DataFrame,
+                       action_col: str = "follow_up_action", flag_col: str = "reimaged") -> DataFrame:
+    """Per collection (null for unknown workstations): re-image requests, done and outstanding.
+
+    A request is a QA row whose follow-up action asks for re-imaging; it is
+    done when marked ``yes`` in any case. Counts are partially aggregated, so
+    a busy collection is summed map-side.
+    """
+    requests = attach_collection(filter_reimage_requests(qa, action_col), workstations)
+    return (requests.groupBy("collection")
+            .agg(F.count(F.lit(1)).alias("requests"),
+                 F.count_if(is_yes(flag_col)).alias("reimaged"))
+            .withColumn("outstanding", F.col("requests") - F.col("reimaged")))
