@@ -11,6 +11,7 @@ transformation built from native Spark expressions:
 - ``plans``: end-to-end formatting, reconciliation and reporting runs.
 - ``streaming``: picking up newly dropped export files exactly once.
 - ``jobs``: ready-made queries over a folder of Parquet tables.
+- ``cli``: ``python -m specimenry`` lists and runs those jobs.
 """
 
 __version__ = "0.1.0"
