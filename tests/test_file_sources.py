@@ -187,3 +187,10 @@ def test_quoted_line_breaks_need_multi_line(spark, scratch):
     got = sorted(tuple(r) for r in rows.select("source_row", "catalognumber", "localitynotes",
                                                "rankid").collect())
     assert got == [(0, "1", "by the lake\nnorth shore", "220"), (1, "2", None, "180")]
+
+
+def test_long_header_lines_are_read_whole(spark, scratch):
+    names = [f"column_{i:05d}" for i in range(3000)]
+    _write(f"{scratch}/wide.csv", ";".join(names) + "\n" + ";".join("v" for _ in names) + "\n")
+    header = ex.header_lines(spark, scratch, chunk_bytes=1024).first().header
+    assert header.split(";") == names
