@@ -105,8 +105,10 @@ def find_imaged_barcodes_by_substring(exports: DataFrame, images: DataFrame,
     distinct lengths are read first; when there are more than ``max_lengths``
     of them every length up to the barcode's own is used instead.
     """
+    # Distinct barcode lengths: at most one value per possible length, so the
+    # list the driver gets is tiny whatever the number of rows.
     lengths = [r[0] for r in (export_barcodes(exports).select(F.length("barcode").alias("l"))
-                              .distinct().orderBy("l").limit(max_lengths + 1).collect())]
+                              .distinct().orderBy("l").collect())]
     img = image_barcodes(images)
     size = F.length("barcode")
     if len(lengths) <= max_lengths:
