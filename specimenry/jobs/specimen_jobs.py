@@ -92,6 +92,70 @@ FROM r
 """
 
 
+def _norm_sql(t: str) -> str:
+    return f"lower(regexp_replace(replace({t}, '×', 'x'), '\\.+$', ''))"
+
+
+def _in_list(values: tuple[str, ...]) -> str:
+    return "[" + ", ".join(f"'{v}'" for v in values) + "]"
+
+
+def _zone_sql(start: str, stops: str) -> str:
+    """Tokens from 0-based ``start`` up to the first stop token (or the end)."""
+    rel = f"list_position({stops}[{start} + 1:], true)"
+    length = f"coalesce(nullif({rel}, 0) - 1, len(tok) - {start})"
+    return (f"CASE WHEN {start} < len(tok) AND {length} > 0 "
+            f"THEN tok[{start} + 1:{start} + {length}] ELSE [] END")
+
+
+def _epithet_sql(z: str) -> str:
+    return (f"CASE WHEN len({z}) = 0 THEN NULL "
+            f"WHEN {_norm_sql(f'{z}[1]')} = 'x' THEN array_to_string({z}[1:2], ' ') "
+            f"WHEN list_contains(list_transform({z}[2:], lambda t: {_norm_sql('t')}), 'x') "
+            f"THEN array_to_string({z}, ' ') ELSE {z}[1] END")
+
+
+def _marker_sql(markers: tuple[str, ...]) -> str:
+    rel = (f"list_position(list_transform(tok[2:], lambda t: list_contains("
+           f"{_in_list(markers)}, {_norm_sql('t')})), true)")
+    return f"coalesce(nullif({rel}, 0) + 1, 0)"
+
+
+def _split_names_sql(insects: bool) -> str:
+    stop = ("subsp", "ssp") if insects else ("subsp", "ssp", "var", "v", "forma", "f")
+    stops = (f"list_transform(tok, lambda t: list_contains({_in_list(stop)}, {_norm_sql('t')}) "
+             f"OR regexp_matches(t, '^[\\p{{Lu}}(]'))")
+    lower = {"subspecies": (230, ("subsp", "ssp"))}
+    if not insects:
+        lower.update({"variety": (240, ("var", "v")), "forma": (260, ("forma", "f"))})
+    starts = ", ".join(f"{_marker_sql(m)} AS s_{r}" for r, (_, m) in lower.items())
+    zones = ", ".join(f"{_zone_sql(f's_{r}', 'stops')} AS z_{r}" for r in lower)
+    parts = []
+    for r in ("subspecies", "variety", "forma"):
+        if r not in lower:
+            parts.append(f"CAST(NULL AS VARCHAR) AS {r}")
+            continue
+        value = f"z_{r}[1]" if r == "forma" else _epithet_sql(f"z_{r}")
+        parts.append(f"CASE WHEN rk = {lower[r][0]} AND s_{r} > 0 THEN {value} END AS {r}")
+    kind = "= 'ento'" if insects else "IS DISTINCT FROM 'ento'"
+    return f"""
+SELECT source_file, source_row,
+  CASE WHEN rk <> 140 THEN nullif(tok[1], '') END AS genus,
+  CASE WHEN rk >= 220 THEN {_epithet_sql('z_species')} END AS species,
+  {", ".join(parts)}
+FROM (SELECT *, {_zone_sql('1', 'stops')} AS z_species, {zones}
+      FROM (SELECT *, {stops} AS stops, {starts}
+            FROM (SELECT source_file, source_row, {_RANK} AS rk,
+                         CASE WHEN trim({_CLEAN_NAME}) <> ''
+                              THEN string_split_regex(trim({_CLEAN_NAME}), '\\s+') END AS tok
+                  FROM specimen_export
+                  WHERE string_split(source_file, '_')[2] {kind})))
+"""
+
+
+SPLIT_TAXON_NAMES_SQL = _split_names_sql(False) + "UNION ALL" + _split_names_sql(True)
+
+
 def _last_after_space(prefix: str) -> str:
     hits = f"list_filter(segs, lambda s: starts_with(lower(s), '{prefix}'))"
     return (f"nullif(regexp_extract({hits}[len({hits})], '^\\S*\\s(.*)$', 1), '')")
@@ -244,9 +308,11 @@ def extract_qualifiers(spark: SparkSession, root: str) -> DataFrame:
 def split_taxon_names(spark: SparkSession, root: str) -> DataFrame:
     """Genus, species and the row's own lower rank (insect rules for insect files)."""
     e = sp.extract_qualifiers(_exports(spark, root)).withColumn("_rank", st.usable_rank("rankid"))
-    herb = sp.split_taxon_names(e.filter(F.get(F.split("source_file", "_"), 1) != "ento"))
-    ento = sp.split_taxon_names(e.filter(F.get(F.split("source_file", "_"), 1) == "ento"),
-                                insects=True)
+    # Insect files say ento in the second name part; every other file, one
+    # that breaks the naming convention included, follows the herbarium rules.
+    insect = F.coalesce(F.get(F.split("source_file", "_"), 1) == "ento", F.lit(False))
+    herb = sp.split_taxon_names(e.filter(~insect))
+    ento = sp.split_taxon_names(e.filter(insect), insects=True)
     cols = [*KEY, "genus", "species", "subspecies", "variety", "forma"]
     return herb.select(*cols).unionByName(
         ento.withColumns({"variety": F.lit(None).cast("string"),
