@@ -288,8 +288,8 @@ WITH f AS (SELECT source_file, count(*) AS n, bool_or({_RANK} IS NULL) AS bad
 SELECT regexp_replace(regexp_replace(source_file, '_checked(_corrected)?\\.csv$', '_processed.tsv'),
                       '\\.csv$', '_processed.tsv') AS output_file,
        CAST(n AS BIGINT) AS rows,
-       CASE split_part(source_file, '_', 2) WHEN 'herb' THEN 60 ELSE 47 END AS columns
-FROM f WHERE NOT bad AND split_part(source_file, '_', 2) IN ('herb', 'ento')
+       CASE split_part(source_file, '_', 2) WHEN 'ento' THEN 47 ELSE 60 END AS columns
+FROM f WHERE NOT bad
 """
 
 
@@ -308,11 +308,8 @@ def extract_qualifiers(spark: SparkSession, root: str) -> DataFrame:
 def split_taxon_names(spark: SparkSession, root: str) -> DataFrame:
     """Genus, species and the row's own lower rank (insect rules for insect files)."""
     e = sp.extract_qualifiers(_exports(spark, root)).withColumn("_rank", st.usable_rank("rankid"))
-    # Insect files say ento in the second name part; every other file, one
-    # that breaks the naming convention included, follows the herbarium rules.
-    insect = F.coalesce(F.get(F.split("source_file", "_"), 1) == "ento", F.lit(False))
-    herb = sp.split_taxon_names(e.filter(~insect))
-    ento = sp.split_taxon_names(e.filter(insect), insects=True)
+    herb = sp.split_taxon_names(exports_of_kind(e, "herb"))
+    ento = sp.split_taxon_names(exports_of_kind(e, "ento"), insects=True)
     cols = [*KEY, "genus", "species", "subspecies", "variety", "forma"]
     return herb.select(*cols).unionByName(
         ento.withColumns({"variety": F.lit(None).cast("string"),
