@@ -41,6 +41,7 @@ def _summary(fn: Callable) -> str:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """List the jobs, or run one and write or show its result; returns the exit status."""
     parser = argparse.ArgumentParser(prog="python -m specimenry",
                                      description=__doc__.split("\n")[0])
     parser.add_argument("job", nargs="?", help="job name (see --list)")

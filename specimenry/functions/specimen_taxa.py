@@ -62,6 +62,7 @@ def is_hybrid_name(c: Column | str) -> Column:
 
 
 def tokens(c: Column | str) -> Column:
+    """The name split on white space, ends trimmed of blanks."""
     return F.split(F.trim(col_(c)), r"\s+")
 
 
@@ -115,6 +116,7 @@ def zone_at(toks: Column, stops: Column, start: Column) -> Column:
 
 
 def at_rank(rank: Column, rank_name: str, value: Column) -> Column:
+    """``value`` where the rank id is that of ``rank_name``, else null."""
     return F.when(rank == RANK_IDS[rank_name], value)
 
 

@@ -11,6 +11,7 @@ SHEET_NAME_MAX = 31
 
 
 def col_(c: Column | str) -> Column:
+    """A column from a name or a column."""
     return F.col(c) if isinstance(c, str) else c
 
 
@@ -39,6 +40,7 @@ def is_blank_marker(c: Column | str) -> Column:
 
 
 def c_isnull(c: Column | str) -> Column:
+    """True where the value is null."""
     return col_(c).isNull()
 
 

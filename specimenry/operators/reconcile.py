@@ -28,6 +28,7 @@ def image_barcodes(images: DataFrame, keep: list[str] | None = None) -> DataFram
 
 
 def export_file_date(source_file) -> F.Column:
+    """The ``YYYYMMDD`` date part (third ``_``-part) of an export file name."""
     return name_part(source_file, 2)
 
 
@@ -62,6 +63,7 @@ def export_barcodes(exports: DataFrame) -> DataFrame:
 
 
 def distinct_image_barcodes(images: DataFrame) -> DataFrame:
+    """Every clean barcode held by any image row, once."""
     return image_barcodes(images, keep=[]).select("barcode").distinct()
 
 

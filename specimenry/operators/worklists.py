@@ -165,6 +165,7 @@ def dedupe_worklist(worklist: DataFrame, scope: str = "collection",
 
 
 def is_yes(c) -> F.Column:
+    """True when the text, trimmed, is ``yes`` in any case; false otherwise, null included."""
     return F.coalesce(F.lower(F.trim(F.col(c) if isinstance(c, str) else c)) == "yes", F.lit(False))
 
 

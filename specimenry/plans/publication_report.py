@@ -18,6 +18,8 @@ from specimenry.sources.sinks import write_report
 
 def publication_report_tables(lit: DataFrame, occ: DataFrame, datasets: DataFrame,
                               year: int) -> dict[str, DataFrame]:
+    """Every table of the literature report for ``year``, lazily: citing rows, rows with dataset
+    publishers, titles per publisher and the three distinct-title counts."""
     citing = lit_ops.select_citing_literature(lit, lit_ops.counted_dataset_keys(occ), year)
     rows = lit_ops.attach_dataset_publishers(
         citing.select("datasetKey", "id", "title", "publisher"),

@@ -14,10 +14,12 @@ from pyspark.sql import SparkSession
 
 
 def hadoop_path(spark: SparkSession, path: str):
+    """A Hadoop ``Path`` for ``path``."""
     return spark._jvm.org.apache.hadoop.fs.Path(path)
 
 
 def hadoop_fs(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path``, with the session's configuration."""
     return hadoop_path(spark, path).getFileSystem(spark._jsc.hadoopConfiguration())
 
 

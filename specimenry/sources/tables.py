@@ -16,6 +16,7 @@ TABLES = (
 
 
 def table_path(root: str, name: str) -> str:
+    """Path of table ``name`` in the warehouse folder ``root``."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
