@@ -293,6 +293,71 @@ FROM f WHERE NOT bad
 """
 
 
+def _legacy_sql() -> str:
+    from specimenry.plans.legacy import LEGACY_COLUMNS
+
+    ranks = {"genus": 180, "species": 220, "subspecies": 230, "variety": 240, "forma": 260}
+    source = "'digitisation'"
+    number = "TRY_CAST(trim(catalognumber) AS DECIMAL(38, 6))"
+    exprs = {
+        "catalognumber": f"CASE WHEN {number} = floor({number}) THEN CAST({number} AS BIGINT) END",
+        "catalogeddate": "catalogeddate",
+        "cataloger_firstname": "agentfirstname",
+        "cataloger_middle": "CASE WHEN agentmiddleinitial <> 'None' THEN agentmiddleinitial END",
+        "cataloger_lastname": "agentlastname",
+        "project": source, "publish": "true", "family": "familyname",
+        "family_taxonnumber": "CASE WHEN rk = 140 THEN taxonnumber END",
+        "ishybrid": "ishybrid", "qualifier": "qualifier",
+        "subvariety_author": "CAST(NULL AS VARCHAR)", "subforma_author": "CAST(NULL AS VARCHAR)",
+        "addendum": ("CASE WHEN contains(loc_remarks, 'sensu lato') THEN 'sensu lato' "
+                     "WHEN contains(loc_remarks, 'sensu stricto') THEN 'sensu stricto' END"),
+        "typestatusname": "typestatusname", "storedunder": "true",
+        "localityname": "georegionname", "broadgeographicalregion": "georegionname",
+        "localitynotes": "loc_notes", "remarks": "rem",
+        "remark_date": "CASE WHEN length(rem) > 0 THEN catalogeddate END",
+        "remark_source": f"CASE WHEN length(rem) > 0 THEN {source} END",
+        "collection": "collection", "cabinet": "cabinet", "shelf": "shelf", "box": "box",
+        "storagename": "storagename", "preptypename": "preptypename",
+        "count": "CAST(1 AS BIGINT)",
+    }
+    for rank, rid in ranks.items():
+        exprs[rank] = rank
+        exprs[f"{rank}_author"] = f"CASE WHEN rk = {rid} THEN taxonauthor END"
+        exprs[f"new{rank}flag"] = f"CASE WHEN rk = {rid} AND new THEN true END"
+    for flag, text in (("labelobscured", "Label obscured"), ("specimenobscured", "Specimen obscured")):
+        exprs[flag] = f"b_{flag}"
+        exprs[f"{flag}_remark"] = f"CASE WHEN b_{flag} THEN '{text}' END"
+        exprs[f"{flag}_source"] = f"CASE WHEN b_{flag} THEN {source} END"
+        exprs[f"{flag}_date"] = f"CASE WHEN b_{flag} THEN catalogeddate END"
+    select = ",\n  ".join(f"{exprs[c]} AS \"{c}\"" for c in LEGACY_COLUMNS)
+
+    def boolean(c: str) -> str:
+        return (f"CASE WHEN lower(trim({c})) = 'true' THEN true "
+                f"WHEN lower(trim({c})) = 'false' THEN false END")
+
+    key = "USING (source_file, source_row)"
+    return f"""
+WITH pos AS ({SPLIT_NAMES_BY_POSITION_SQL}),
+sto AS ({EXTRACT_STORAGE_NUMBERS_SQL}),
+dat AS ({FORMAT_LOCAL_DATES_SQL}),
+loc AS ({MOVE_LOCALITY_NOTES_SQL}),
+r AS (SELECT e.*, {_RANK} AS rk, pos.genus, pos.species, pos.subspecies, pos.variety, pos.forma,
+             pos.ishybrid, pos.qualifier, sto.box, sto.shelf, sto.cabinet, sto.collection,
+             dat.catalogeddate, loc.localitynotes AS loc_notes, loc.remarks AS loc_remarks
+      FROM specimen_export e JOIN pos {key} JOIN sto {key} JOIN dat {key} JOIN loc {key}),
+f AS (SELECT *,
+             taxonspid IS NULL
+             OR coalesce(TRY_CAST(trim(taxonspid) AS DECIMAL(38, 6)) = 0, false) AS new,
+             {boolean('labelobscured')} AS b_labelobscured,
+             {boolean('specimenobscured')} AS b_specimenobscured,
+             trim(replace(replace(loc_remarks, 'sensu lato', ''), 'sensu stricto', '')) AS rem
+      FROM r)
+SELECT source_file, source_row,
+  {select}
+FROM f
+"""
+
+
 def _exports(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
     return Warehouse(spark, root).specimen_export
@@ -421,6 +486,9 @@ def match_taxa(spark: SparkSession, root: str) -> DataFrame:
     return mp.match_taxa(incoming, known)
 
 
+FORMAT_LEGACY_EXPORT_SQL = _legacy_sql()
+
+
 def format_legacy_export(spark: SparkSession, root: str) -> DataFrame:
     """Every export row in the older import layout of the archived recipe."""
     return format_legacy(_exports(spark, root))
