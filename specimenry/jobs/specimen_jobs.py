@@ -486,6 +486,83 @@ def match_taxa(spark: SparkSession, root: str) -> DataFrame:
     return mp.match_taxa(incoming, known)
 
 
+def _herbarium_sql() -> str:
+    from specimenry.plans.specimen_formatting import HERBARIUM_COLUMNS
+
+    source = "'digitisation'"
+    number = "TRY_CAST(trim(catalognumber) AS DECIMAL(38, 6))"
+    exprs = {
+        "catalognumber": f"CASE WHEN {number} = floor({number}) THEN CAST({number} AS BIGINT) END",
+        "catalogeddate": "catalogeddate",
+        "cataloger_firstname": "agentfirstname",
+        "cataloger_middle": "CASE WHEN agentmiddleinitial <> 'None' THEN agentmiddleinitial END",
+        "cataloger_lastname": "agentlastname",
+        "project": source, "objectcondition": "objectcondition", "publish": "true",
+        "containername": "containername", "containertype": "containertype",
+        "remarks": "rem",
+        "remark_date": "CASE WHEN length(rem) > 0 THEN catalogeddate END",
+        "remark_source": f"CASE WHEN length(rem) > 0 THEN {source} END",
+        "family": "familyname", "qualifier": "qualifier", "addendum": "addendum",
+        "typestatusname": "typestatusname", "storedunder": "true",
+        "localityname": "georegionname", "broadgeographicalregion": "georegionname",
+        "localitynotes": "localitynotes", "preptypename": "preptypename",
+        "count": "CAST(1 AS BIGINT)", "site/building": "'main site'",
+        "datafile_remark": ("regexp_replace(regexp_replace(source_file, "
+                            "'_checked(_corrected)?\\.csv$', '_processed.tsv'), "
+                            "'\\.csv$', '_processed.tsv')"),
+        "datafile_source": "'data file'", "datafile_date": "catalogeddate",
+    }
+    for part in ("collection", "room", "aisle", "cabinet", "shelf", "box"):
+        exprs[part] = part
+    for rank in ("genus", "species", "subspecies", "variety", "forma"):
+        exprs[rank] = rank
+        exprs[f"{rank}_author"] = f"{rank}_author"
+        exprs[f"new{rank}flag"] = f"new{rank}flag"
+        if rank != "genus":
+            exprs[f"ishybrid_{rank}"] = f"ishybrid_{rank}"
+    for flag, text in (("labelobscured", "Label obscured"), ("specimenobscured", "Specimen obscured")):
+        exprs[flag] = f"b_{flag}"
+        exprs[f"{flag}_remark"] = f"CASE WHEN b_{flag} THEN '{text}' END"
+        exprs[f"{flag}_source"] = f"CASE WHEN b_{flag} THEN {source} END"
+        exprs[f"{flag}_date"] = f"CASE WHEN b_{flag} THEN catalogeddate END"
+    select = ",\n  ".join(f"{exprs[c]} AS \"{c}\"" for c in HERBARIUM_COLUMNS)
+
+    def boolean(c: str) -> str:
+        return (f"CASE WHEN lower(trim({c})) = 'true' THEN true "
+                f"WHEN lower(trim({c})) = 'false' THEN false END")
+
+    key = "USING (source_file, source_row)"
+    ranks = ("genus", "species", "subspecies", "variety", "forma")
+    return f"""
+WITH e AS (SELECT * FROM specimen_export
+           WHERE string_split(source_file, '_')[2] IS DISTINCT FROM 'ento'),
+a AS (SELECT * FROM e WHERE source_file NOT IN
+        (SELECT source_file FROM e WHERE {_RANK} IS NULL)),
+q AS ({EXTRACT_QUALIFIERS_SQL}),
+n AS ({_split_names_sql(False)}),
+h AS ({FLAG_HYBRIDS_SQL}),
+r AS ({ROUTE_RANK_ATTRIBUTES_SQL}),
+f AS ({FLAG_NEW_TAXA_SQL}),
+s AS ({SPLIT_STORAGE_PATHS_SQL}),
+p AS ({MOVE_NOTE_PHRASES_SQL}),
+d AS ({DERIVE_DATES_SQL}),
+j AS (SELECT a.*, q.qualifier, {", ".join(f"n.{x}" for x in ranks)},
+             {", ".join(f"h.ishybrid_{x}" for x in ranks[1:])},
+             {", ".join(f"r.{x}_author" for x in ranks)},
+             {", ".join(f"f.new{x}flag" for x in ranks)},
+             s.collection, s.room, s.aisle, s.cabinet, s.shelf, s.box,
+             p.addendum, p.remarks AS rem, d.catalogeddate,
+             {boolean('labelobscured')} AS b_labelobscured,
+             {boolean('specimenobscured')} AS b_specimenobscured
+      FROM a JOIN q {key} JOIN n {key} JOIN h {key} JOIN r {key} JOIN f {key}
+           JOIN s {key} JOIN p {key} JOIN d {key})
+SELECT
+  {select}
+FROM j
+"""
+
+
+FORMAT_HERBARIUM_EXPORT_SQL = _herbarium_sql()
 FORMAT_LEGACY_EXPORT_SQL = _legacy_sql()
 
 
