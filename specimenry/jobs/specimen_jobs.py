@@ -121,7 +121,7 @@ def _marker_sql(markers: tuple[str, ...]) -> str:
     return f"coalesce(nullif({rel}, 0) + 1, 0)"
 
 
-def _split_names_sql(insects: bool) -> str:
+def _split_names_sql(insects: bool, name: str = _CLEAN_NAME) -> str:
     stop = ("subsp", "ssp") if insects else ("subsp", "ssp", "var", "v", "forma", "f")
     stops = (f"list_transform(tok, lambda t: list_contains({_in_list(stop)}, {_norm_sql('t')}) "
              f"OR regexp_matches(t, '^[\\p{{Lu}}(]'))")
@@ -146,8 +146,8 @@ SELECT source_file, source_row,
 FROM (SELECT *, {_zone_sql('1', 'stops')} AS z_species, {zones}
       FROM (SELECT *, {stops} AS stops, {starts}
             FROM (SELECT source_file, source_row, {_RANK} AS rk,
-                         CASE WHEN trim({_CLEAN_NAME}) <> ''
-                              THEN string_split_regex(trim({_CLEAN_NAME}), '\\s+') END AS tok
+                         CASE WHEN trim({name}) <> ''
+                              THEN string_split_regex(trim({name}), '\\s+') END AS tok
                   FROM specimen_export
                   WHERE string_split(source_file, '_')[2] {kind})))
 """
@@ -563,6 +563,70 @@ FROM j
 
 
 FORMAT_HERBARIUM_EXPORT_SQL = _herbarium_sql()
+def _insect_sql() -> str:
+    from specimenry.plans.specimen_formatting import INSECT_COLUMNS
+
+    source = "'digitisation'"
+    number = "TRY_CAST(trim(catalognumber) AS DECIMAL(38, 6))"
+    ranks = ("genus", "species", "subspecies")
+    exprs = {
+        "catalognumber": f"CASE WHEN {number} = floor({number}) THEN CAST({number} AS BIGINT) END",
+        "catalogeddate": "catalogeddate",
+        "cataloger_firstname": "agentfirstname",
+        "cataloger_middle": "CASE WHEN agentmiddleinitial <> 'None' THEN agentmiddleinitial END",
+        "cataloger_lastname": "agentlastname",
+        "project": source, "objectcondition": "objectcondition", "publish": "true",
+        "containername": "containername", "containertype": "containertype",
+        "remarks": "specimennotes",
+        "remark_date": "CASE WHEN length(specimennotes) > 0 THEN catalogeddate END",
+        "remark_source": f"CASE WHEN length(specimennotes) > 0 THEN {source} END",
+        "family": "familyname", "typestatusname": "typestatusname", "storedunder": "true",
+        "localityname": "georegionname", "broadgeographicalregion": "georegionname",
+        "localitynotes": "localitynotes", "preptypename": "preptypename",
+        "count": "CAST(1 AS BIGINT)",
+        "datafile_remark": ("regexp_replace(regexp_replace(source_file, "
+                            "'_checked(_corrected)?\\.csv$', '_processed.tsv'), "
+                            "'\\.csv$', '_processed.tsv')"),
+        "datafile_source": "'data file'", "datafile_date": "catalogeddate",
+    }
+    for rank in ranks:
+        for col in (rank, f"{rank}_author", f"{rank}_taxonnumber", f"{rank}_taxonnrsource",
+                    f"new{rank}flag"):
+            exprs[col] = col
+    for flag, text in (("labelobscured", "Label obscured"), ("specimenobscured", "Specimen obscured")):
+        exprs[flag] = f"b_{flag}"
+        exprs[f"{flag}_remark"] = f"CASE WHEN b_{flag} THEN '{text}' END"
+        exprs[f"{flag}_source"] = f"CASE WHEN b_{flag} THEN {source} END"
+        exprs[f"{flag}_date"] = f"CASE WHEN b_{flag} THEN catalogeddate END"
+    select = ",\n  ".join(f"{exprs[c]} AS \"{c}\"" for c in INSECT_COLUMNS)
+
+    def boolean(c: str) -> str:
+        return (f"CASE WHEN lower(trim({c})) = 'true' THEN true "
+                f"WHEN lower(trim({c})) = 'false' THEN false END")
+
+    key = "USING (source_file, source_row)"
+    routed = ", ".join(f"r.{x}_{k}" for x in ranks for k in ("author", "taxonnumber",
+                                                              "taxonnrsource"))
+    return f"""
+WITH e AS (SELECT * FROM specimen_export WHERE string_split(source_file, '_')[2] = 'ento'),
+a AS (SELECT * FROM e WHERE source_file NOT IN
+        (SELECT source_file FROM e WHERE {_RANK} IS NULL)),
+n AS ({_split_names_sql(True, "taxonfullname")}),
+r AS ({ROUTE_RANK_ATTRIBUTES_SQL}),
+f AS ({FLAG_NEW_TAXA_SQL}),
+d AS ({DERIVE_DATES_SQL}),
+j AS (SELECT a.*, {", ".join(f"n.{x}" for x in ranks)}, {routed},
+             {", ".join(f"f.new{x}flag" for x in ranks)}, d.catalogeddate,
+             {boolean('labelobscured')} AS b_labelobscured,
+             {boolean('specimenobscured')} AS b_specimenobscured
+      FROM a JOIN n {key} JOIN r {key} JOIN f {key} JOIN d {key})
+SELECT
+  {select}
+FROM j
+"""
+
+
+FORMAT_INSECT_EXPORT_SQL = _insect_sql()
 FORMAT_LEGACY_EXPORT_SQL = _legacy_sql()
 
 
