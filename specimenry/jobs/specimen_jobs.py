@@ -627,6 +627,25 @@ FROM j
 
 
 FORMAT_INSECT_EXPORT_SQL = _insect_sql()
+def _nested_sql() -> str:
+    def pack(fields) -> str:
+        return "struct_pack(" + ", ".join(f'"{f}" := "{c}"' for f, c in fields) + ")"
+
+    records = ",\n  ".join(f"{pack(fields)} AS {name}" for name, fields in mp.IMPORT_PLAN.items())
+    groups = ", ".join(
+        f'struct_pack("kind" := {k}, "remark" := "{r}", "source" := "{src}", "date" := "{d}")'
+        for k, r, src, d in mp.REMARK_GROUPS)
+    keep = ", ".join(f'"{c}"' for c in mp.IMPORT_KEEP)
+    return f"""
+WITH t AS ({FORMAT_HERBARIUM_EXPORT_SQL})
+SELECT {keep},
+  {records},
+  list_filter([{groups}], lambda x: x.remark IS NOT NULL AND x.remark <> '') AS remarks
+FROM t
+"""
+
+
+NEST_IMPORT_RECORDS_SQL = _nested_sql()
 FORMAT_LEGACY_EXPORT_SQL = _legacy_sql()
 
 
