@@ -18,6 +18,7 @@ from collections.abc import Callable
 from specimenry.jobs import (folder_jobs, literature_jobs, occurrence_jobs, reconcile_jobs,
                              specimen_jobs, worklist_jobs)
 
+# Modules whose (spark, root) functions are jobs.
 MODULES = (occurrence_jobs, literature_jobs, folder_jobs, reconcile_jobs, specimen_jobs,
            worklist_jobs)
 

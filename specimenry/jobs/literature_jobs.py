@@ -14,6 +14,7 @@ from specimenry.sources.tables import Warehouse
 
 REPORT_YEAR = 2025
 
+# Columns of the citing-literature rows.
 CITING_COLUMNS = ("datasetKey", "id", "title", "year", "source", "published", "doi", "publisher",
                   "publishing_country", "open_access", "peer_review", "citation_type",
                   "literature_type")

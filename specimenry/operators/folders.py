@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from specimenry.functions import folder_taxa as ft
 from specimenry.functions.match_json import MATCH_KEYS, is_matched, match_field
 
+# Columns of the approved-sheet export, in file order.
 EXPORT_COLUMNS = ("barcode", "specimen_id", "guid", "digitiser", "date_asset_taken", "folder_id",
                   "folder_version_id", "area", "family", "genus", "species", "variety",
                   "subspecies", "gbif_match_json", "created_at", "approved_at")
@@ -156,6 +157,7 @@ def with_folder_taxa(df: DataFrame, json_col: str = "gbif_match_json",
     })
 
 
+# Ranks of a synonym and of its accepted name, as header words.
 SYNONYM_RANKS = ("Genus", "Species", "Subspecies", "Variety")
 
 
@@ -187,6 +189,7 @@ def build_synonym_table(df: DataFrame, scope: list[str] | None = None) -> DataFr
     return syn.select(*cols).distinct()
 
 
+# The lower taxonomy with authors that makes a taxon distinct.
 UNIQUE_TAXA_KEY = ("genus", "genus_author", "species", "species_author", "subspecies",
                    "subspecies_author", "variety", "variety_author")
 

@@ -19,6 +19,7 @@ UNKNOWN_DATASET = "Unknown Dataset"
 PRESERVED_SPECIMEN = "PRESERVED_SPECIMEN"
 PRESENT = "PRESENT"
 
+# Occurrences sharing these values are copies of one specimen.
 DUPLICATE_KEY = ("publisher", "catalogNumber", "scientificName")
 
 

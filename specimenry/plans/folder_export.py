@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from specimenry.functions.match_json import repair_text
 from specimenry.operators import folders as fo
 
+# Columns of the folder-export import table, in file order.
 FOLDER_IMPORT_COLUMNS = (
     "catalognumber", "catalogeddate", "cataloger_firstname", "cataloger_middle",
     "cataloger_lastname", "projectnumber", "publish", "kingdom", "phylum", "class", "order",

@@ -19,6 +19,7 @@ from specimenry.operators import archived as ar
 from specimenry.operators import specimens as sp
 from specimenry.plans.specimen_formatting import RENAMES
 
+# Columns of the older import layout, in file order.
 LEGACY_COLUMNS = (
     "catalognumber", "catalogeddate", "cataloger_firstname", "cataloger_middle",
     "cataloger_lastname", "project", "publish", "family", "family_taxonnumber", "genus",

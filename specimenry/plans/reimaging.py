@@ -16,6 +16,7 @@ from specimenry.functions.barcodes import export_barcode
 from specimenry.operators import worklists as wl
 from specimenry.sources.sinks import write_report
 
+# Columns of a re-imaging worklist, in sheet order.
 WORKLIST_COLUMNS = ("collection", "workstation", "guid", "Barcode", "Date_Asset_Taken",
                     "taxonfullname", "storagefullname", "storagename", "filename",
                     "reimaged", "date_reimaged", "new_barcode", "digitizer_comment",
