@@ -184,6 +184,50 @@ GROUP BY 1, 2
 """
 
 
+# Reference SQL for splitting accepted names: one state per token, folded left
+# to right (pending marker, ranks filled so far, whether a free token was seen,
+# author tokens).
+_STATE = ("struct_pack(pending := CAST(NULL AS VARCHAR), species := CAST(NULL AS VARCHAR), "
+          "subspecies := CAST(NULL AS VARCHAR), variety := CAST(NULL AS VARCHAR), "
+          "done := false, author := CAST([] AS VARCHAR[]), tok := {tok})")
+_FREE = "(acc.pending IS NULL AND x.tok NOT IN ('subsp.', 'var.'))"
+_TAKES = f"({_FREE} AND NOT acc.done AND NOT regexp_matches(x.tok, '^[\\p{{Lu}}(]'))"
+_STEP = (
+    "struct_pack("
+    "pending := CASE WHEN acc.pending IS NULL AND x.tok = 'subsp.' THEN 'subsp' "
+    "WHEN acc.pending IS NULL AND x.tok = 'var.' THEN 'var' END, "
+    f"species := CASE WHEN {_TAKES} THEN x.tok ELSE acc.species END, "
+    "subspecies := CASE WHEN acc.pending = 'subsp' THEN x.tok ELSE acc.subspecies END, "
+    "variety := CASE WHEN acc.pending = 'var' THEN x.tok ELSE acc.variety END, "
+    f"done := acc.done OR {_FREE}, "
+    f"author := CASE WHEN {_FREE} AND NOT {_TAKES} THEN list_append(acc.author, x.tok) "
+    "ELSE acc.author END, "
+    "tok := x.tok)")
+
+SPLIT_ACCEPTED_NAMES_SQL = f"""
+WITH m AS (SELECT id, {_field_sql("accepted")} AS accepted FROM folder_versions),
+t AS (SELECT id, string_split_regex(trim(accepted), '\\s+') AS tok FROM m
+      WHERE accepted IS NOT NULL),
+s AS (SELECT id, tok,
+             list_reduce(list_prepend({_STATE.format(tok="CAST(NULL AS VARCHAR)")},
+                                      list_transform(tok[2:], lambda w: {_STATE.format(tok="w")})),
+                         lambda acc, x: {_STEP}) AS st
+      FROM t),
+r AS (SELECT id, nullif(tok[1], '') AS genus, st.species AS species,
+             st.subspecies AS subspecies, st.variety AS variety,
+             nullif(array_to_string(st.author, ' '), '') AS author
+      FROM s)
+SELECT id, genus AS accepted_genus, species AS accepted_species,
+       subspecies AS accepted_subspecies, variety AS accepted_variety,
+       CASE WHEN author IS NOT NULL THEN
+         CASE WHEN variety IS NOT NULL THEN 'variety' WHEN subspecies IS NOT NULL THEN 'subspecies'
+              WHEN species IS NOT NULL THEN 'species' WHEN genus IS NOT NULL THEN 'genus' END
+       END AS accepted_author_rank,
+       author AS accepted_author
+FROM r
+"""
+
+
 def latest_folder_versions(spark: SparkSession, root: str) -> DataFrame:
     """Each folder's newest label revisions, ties kept."""
     return fo.latest_folder_versions(_versions(spark, root)).select(
