@@ -646,6 +646,47 @@ FROM t
 
 
 NEST_IMPORT_RECORDS_SQL = _nested_sql()
+def _match_taxa_sql() -> str:
+    from specimenry.jobs import folder_jobs as fj
+
+    matched = "(gbif_match_json IS NOT NULL AND lower(trim(gbif_match_json)) <> 'null')"
+    return f"""
+WITH mf AS ({fj.EXTRACT_MATCH_FIELDS_SQL}),
+b AS ({fj.SPLIT_BINOMIALS_SQL}),
+fb AS ({fj.FALL_BACK_TO_MANUAL_TAXONOMY_SQL}),
+v AS (SELECT v.id, {matched} AS matched,
+             CASE WHEN regexp_matches(mf.authorship, '\\p{{L}}') THEN mf.authorship END AS a,
+             CASE WHEN mf.species IS NULL THEN 'genus'
+                  WHEN coalesce(mf.scientificName, '') LIKE '%var.%' THEN 'variety'
+                  WHEN coalesce(mf.scientificName, '') LIKE '%subsp.%' THEN 'subspecies'
+                  ELSE 'species' END AS rk
+      FROM folder_versions v JOIN mf USING (id)),
+i AS (SELECT DISTINCT
+        CASE WHEN v.matched THEN b.genus ELSE fb.genus END AS genus,
+        CASE WHEN v.matched THEN b.species_epithet ELSE fb.species END AS species,
+        coalesce(CASE WHEN v.matched AND v.rk = 'species' THEN v.a END,
+                 CASE WHEN v.matched AND v.rk = 'genus' THEN v.a END) AS author
+      FROM v JOIN b USING (id) JOIN fb USING (id)),
+kt AS (SELECT string_split_regex(trim(taxon_full_name), '\\s+') AS tok FROM catalogue),
+k AS (SELECT DISTINCT nullif(tok[1], '') AS genus,
+             CASE WHEN regexp_matches(tok[2], '^\\p{{Ll}}') THEN tok[2] END AS species,
+             nullif(array_to_string(
+               tok[(CASE WHEN regexp_matches(tok[2], '^\\p{{Ll}}') THEN 3 ELSE 2 END):], ' '),
+               '') AS author
+      FROM kt),
+c AS (SELECT i.genus, i.species, i.author,
+             CAST((SELECT count(*) FROM k WHERE k.genus = i.genus
+                   AND (coalesce(i.species, '') = '' OR k.species = i.species)) AS BIGINT)
+               AS candidates
+      FROM i)
+SELECT genus, species, author, candidates,
+       CASE WHEN candidates = 0 THEN 'new' WHEN candidates = 1 THEN 'matched'
+            ELSE 'ambiguous' END AS status
+FROM c
+"""
+
+
+MATCH_TAXA_SQL = _match_taxa_sql()
 FORMAT_LEGACY_EXPORT_SQL = _legacy_sql()
 
 
