@@ -228,6 +228,54 @@ FROM r
 """
 
 
+def _synonyms_sql() -> str:
+    matched = "(v.gbif_match_json IS NOT NULL AND lower(trim(v.gbif_match_json)) <> 'null')"
+    cols = [f"CASE WHEN {matched} THEN mf.\"{k}\" END AS \"{k.capitalize()}\""
+            for k in ("kingdom", "phylum", "class", "order")]
+    cols.append(f"CASE WHEN {matched} THEN mf.family ELSE nullif(v.family, '') END AS \"Family\"")
+    values = {
+        "genus": f"CASE WHEN {matched} THEN b.genus ELSE nullif(v.genus, '') END",
+        "species": f"CASE WHEN {matched} THEN b.species_epithet END",
+        "subspecies": f"coalesce(CASE WHEN {matched} THEN inf.subspecies END, nullif(v.subsp, ''))",
+        "variety": f"coalesce(CASE WHEN {matched} THEN inf.variety END, nullif(v.variety, ''))",
+    }
+    for rank, value in values.items():
+        cap = rank.capitalize()
+        cols += [f"{value} AS \"{cap}\"",
+                 f"CASE WHEN {matched} AND rk = '{rank}' THEN a END AS \"{cap}Author\"",
+                 f"CASE WHEN {matched} AND rk = '{rank}' THEN 'GBIF' END AS \"{cap}TaxonSource\""]
+    for rank in values:
+        cap = rank.capitalize()
+        cols += [f"acc.accepted_{rank} AS \"Accepted{cap}\"",
+                 f"CASE WHEN acc.accepted_author_rank = '{rank}' THEN acc.accepted_author END "
+                 f"AS \"Accepted{cap}Author\"",
+                 f"CASE WHEN acc.accepted_{rank} IS NOT NULL AND acc.accepted_{rank} <> '' "
+                 f"THEN 'GBIF' END AS \"Accepted{cap}TaxonSource\""]
+    cols.append("'No' AS \"isAccepted\"")
+    select = ",\n  ".join(cols)
+    return f"""
+WITH mf AS ({EXTRACT_MATCH_FIELDS_SQL}),
+b AS ({SPLIT_BINOMIALS_SQL}),
+inf AS ({EXTRACT_INFRASPECIFICS_SQL}),
+acc AS ({SPLIT_ACCEPTED_NAMES_SQL}),
+x AS (SELECT v.*, mf.*,
+             CASE WHEN regexp_matches(mf.authorship, '\\p{{L}}') THEN mf.authorship END AS a,
+             CASE WHEN mf.species IS NULL THEN 'genus'
+                  WHEN coalesce(mf.scientificName, '') LIKE '%var.%' THEN 'variety'
+                  WHEN coalesce(mf.scientificName, '') LIKE '%subsp.%' THEN 'subspecies'
+                  ELSE 'species' END AS rk
+      FROM folder_versions v JOIN mf USING (id))
+SELECT DISTINCT
+  {select}
+FROM folder_versions v JOIN x USING (id) JOIN mf USING (id) JOIN b USING (id)
+     JOIN inf USING (id) LEFT JOIN acc USING (id)
+WHERE mf.taxonomicStatus LIKE '%SYNONYM%'
+"""
+
+
+BUILD_SYNONYM_TABLE_SQL = _synonyms_sql()
+
+
 def latest_folder_versions(spark: SparkSession, root: str) -> DataFrame:
     """Each folder's newest label revisions, ties kept."""
     return fo.latest_folder_versions(_versions(spark, root)).select(
