@@ -66,13 +66,18 @@ def byte_table(separators: bytes, lower: bool) -> np.ndarray:
     return table
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray,
-                table: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash and first byte of each word, and for each text the number of words before it."""
+def word_hashes(data: np.ndarray, offsets: np.ndarray, table: np.ndarray,
+                cuts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash and first byte of each word, and for each text the number of words before it.
+
+    ``cuts`` marks bytes where a new word starts even without a separator before them.
+    """
     values = table[data]
     inside = values != 0
     first = inside.copy()
     first[1:] &= ~inside[:-1]
+    if cuts is not None:
+        first |= cuts & inside
     edges = offsets[:-1][offsets[:-1] < len(data)]
     first[edges] = inside[edges]
     starts = np.flatnonzero(first)

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from specimenry.llm.exact_dedup import exact_duplicates
 from specimenry.llm.mixing import mix_sources
+from specimenry.llm.packing import pack_documents
 from specimenry.llm.toxicity import score_documents, train
+from specimenry.llm.warc import archive_folder, read_archives, write_archives
 
 # A document counts as toxic from this score on.
 TOXIC_FROM = 0.3
@@ -39,3 +43,19 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     scored = score_documents(docs, train(docs, labels))
     return scored.select("doc_id", _held_out(F.col("doc_id")).alias("held_out"), "score",
                          (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"), "offending")
+
+
+def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every page to WARC files, read these back, and describe each record found there."""
+    pages = _table(spark, folder, "pages")
+    records = read_archives(write_archives(pages, archive_folder(pages)), with_data=False).where("last")
+    page = F.when(F.col("record_id") != "None", F.col("record_id").cast("long"))
+    return records.select(page.alias("page_id"), F.col("bytes_so_far").alias("payload_bytes"),
+                          F.col("digest_so_far").alias("payload_digest"), "record_type",
+                          F.col("refers_to").cast("long").alias("refers_to"))
+
+
+def pack_all_documents(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each piece of each document lies in sequences of 4096 tokens."""
+    path = f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/word_bpe_49k.json"
+    return pack_documents(_table(spark, folder, "documents"), path).drop("ids")
