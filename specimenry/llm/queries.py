@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from specimenry.llm.exact_dedup import exact_duplicates
+from specimenry.llm.html_text import extract_main_text
 from specimenry.llm.mixing import mix_sources
 from specimenry.llm.packing import pack_documents
 from specimenry.llm.toxicity import score_documents, train
@@ -59,3 +60,9 @@ def pack_all_documents(spark: SparkSession, folder: str, tokenizer_dir: str | No
     """Where each piece of each document lies in sequences of 4096 tokens."""
     path = f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/word_bpe_49k.json"
     return pack_documents(_table(spark, folder, "documents"), path).drop("ids")
+
+
+def extract_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The article text of every page, without menus, notices, adverts and the like."""
+    texts = extract_main_text(_table(spark, folder, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
