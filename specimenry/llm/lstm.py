@@ -22,13 +22,16 @@ class SequenceLabeller:
             self.parts |= {f"{way}_in": rng.normal(0, inputs**-0.5, (inputs, 4 * hidden)),
                            f"{way}_state": rng.normal(0, hidden**-0.5, (hidden, 4 * hidden)), f"{way}_bias": bias}
 
-    def _run(self, way: str, x: np.ndarray) -> tuple[np.ndarray, list]:
-        """States of all steps for input ``x`` (step, sequence, feature), and what the gradient needs."""
+    def _drive(self, way: str, x: np.ndarray) -> np.ndarray:
+        """What the inputs alone add to the gates."""
+        return x @ self.parts[f"{way}_in"] + self.parts[f"{way}_bias"]
+
+    def _run(self, way: str, driven: np.ndarray) -> tuple[np.ndarray, list]:
+        """States of all steps for ``driven`` (step, sequence, gate), and what the gradient needs."""
         n = self.hidden
-        driven = x @ self.parts[f"{way}_in"] + self.parts[f"{way}_bias"]
-        h, c = np.zeros((x.shape[1], n)), np.zeros((x.shape[1], n))
-        states, kept = np.empty((*x.shape[:2], n)), []
-        for t in range(len(x)):
+        h, c = np.zeros((driven.shape[1], n)), np.zeros((driven.shape[1], n))
+        states, kept = np.empty((*driven.shape[:2], n)), []
+        for t in range(len(driven)):
             z = driven[t] + h @ self.parts[f"{way}_state"]
             gates, new = _sigmoid(z[:, :3 * n]), np.tanh(z[:, 3 * n:])
             before = (h, c)
@@ -68,8 +71,10 @@ class SequenceLabeller:
 
     def label(self, sequences: list[np.ndarray]) -> list[np.ndarray]:
         """Chances for each step of each sequence; sequences of similar length should come together."""
-        x, reverse, mirror = self._padded(sequences)
+        cuts, together = np.cumsum([len(s) for s in sequences])[:-1], np.concatenate(sequences)
+        x, _, mirror = self._padded(np.split(self._drive("ahead", together), cuts))
         ahead, _ = self._run("ahead", x)
+        _, reverse, _ = self._padded(np.split(self._drive("back", together), cuts))
         back, _ = self._run("back", reverse)
         both = np.concatenate([ahead, np.take_along_axis(back, mirror[:, :, None], 0)], 2)
         chance = _sigmoid(both @ self.parts["out"] + self.parts["out_bias"])
@@ -89,8 +94,8 @@ class SequenceLabeller:
                 real, wanted = np.zeros(x.shape[:2]), np.zeros(x.shape[:2])
                 for j, i in enumerate(chosen):
                     real[:len(labels[i]), j], wanted[:len(labels[i]), j] = 1, labels[i]
-                ahead, kept_ahead = self._run("ahead", x)
-                back, kept_back = self._run("back", reverse)
+                ahead, kept_ahead = self._run("ahead", self._drive("ahead", x))
+                back, kept_back = self._run("back", self._drive("back", reverse))
                 both = np.concatenate([ahead, np.take_along_axis(back, mirror[:, :, None], 0)], 2)
                 off = (_sigmoid(both @ self.parts["out"] + self.parts["out_bias"]) - wanted) * real / real.sum()
                 pull = off[:, :, None] * self.parts["out"]

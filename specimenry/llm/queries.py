@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from specimenry.llm.exact_dedup import exact_duplicates
 from specimenry.llm.html_text import extract_main_text
 from specimenry.llm.mixing import mix_sources
+from specimenry.llm.neighbours import nearest_neighbours
 from specimenry.llm.packing import pack_documents
 from specimenry.llm.toxicity import score_documents, train
 from specimenry.llm.warc import archive_folder, read_archives, write_archives
@@ -66,3 +67,8 @@ def extract_pages(spark: SparkSession, folder: str) -> DataFrame:
     """The article text of every page, without menus, notices, adverts and the like."""
     texts = extract_main_text(_table(spark, folder, "pages"))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def search_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest other vectors of every twentieth vector."""
+    return nearest_neighbours(_table(spark, folder, "embeddings"), every=20)
