@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from specimenry.llm.exact_dedup import exact_duplicates
 from specimenry.llm.html_text import extract_main_text
+from specimenry.llm.jaccard_join import similar_documents
 from specimenry.llm.mixing import mix_sources
 from specimenry.llm.neighbours import nearest_neighbours
 from specimenry.llm.packing import pack_documents
@@ -72,3 +73,8 @@ def extract_pages(spark: SparkSession, folder: str) -> DataFrame:
 def search_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest other vectors of every twentieth vector."""
     return nearest_neighbours(_table(spark, folder, "embeddings"), every=20)
+
+
+def group_similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies that each document belongs to."""
+    return similar_documents(_table(spark, folder, "documents"))
