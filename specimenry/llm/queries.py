@@ -13,6 +13,7 @@ from specimenry.llm.jaccard_join import similar_documents
 from specimenry.llm.mixing import mix_sources
 from specimenry.llm.neighbours import nearest_neighbours
 from specimenry.llm.packing import pack_documents
+from specimenry.llm.repeated_text import remove_repeated_text
 from specimenry.llm.toxicity import score_documents, train
 from specimenry.llm.warc import archive_folder, read_archives, write_archives
 
@@ -39,11 +40,15 @@ def _held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % 4 == 2, F.lit(False))
 
 
+def training_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """The labels outside the held-out quarter."""
+    return _table(spark, folder, "labels").where(~_held_out(F.col("doc_id")))
+
+
 def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """A toxicity score for every document, learned from the labels outside the held-out quarter."""
     docs = _table(spark, folder, "documents")
-    labels = _table(spark, folder, "labels").where(~_held_out(F.col("doc_id")))
-    scored = score_documents(docs, train(docs, labels))
+    scored = score_documents(docs, train(docs, training_labels(spark, folder)))
     return scored.select("doc_id", _held_out(F.col("doc_id")).alias("held_out"), "score",
                          (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"), "offending")
 
@@ -78,3 +83,9 @@ def search_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def group_similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near copies that each document belongs to."""
     return similar_documents(_table(spark, folder, "documents"))
+
+
+def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without its passages of 200 bytes or more that occur elsewhere."""
+    return (remove_repeated_text(_table(spark, folder, "documents"))
+            .select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")))

@@ -130,6 +130,27 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
                 for a, b in zip(found["slots"], found["sentences"])], np.array(found["label"], dtype=float))
 
 
+def document_odds(texts: pa.Array, model: ToxicityModel) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Score per document; then per sentence its score, document and first byte."""
+    slot, sentence, doc_of, first = sentence_words(texts)
+    # A word counts once per sentence, as in training.
+    pairs = np.unique(sentence.astype(np.int64) << WORD_BITS | slot)
+    odds = _sentence_odds(model, pairs & (2**WORD_BITS - 1), pairs >> WORD_BITS, len(doc_of))
+    clean = np.bincount(doc_of, np.log1p(-np.minimum(odds, 1 - 1e-9)), len(texts))
+    return 1 - (1 - model.leak) * np.exp(clean), odds, doc_of, first
+
+
+def keep_clean(docs: DataFrame, model: ToxicityModel, text_col: str = "text", toxic_from: float = 0.3) -> DataFrame:
+    """The rows of ``docs``, with all their columns, that score below ``toxic_from``."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, text_col):
+            yield batch.filter(pa.array(document_odds(batch.column(text_col), shared.value)[0] < toxic_from))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def score_documents(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text",
                     offending: float = 0.3) -> DataFrame:
     """``id_col``, ``score`` (chance that the document is toxic) and ``offending`` sentences per row.
@@ -141,19 +162,14 @@ def score_documents(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = shared.value
         for batch in slices(batches, "text"):
-            slot, sentence, doc_of, first = sentence_words(batch.column("text"))
-            # A word counts once per sentence, as in training.
-            pairs = np.unique(sentence.astype(np.int64) << WORD_BITS | slot)
-            odds = _sentence_odds(known, pairs & (2**WORD_BITS - 1), pairs >> WORD_BITS, len(doc_of))
-            clean = np.bincount(doc_of, np.log1p(-np.minimum(odds, 1 - 1e-9)), batch.num_rows)
+            scores, odds, doc_of, first = document_odds(batch.column("text"), shared.value)
             bad = np.flatnonzero(odds >= offending)
             ends = np.searchsorted(doc_of[bad], np.arange(batch.num_rows + 1)).astype(np.int32)
             spans = pa.StructArray.from_arrays([pa.array(first[bad], pa.int64()), pa.array(odds[bad])],
                                                ["start", "score"])
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(1 - (1 - known.leak) * np.exp(clean)),
+                [batch.column("id"), pa.array(scores),
                  pa.ListArray.from_arrays(pa.array(ends), spans)], ["id", "score", "offending"])
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
