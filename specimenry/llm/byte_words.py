@@ -67,10 +67,13 @@ def byte_table(separators: bytes, lower: bool) -> np.ndarray:
 
 
 def word_hashes(data: np.ndarray, offsets: np.ndarray, table: np.ndarray,
-                cuts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+                cuts: np.ndarray | None = None,
+                prefixes: tuple[int, ...] = ()) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hash and first byte of each word, and for each text the number of words before it.
 
-    ``cuts`` marks bytes where a new word starts even without a separator before them.
+    ``cuts`` marks bytes where a new word starts even without a separator before
+    them. With ``prefixes``, the hashes become a table with further columns: one
+    for the first so many bytes of the word each.
     """
     values = table[data]
     inside = values != 0
@@ -83,8 +86,14 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray, table: np.ndarray,
     starts = np.flatnonzero(first)
     before = np.searchsorted(starts, offsets)
     if len(starts) == 0:
-        return np.empty(0, np.uint64), starts, before
+        return np.empty((0, len(prefixes) + 1) if prefixes else 0, np.uint64), starts, before
     spans = np.diff(np.append(starts, len(data)))
     place = np.arange(starts[0], len(data)) - np.repeat(starts, spans)
     powers = _powers(int(spans.max()))
-    return mix(np.add.reduceat(values[starts[0]:] * powers[place], starts - starts[0])), starts, before
+    terms = values[starts[0]:] * powers[place]
+    whole = mix(np.add.reduceat(terms, starts - starts[0]))
+    if not prefixes:
+        return whole, starts, before
+    heads = [mix(np.add.reduceat(np.where(place < n, terms, np.uint64(0)), starts - starts[0]) + np.uint64(n))
+             for n in prefixes]
+    return np.column_stack([whole, *heads]), starts, before

@@ -22,79 +22,82 @@ SENTENCE_END = np.frombuffer(b".!?\n", np.uint8)
 # All ASCII characters but letters and digits end a word; the others belong to words.
 NOT_IN_WORDS = bytes(b for b in range(128) if not chr(b).isalnum())
 WORD_BITS = 20
+# A word also counts by its first bytes, which inflected forms of it share.
+STEMS = (4, 6)
+# Log odds of a sentence without telling words; low enough for texts of many thousand sentences.
+BIAS = -10.0
 
 
 @dataclass
 class ToxicityModel:
-    """Weights by word slot, the bias of a sentence and the chance of a toxic label without any cause."""
+    """Weights by word slot, and the chance of a toxic label without any cause."""
 
     weights: np.ndarray
-    bias: float
     leak: float
 
 
 def sentence_words(batch: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Word slots, the sentence of each word, the document of each sentence, and each sentence's first byte."""
     data, offsets = byte_array(batch)
-    hashes, starts, before = word_hashes(data, offsets, byte_table(NOT_IN_WORDS, lower=True))
+    hashes, starts, before = word_hashes(data, offsets, byte_table(NOT_IN_WORDS, lower=True), prefixes=STEMS)
     ends = np.cumsum(np.isin(data, SENTENCE_END))
     doc = np.repeat(np.arange(len(batch)), np.diff(before))
     place = ends[starts] if len(starts) else np.empty(0, np.int64)
     new = np.ones(len(starts), bool)
     new[1:] = (place[1:] != place[:-1]) | (doc[1:] != doc[:-1])
-    slot = (hashes >> np.uint64(64 - WORD_BITS)).astype(np.int32)
-    return slot, np.cumsum(new) - 1, doc[new], starts[new] - offsets[doc[new]]
+    slot = (hashes >> np.uint64(64 - WORD_BITS)).astype(np.int32).ravel()
+    return slot, np.repeat(np.cumsum(new) - 1, len(STEMS) + 1), doc[new], starts[new] - offsets[doc[new]]
 
 
 def _sentence_odds(model: ToxicityModel, slot: np.ndarray, sentence: np.ndarray, n: int) -> np.ndarray:
-    z = np.bincount(sentence, model.weights[slot], n) + model.bias
+    z = np.bincount(sentence, model.weights[slot], n) + BIAS
     return 1 / (1 + np.exp(-np.clip(z, -30, 30)))
 
 
-def fit(documents: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, min_documents: int = 5,
-        steps: int = 150, penalty: float = 2e-4) -> ToxicityModel:
+def fit(documents: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, min_toxic: int = 3,
+        steps: int = 150, penalty: float = 0.5) -> ToxicityModel:
     """Fit on documents given as (word slots, sentence of each word).
 
-    Gradient steps on the noisy-or likelihood; the penalty sets words without
-    evidence to exactly zero, and words of fewer than ``min_documents``
-    documents are left out.
+    Gradient steps on the noisy-or likelihood, over the words that at least
+    ``min_toxic`` toxic documents hold and that are twice as frequent there as
+    elsewhere. Weights are never negative, and the penalty (in documents that a
+    word must explain) sets those without further evidence to zero.
     """
     rate = float(labels.mean()) if len(labels) else 0.0
-    model = ToxicityModel(np.zeros(2**WORD_BITS), -6.0, min(max(rate, 1e-3), 0.5))
+    model = ToxicityModel(np.zeros(2**WORD_BITS), min(max(rate, 1e-3), 0.5))
     if not 0 < rate < 1:
         model.leak = rate
         return model
     pairs = [np.unique(sentence.astype(np.int64) << WORD_BITS | slot) for slot, sentence in documents]
-    spread = np.bincount(np.concatenate([np.unique(p & (2**WORD_BITS - 1)) for p in pairs]),
-                         minlength=2**WORD_BITS)
+    spread, toxic = (np.bincount(np.concatenate([np.unique(p & (2**WORD_BITS - 1)) for p in some]),
+                                 minlength=2**WORD_BITS)
+                     for some in (pairs, [p for p, label in zip(pairs, labels) if label]))
     counts = [int(p[-1] >> WORD_BITS) + 1 if len(p) else 0 for p in pairs]
     doc_of = np.repeat(np.arange(len(pairs)), counts)
     first = np.concatenate([[0], np.cumsum(counts)])
     slot = np.concatenate([p & (2**WORD_BITS - 1) for p in pairs])
     sentence = np.concatenate([(p >> WORD_BITS) + f for p, f in zip(pairs, first)])
-    known = spread[slot] >= min_documents
+    known = ((toxic >= min_toxic) & (toxic > 2 * rate * spread))[slot]
     vocabulary, word = np.unique(slot[known], return_inverse=True)
     sentence, n = sentence[known], int(first[-1])
-    w, bias, leak = np.zeros(len(vocabulary)), -6.0, np.log(0.03 / 0.97)
-    moments = np.zeros((2, len(vocabulary) + 2))
+    w, leak = np.full(len(vocabulary), 6.0), np.log(0.03 / 0.97)
+    moments = np.zeros((2, len(vocabulary) + 1))
     for step in range(1, steps + 1):
-        odds = 1 / (1 + np.exp(-np.clip(np.bincount(sentence, w[word], n) + bias, -30, 30)))
+        odds = 1 / (1 + np.exp(-np.clip(np.bincount(sentence, w[word], n) + BIAS, -30, 30)))
         base = 1 / (1 + np.exp(-leak))
         clean = np.exp(np.bincount(doc_of, np.log1p(-np.minimum(odds, 1 - 1e-9)), len(pairs))) * (1 - base)
         # Derivative of the log-likelihood by each sentence's (and the leak's) log odds.
         pull = np.where(labels > 0, clean / np.maximum(1 - clean, 1e-9), -1.0)
         by_sentence = pull[doc_of] * odds
-        gradient = np.concatenate([np.bincount(word, by_sentence[sentence], len(w)),
-                                   [by_sentence.sum(), (pull * base).sum()]]) / len(pairs)
+        by_word = np.bincount(word, by_sentence[sentence], len(w)) - penalty
+        gradient = np.append(by_word, (pull * base).sum()) / len(pairs)
         moments[0] = 0.9 * moments[0] + 0.1 * gradient
         moments[1] = 0.99 * moments[1] + 0.01 * gradient**2
-        move = moments[0] / (1 - 0.9**step) / (np.sqrt(moments[1] / (1 - 0.99**step)) + 1e-6)
+        move = moments[0] / (1 - 0.9**step) / (np.sqrt(moments[1] / (1 - 0.99**step)) + 1e-9)
         rate = 0.2 if step < 0.7 * steps else 0.05
-        w, bias, leak = w + rate * move[:-2], bias + 0.05 * move[-2], leak + 0.05 * move[-1]
-        shrink = rate * penalty / (np.sqrt(moments[1][:-2] / (1 - 0.99**step)) + 1e-6)
-        w = np.sign(w) * np.maximum(np.abs(w) - shrink, 0)
+        w, leak = np.maximum(w + rate * move[:-1], 0), leak + 0.05 * move[-1]
     model.weights[vocabulary] = w
-    model.bias, model.leak = float(bias), float(1 / (1 + np.exp(-leak)))
+    model.leak = float(1 / (1 + np.exp(-leak)))
     return model
 
 
