@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from specimenry.llm.byte_words import byte_array, byte_table, slices, word_hashes
+from specimenry.llm.staging import staged
 
 SENTENCE_END = np.frombuffer(b".!?\n", np.uint8)
 # All ASCII characters but letters and digits end a word; the others belong to words.
@@ -54,14 +55,13 @@ def _sentence_odds(model: ToxicityModel, slot: np.ndarray, sentence: np.ndarray,
     return 1 / (1 + np.exp(-np.clip(z, -30, 30)))
 
 
-def fit(documents: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, min_toxic: int = 3,
+def fit(documents: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray,
         steps: int = 150, penalty: float = 0.5) -> ToxicityModel:
     """Fit on documents given as (word slots, sentence of each word).
 
-    Gradient steps on the noisy-or likelihood, over the words that at least
-    ``min_toxic`` toxic documents hold and that are twice as frequent there as
-    elsewhere. Weights are never negative, and the penalty (in documents that a
-    word must explain) sets those without further evidence to zero.
+    Gradient steps on the noisy-or likelihood. Weights are never negative, and
+    the penalty (in documents that a word must explain) sets those without
+    enough evidence to zero.
     """
     rate = float(labels.mean()) if len(labels) else 0.0
     model = ToxicityModel(np.zeros(2**WORD_BITS), min(max(rate, 1e-3), 0.5))
@@ -69,17 +69,13 @@ def fit(documents: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, min_
         model.leak = rate
         return model
     pairs = [np.unique(sentence.astype(np.int64) << WORD_BITS | slot) for slot, sentence in documents]
-    spread, toxic = (np.bincount(np.concatenate([np.unique(p & (2**WORD_BITS - 1)) for p in some]),
-                                 minlength=2**WORD_BITS)
-                     for some in (pairs, [p for p, label in zip(pairs, labels) if label]))
     counts = [int(p[-1] >> WORD_BITS) + 1 if len(p) else 0 for p in pairs]
     doc_of = np.repeat(np.arange(len(pairs)), counts)
     first = np.concatenate([[0], np.cumsum(counts)])
     slot = np.concatenate([p & (2**WORD_BITS - 1) for p in pairs])
     sentence = np.concatenate([(p >> WORD_BITS) + f for p, f in zip(pairs, first)])
-    known = ((toxic >= min_toxic) & (toxic > 2 * rate * spread))[slot]
-    vocabulary, word = np.unique(slot[known], return_inverse=True)
-    sentence, n = sentence[known], int(first[-1])
+    vocabulary, word = np.unique(slot, return_inverse=True)
+    n = int(first[-1])
     w, leak = np.full(len(vocabulary), 6.0), np.log(0.03 / 0.97)
     moments = np.zeros((2, len(vocabulary) + 1))
     for step in range(1, steps + 1):
@@ -102,22 +98,46 @@ def fit(documents: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, min_
 
 
 def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-          label_col: str = "toxic", max_documents: int = 12_000) -> ToxicityModel:
+          label_col: str = "toxic", max_documents: int = 12_000,
+          min_toxic: int = 3) -> ToxicityModel:
     """Fit a model on at most ``max_documents`` labelled documents, the same ones each time.
 
     ``labels`` has ``id_col`` and ``label_col`` (0 or 1); rows with nulls are
     ignored, and a document labelled twice counts as toxic if either says so.
-    Only word slots and sentence numbers of the sample reach the driver.
+    Only words that at least ``min_toxic`` toxic documents hold, and that are
+    twice as frequent there as elsewhere, are learned; nothing else reaches the driver.
     """
     known = (labels.where(F.col(id_col).isNotNull() & F.col(label_col).isNotNull())
              .groupBy(F.col(id_col).alias("id")).agg(F.max(label_col).cast("int").alias("label")))
     sample = known.orderBy(F.xxhash64("id"), "id").limit(max_documents)
-    rows = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-            .join(F.broadcast(sample), "id").select("id", "text", "label"))
+    rows = staged(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+                  .join(F.broadcast(sample), "id").select("id", "text", "label"), "labelled")
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Documents and toxic documents per word slot."""
+        found = np.zeros((2, 2**WORD_BITS), np.int64)
+        for batch in slices(batches, "text"):
+            slot, sentence, doc_of, _ = sentence_words(batch.column("text"))
+            pairs = np.unique(doc_of[sentence] << WORD_BITS | slot) if len(slot) else np.empty(0, np.int64)
+            toxic = batch.column("label").to_numpy()[pairs >> WORD_BITS] > 0
+            found[0] += np.bincount(pairs & (2**WORD_BITS - 1), minlength=2**WORD_BITS)
+            found[1] += np.bincount(pairs[toxic] & (2**WORD_BITS - 1), minlength=2**WORD_BITS)
+        used = np.flatnonzero(found[0])
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(found[0][used]), pa.array(found[1][used])],
+                                         ["slot", "n", "toxic"])
+
+    rate = rows.agg(F.avg("label")).first()[0] or 0.0
+    telling = (rows.mapInArrow(spread, "slot bigint, n bigint, toxic bigint").groupBy("slot")
+               .agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic"))
+               .where((F.col("toxic") >= min_toxic) & (F.col("toxic") > 2 * rate * F.col("n"))).toArrow()["slot"])
+    known = np.zeros(2**WORD_BITS, bool)
+    known[telling.to_numpy()] = True
+    known_slots = docs.sparkSession.sparkContext.broadcast(known)
 
     def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             slot, sentence, doc_of, _ = sentence_words(batch.column("text"))
+            sentence, slot = sentence[known_slots.value[slot]], slot[known_slots.value[slot]]
             cuts = np.searchsorted(doc_of[sentence] if len(sentence) else sentence,
                                    np.arange(1, batch.num_rows))
             local = sentence - np.searchsorted(doc_of, doc_of[sentence]) if len(sentence) else sentence
