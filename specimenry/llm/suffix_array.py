@@ -46,10 +46,10 @@ def _walk(text: np.ndarray, smaller: np.ndarray, seeds: dict[int, list[np.ndarra
     for letter in letters if upward else letters[::-1]:
         own, done = buckets.setdefault(letter, []), 0
         while done < len(own):  # runs of one letter lengthen the bucket while it is read
-            done += 1
-            push(own[done - 1])
-        for part in seeds.get(letter, []):
-            push(part)
+            fresh, done = own[done:], len(own)
+            push(np.concatenate(fresh))
+        if seeds.get(letter):
+            push(np.concatenate(seeds[letter]))
     return buckets
 
 
