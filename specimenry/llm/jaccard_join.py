@@ -144,8 +144,10 @@ def similar_documents(docs: DataFrame, percent: int = 75, words: int = 5, id_col
     schema = f"id {rows.schema['id'].dataType.simpleString()}, n bigint, digest binary, counts binary, first array<bigint>"
     described = staged(rows.mapInArrow(describe, schema), "shingle-sets")
     members = described.select("id", "n", "digest")
-    points = staged(described.where("n > 0 and id is not null").groupBy("digest")
-                    .agg(F.min(F.struct("id", "n", "counts", "first")).alias("p")).select("digest", "p.*"), "shingle-points")
+    usable = "n > 0 and id is not null"
+    firsts = staged(members.where(usable).groupBy("digest").agg(F.min("id").alias("point")), "shingle-firsts")
+    copies = staged(members.where(usable).join(firsts, "digest").where("id <> point").select("id").distinct(), "copies")
+    points = described.where(usable).join(broadcast_if_small(copies), "id", "left_anti")
 
     def shared_only(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Of rows sorted by shingle, those whose shingle another row has too, with the first row's id."""
@@ -258,7 +260,7 @@ def similar_documents(docs: DataFrame, percent: int = 75, words: int = 5, id_col
     second_pairs = staged(runs.repartition("shingle", "p", "q").sortWithinPartitions("shingle", "p", "q")
                           .mapInArrow(search, "a bigint, b bigint").distinct(), "pairs")
     found = connected_components(links.union(links_among(second_pairs)))
-    classes = (points.select("digest", F.col("id").cast("long").alias("point")).join(found, F.col("point") == F.col("id"), "left")
+    classes = (firsts.join(found, F.col("point") == F.col("id"), "left")
                .select("digest", F.coalesce("component", "point").alias("component")))
     return (members.join(classes, "digest", "left")
             .select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"),
