@@ -91,10 +91,11 @@ def _read_members(columns: tuple[str, ...], batch_rows: int):
                         if not line:
                             continue
                         fields = line.split("\t")
-                        if len(fields) != width:
+                        if len(fields) > width:
                             rows.append([None] * len(columns)
                                         + [publisher, archive, member, n, True, line])
                         else:
+                            fields += [""] * (width - len(fields))
                             rows.append([None if p is None or fields[p] == "" else fields[p]
                                          for p in picks]
                                         + [publisher, archive, member, n, False, None])

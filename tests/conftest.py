@@ -1,8 +1,4 @@
-"""Shared fixtures: one local Spark session and the test table folders.
-
-The folder holding ``sf0.001``, ``sf0.01``, ``sf0.1`` and ``odd`` comes from
-the ``TEST_DATA_DIR`` environment variable.
-"""
+"""Shared fixtures: one local Spark session and scratch folders."""
 
 from __future__ import annotations
 
@@ -16,16 +12,6 @@ sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 os.environ.setdefault("TZ", "UTC")
 
 
-def data_dir(scale: str = "sf0.01") -> str:
-    """Folder of the tables at one scale, below ``TEST_DATA_DIR``."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
-
-
-def odd_data() -> str:
-    """The small copy of the tables with nulls, repeated rows and repeated keys."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "odd")
-
-
 @pytest.fixture(scope="session")
 def spark():
     from pyspark.sql import SparkSession

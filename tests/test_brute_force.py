@@ -10,7 +10,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir, odd_data
+from table_dirs import data_dir, odd_data
 from specimenry.functions import specimen_taxa as st
 from specimenry.functions.folder_taxa import accepted_name_parts
 from specimenry.functions.match_json import repair_text
@@ -97,7 +97,6 @@ def test_taxon_names_match_plain_python(spark, scale, insects):
 
 
 _ESC_RUN = re.compile(r"(?:\\u[0-9a-fA-F]{4})+")
-_MISREAD = re.compile("(?:[Â-ß][\u0080-¿]|[à-ï][\u0080-¿]{2})+")
 
 
 def _decode_run(m: re.Match) -> str:
@@ -109,17 +108,14 @@ def _decode_run(m: re.Match) -> str:
         return run
 
 
-def _fix_run(m: re.Match) -> str:
-    try:
-        return m.group(0).encode("latin-1").decode("utf-8")
-    except UnicodeDecodeError:
-        return m.group(0)
-
-
 def _repair(text):
     if text is None:
         return None
-    return _MISREAD.sub(_fix_run, _ESC_RUN.sub(_decode_run, text))
+    text = _ESC_RUN.sub(_decode_run, text)
+    try:
+        return text.encode("latin-1").decode("utf-8")
+    except UnicodeError:
+        return text
 
 
 @pytest.mark.parametrize("scale", ROOTS)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import data_dir
+from table_dirs import data_dir
 from specimenry import cli
 
 

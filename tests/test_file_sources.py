@@ -137,7 +137,7 @@ def test_zipped_archives_set_malformed_lines_aside(spark, scratch):
     buf = io.BytesIO()
     with zipfile.ZipFile(buf, "w") as z:
         z.writestr("part_a.csv", "gbifID\tcatalogNumber\tscientificName\n1\t\tCarex nigra\n"
-                                 "2\tC-2\tPoa alpina\nbroken\n")
+                                 "2\tC-2\tPoa alpina\nshort\n")
         z.writestr("part_b.csv", "scientificName\tgbifID\tcatalogNumber\nSalix alba\t3\tC-3\n"
                                  "a\tb\tc\td\n")
         z.writestr("readme.txt", "not data\n")
@@ -150,12 +150,13 @@ def test_zipped_archives_set_malformed_lines_aside(spark, scratch):
     rows = sorted(tuple(r) for r in ar.occurrence_rows(scan, cols).collect())
     assert rows == [("1", None, "Carex nigra", "Test Herbarium"),
                     ("2", "C-2", "Poa alpina", "Test Herbarium"),
-                    ("3", "C-3", "Salix alba", "Test Herbarium")]
+                    ("3", "C-3", "Salix alba", "Test Herbarium"),
+                    ("short", None, None, "Test Herbarium")]
     counts = sorted(tuple(r) for r in ar.count_malformed_lines(scan).collect())
-    assert counts == [("Test Herbarium", "Test_Herbarium.zip", "part_a.csv", 3, 2, 1),
+    assert counts == [("Test Herbarium", "Test_Herbarium.zip", "part_a.csv", 3, 3, 0),
                       ("Test Herbarium", "Test_Herbarium.zip", "part_b.csv", 2, 1, 1)]
     bad = sorted(tuple(r) for r in ar.malformed_lines(scan).select("line_number", "line").collect())
-    assert bad == [(3, "a\tb\tc\td"), (4, "broken")]
+    assert bad == [(3, "a\tb\tc\td")]
 
 
 def test_import_files_with_byte_order_mark(spark, scratch):

@@ -7,7 +7,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from table_dirs import data_dir
 from specimenry.jobs import folder_jobs
 from specimenry.plans import folder_export as fe
 

@@ -6,7 +6,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from table_dirs import data_dir
 from helpers import as_bag
 from specimenry.operators import occurrences as oc
 from specimenry.sources.tables import Warehouse

@@ -6,7 +6,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import data_dir
+from table_dirs import data_dir
 from helpers import as_bag
 from specimenry.operators import folders as fo
 from specimenry.operators import nearest as nr

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import data_dir
+from table_dirs import data_dir
 from specimenry.cli import jobs
 
 # One-row totals and the capped export gather into one partition by design.
