@@ -78,31 +78,15 @@ def decode_unicode_escapes(c: Column | str) -> Column:
     return F.when(c.rlike(_ESCAPE_RUN), joined).otherwise(c)
 
 
-# The characters UTF-8 bytes turn into when read as Latin-1: the lead byte of
-# a two- or three-byte sequence followed by its continuation bytes, repeated.
-_MISREAD_RUN = r"(?:[\u00c2-\u00df][\u0080-\u00bf]|[\u00e0-\u00ef][\u0080-\u00bf]{2})+"
-
-
 def undo_latin1_misread(c: Column | str) -> Column:
-    """Reinterpret each stretch of UTF-8 read as Latin-1 (``LÃ©v.`` to ``Lév.``).
+    """Reinterpret UTF-8 text that was read as Latin-1 (``LÃ©v.`` to ``Lév.``).
 
-    Every run of such character pairs or triples is turned back into bytes
-    and read as UTF-8 on its own, so correct accented letters elsewhere in
-    the same text stay as they are; a run that is not valid UTF-8 is kept.
+    Only if the whole text can be such a misreading: every character lies below
+    U+0100 and the bytes they stand for are valid UTF-8. Other text is kept.
     """
     c = col_(c)
-    runs = F.regexp_extract_all(c, F.lit("(" + _MISREAD_RUN + ")"), 1)
-    pieces = F.split(c, _MISREAD_RUN)
-
-    def fix(run: Column) -> Column:
-        as_utf8 = F.encode(run, "ISO-8859-1").cast("string")
-        return F.when(F.is_valid_utf8(as_utf8), as_utf8).otherwise(run)
-
-    fixed = F.transform(runs, fix)
-    joined = F.aggregate(
-        F.sequence(F.lit(1), F.size(runs)), F.get(pieces, 0),
-        lambda acc, i: F.concat(acc, F.get(fixed, i - 1), F.get(pieces, i)))
-    return F.when(c.rlike(_MISREAD_RUN), joined).otherwise(c)
+    as_utf8 = F.encode(F.when(~c.rlike(r"[^\x{00}-\x{FF}]"), c), "ISO-8859-1").cast("string")
+    return F.when(F.is_valid_utf8(as_utf8), as_utf8).otherwise(c)
 
 
 def repair_text(c: Column | str) -> Column:

@@ -30,13 +30,13 @@ def usable_rank(c: Column | str = "rankid") -> Column:
     """Rank id as a whole number: trimmed digits, optionally with ``.0``; else null."""
     t = F.trim(col_(c))
     return F.when(t.rlike(r"^[0-9]+(\.0)?$"),
-                  F.regexp_extract(t, r"^([0-9]+)", 1).cast("bigint"))
+                  F.regexp_extract(t, r"^([0-9]+)", 1).try_cast("bigint"))
 
 
 def coerce_integer(c: Column | str) -> Column:
     """Text to a nullable integer: ``007`` is 7, ``220.0`` is 220, junk is null."""
     d = F.trim(col_(c)).try_cast("decimal(38,6)")
-    return F.when(d == F.floor(d), d.cast("bigint"))
+    return F.when(d == F.floor(d), d.try_cast("bigint"))
 
 
 def coerce_boolean(c: Column | str) -> Column:

@@ -100,10 +100,9 @@ def fill_higher_taxonomy(df: DataFrame, scope: list[str] | None = None,
               .agg(F.min(F.struct(*order_by, *ranks)).alias("_donor"))
               .select(*[F.col(s).alias(f"_d_{s}") for s in scope + ["family"]],
                       *[F.col(f"_donor.{r}").alias(f"_d_{r}") for r in ranks]))
-    cond = F.lit(True)
-    for s in scope + ["family"]:
-        cond = cond & (F.col(s) == F.col(f"_d_{s}"))
-    cond = cond & ~F.col("matched")
+    cond = (F.col("family") == F.col("_d_family")) & ~F.col("matched")
+    for s in scope:
+        cond = cond & F.col(s).eqNullSafe(F.col(f"_d_{s}"))
     joined = df.join(donors, cond, "left")
     return (joined.withColumns({r: F.when(F.col("matched"), F.col(r)).otherwise(F.col(f"_d_{r}"))
                                 for r in ranks})

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from specimenry.session import run_folder
+
 
 def sequence_numbers(df: DataFrame, group_cols: list[str], order_cols: list[str | Column],
                      name: str = "n", partitions: int | None = None) -> DataFrame:
@@ -25,6 +27,10 @@ def sequence_numbers(df: DataFrame, group_cols: list[str], order_cols: list[str
     order = [F.col(c) if isinstance(c, str) else c for c in order_cols]
     ranged = (df.repartitionByRange(n, *[F.col(g) for g in group_cols], *order)
               .withColumn("_part", F.spark_partition_id()))
+    # Range bounds come from a sample and can differ between runs, so the rows are partitioned once.
+    folder = run_folder(spark, "numbering")
+    ranged.write.parquet(folder)
+    ranged = spark.read.schema(ranged.schema).parquet(folder)
     local = Window.partitionBy(*group_cols, "_part").orderBy(*order)
     numbered = ranged.withColumn("_local", F.row_number().over(local))
     counts = numbered.groupBy(*group_cols, "_part").agg(F.count(F.lit(1)).alias("_rows"))
