@@ -28,12 +28,24 @@ from specimenry.llm.components import connected_components
 from specimenry.llm.staging import staged
 from specimenry.operators.sizing import broadcast_if_small
 
-GROUPS = 64
+GROUPS = 256
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 _TABLE = byte_table(WHITE_SPACE, lower=True)
 Common = tuple[np.ndarray, np.ndarray]
 
 
+def packed_counts(shingles: np.ndarray) -> bytes:
+    """How many shingles fall into each group. The high bytes, mostly zero, stand together and compress away."""
+    counts = np.bincount((shingles % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS).astype("<u4")
+    return counts.view(np.uint8).reshape(GROUPS, 4).T.tobytes()
+
+
+def count_vectors(packed: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """One row of group counts for each value made by ``packed_counts``."""
+    planes = np.frombuffer(b"".join(packed.to_pylist()), np.uint8).reshape(-1, 4, GROUPS)
+    return np.ascontiguousarray(planes.transpose(0, 2, 1)).view("<u4")[:, :, 0]
+
+
 def shingle_sets(texts: pa.Array, words: int, common: Common | None = None) -> list[np.ndarray]:
     """Each text's distinct shingles as sorted 64-bit numbers, those listed in ``common`` after all others.
 
@@ -97,8 +109,8 @@ def tree_pairs(points: np.ndarray, sizes: np.ndarray, groups: np.ndarray, enough
     for depth in range(len(levels) - 1, -1, -1):
         corner, low, high = levels[depth]
         keep = []
-        for at in range(0, len(a), 100_000):
-            x, y = a[at:at + 100_000], b[at:at + 100_000]
+        for at in range(0, len(a), 20_000):
+            x, y = a[at:at + 20_000], b[at:at + 20_000]
             shared = np.minimum(corner[x], corner[y]).sum(1)
             # The least a match needs: the smaller sizes in both boxes, and sizes that are close enough.
             keep.append(enough(shared, low[x], low[y]) & enough(np.minimum(high[x], high[y]), low[x], low[y]))
@@ -134,7 +146,7 @@ def similar_documents(docs: DataFrame, percent: int = 75, words: int = 5, id_col
         for batch in slices(batches, "text"):
             sets = shingle_sets(batch.column("text"), words, common.value)
             digests = [(int(s.sum()), int(np.bitwise_xor.reduce(mix(s)))) if len(s) else (0, 0) for s in sets]
-            counts = [np.bincount((s % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS).astype(np.uint32).tobytes() for s in sets]
+            counts = [packed_counts(s) for s in sets]
             first = [s[:len(s) - -(-percent * len(s) // 100) + 1].astype(np.int64) for s in sets]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), pa.array([len(s) for s in sets], pa.int64()),
@@ -183,7 +195,7 @@ def similar_documents(docs: DataFrame, percent: int = 75, words: int = 5, id_col
 
     def roomy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint32).reshape(-1, GROUPS) for c in ("ca", "cb"))
+            a, b = count_vectors(batch.column("ca")), count_vectors(batch.column("cb"))
             room = enough(np.minimum(a, b).sum(1, dtype=np.int64), batch.column("na").to_numpy(), batch.column("nb").to_numpy())
             yield batch.select(["a", "b"]).filter(pa.array(room))
 
@@ -222,9 +234,12 @@ def similar_documents(docs: DataFrame, percent: int = 75, words: int = 5, id_col
     links = links_among(staged(first_pairs.mapInArrow(roomy, "a bigint, b bigint"), "pairs"))
     grouped = shared.select("shingle", "id").join(connected_components(links), "id", "left").select(
         "shingle", "id", F.coalesce("component", "id").alias("component"))
-    mixed = (grouped.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                                            F.ceil(F.count(F.lit(1)) / run_rows).cast("int").alias("parts"))
-             .where("low < high").select("shingle", "parts"))
+    # A shared passage makes many shingles with the same documents; one of them stands for all.
+    holders = [F.count(F.lit(1)).alias("times"), F.bit_xor(F.xxhash64("id")).alias("mark"),
+               F.sum(F.pmod(F.xxhash64("id", F.lit(1)), F.lit(2**31))).alias("total")]
+    mixed = (grouped.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"), *holders)
+             .where("low < high").groupBy("times", "mark", "total").agg(F.min("shingle").alias("shingle"))
+             .select("shingle", F.ceil(F.col("times") / run_rows).cast("int").alias("parts")))
     # A long run is cut into parts, and each two parts meet in a task of their own.
     own = F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")
     cells = F.transform(F.sequence(F.lit(0), F.col("parts") - 1),
@@ -238,8 +253,7 @@ def similar_documents(docs: DataFrame, percent: int = 75, words: int = 5, id_col
 
         def pairs(run: pa.Table) -> pa.RecordBatch:
             ids = run["id"].to_numpy()
-            counts = np.frombuffer(b"".join(run["counts"].to_pylist()), np.uint32).reshape(-1, GROUPS)
-            found = ids[tree_pairs(counts, run["n"].to_numpy(), run["component"].to_numpy(), enough)]
+            found = ids[tree_pairs(count_vectors(run["counts"]), run["n"].to_numpy(), run["component"].to_numpy(), enough)]
             return pa.RecordBatch.from_arrays([pa.array(found.max(1, initial=-2**63)), pa.array(found.min(1, initial=2**63 - 1))], ["a", "b"])
 
         for batch in batches:
