@@ -46,6 +46,19 @@ def count_vectors(packed: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.ascontiguousarray(planes.transpose(0, 2, 1)).view("<u4")[:, :, 0]
 
 
+def fine_counts(shingles: np.ndarray) -> np.ndarray:
+    """Group counts with as many groups as keep about four shingles or fewer in each, for one pair at a time."""
+    groups = 1 << max(8, (len(shingles) // 4).bit_length())
+    return np.bincount((shingles % np.uint64(groups)).astype(np.int64), minlength=groups).clip(max=255).astype(np.uint8)
+
+
+def most_shared(x: np.ndarray, y: np.ndarray) -> int:
+    """No fewer than the shingles that two sets with these ``fine_counts`` share. The longer vector is folded."""
+    groups = min(len(x), len(y))
+    x, y = (v.reshape(-1, groups).sum(0, dtype=np.int64) for v in (x, y))
+    return int(np.minimum(x, y).sum())
+
+
 def shingle_sets(texts: pa.Array, words: int, common: Common | None = None) -> list[np.ndarray]:
     """Each text's distinct shingles as sorted 64-bit numbers, those listed in ``common`` after all others.
 
@@ -208,23 +221,36 @@ def similar_documents(docs: DataFrame, percent: int = 75, words: int = 5, id_col
 
         def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in slices(batches, "text"):
-                found = [s.tobytes() for s in shingle_sets(batch.column("text"), words)]
-                yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(found, pa.binary())], ["id", "set"])
-
-        def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                same = []
-                for x, y in zip(batch.column("sa"), batch.column("sb")):
-                    x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y))
-                    both = np.concatenate([x, y])
-                    both.sort(kind="stable")
-                    same.append(bool(enough(np.count_nonzero(both[1:] == both[:-1]), len(x), len(y))))
-                yield batch.select(["a", "b"]).filter(pa.array(same, pa.bool_()))
+                found = shingle_sets(batch.column("text"), words)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("id"), pa.array([fine_counts(s).tobytes() for s in found], pa.binary()),
+                     pa.array([s.tobytes() for s in found], pa.binary())], ["id", "fine", "set"])
+
+        def keep(pairs: DataFrame, column: str, dtype: type, shared: Callable, size: Callable) -> DataFrame:
+            """The pairs whose values in ``column`` allow a link."""
+            def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+                for batch in batches:
+                    fit = []
+                    for x, y in zip(batch.column(f"{column[0]}a"), batch.column(f"{column[0]}b")):
+                        x, y = (np.frombuffer(v.as_buffer(), dtype) for v in (x, y))
+                        fit.append(bool(enough(shared(x, y), size(x), size(y))))
+                    yield batch.select(["a", "b"]).filter(pa.array(fit, pa.bool_()))
+
+            values = full.select("id", column)
+            both = pairs.join(side("b", values), "b").join(side("a", values), "a")
+            return staged(both.select("a", "b", f"{column[0]}a", f"{column[0]}b").mapInArrow(decide, "a bigint, b bigint"),
+                          f"pairs-by-{column}")
+
+        def in_both(x: np.ndarray, y: np.ndarray) -> int:
+            both = np.concatenate([x, y])
+            both.sort(kind="stable")
+            return np.count_nonzero(both[1:] == both[:-1])
 
         texts = rows.select(F.col("id").cast("long").alias("id"), "text").join(broadcast_if_small(ids), "id")
-        full = staged(texts.mapInArrow(sets, "id bigint, set binary"), "pair-sets").dropDuplicates(["id"])
-        both = pairs.join(side("b", full), "b").join(side("a", full), "a").select("a", "b", "sa", "sb")
-        return staged(both.mapInArrow(verify, "a bigint, b bigint"), "pair-links")
+        full = staged(texts.mapInArrow(sets, "id bigint, fine binary, set binary"), "pair-sets").dropDuplicates(["id"])
+        # Most pairs part on the small vectors, so that few full sets have to move.
+        near = keep(pairs, "fine", np.uint8, most_shared, lambda v: int(v.sum(dtype=np.int64)))
+        return keep(near, "set", np.uint64, in_both, len)
 
     likely = Window.partitionBy("a").orderBy(F.desc("times"), "b")
     first_pairs = (shared.where("id <> leader").groupBy(F.col("id").alias("a"), F.col("leader").alias("b"))
