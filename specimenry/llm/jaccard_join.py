@@ -106,41 +106,46 @@ def common_shingles(docs: DataFrame, words: int, sample_docs: int) -> Common:
 def tree_pairs(points: np.ndarray, sizes: np.ndarray, groups: np.ndarray, enough: Callable, fanout: int = 32) -> np.ndarray:
     """Pairs of points in different ``groups`` whose count vectors allow the similarity ``enough`` asks for.
 
-    Points are packed by group and size into boxes, boxes into larger ones.
-    From the top, two boxes are opened only if their corners' summed minima
-    leave room for a match.
+    Points are packed by size into boxes, boxes into larger ones; large groups
+    get boxes of their own. From the top, two boxes are opened only if their
+    sizes and their corners' summed minima leave room for a match. A bounded
+    number is open at a time, however many points there are.
     """
-    order = np.lexsort((sizes, groups))
-    p, n, g = points[order].astype(np.int32), sizes[order], groups[order]
-    levels = [(p, n, n)]
+    _, group, members = np.unique(groups, return_inverse=True, return_counts=True)
+    order = np.lexsort((sizes, np.where(members[group] >= fanout, group, -1)))
+    p, n, g = points[order].astype(np.int32), sizes[order], group[order]
+    levels = [(p, n, n, g, g)]
     while len(levels[-1][0]) > fanout:
-        corner, low, high = levels[-1]
-        cuts = np.arange(0, len(corner), fanout)
-        levels.append((np.maximum.reduceat(corner, cuts), np.minimum.reduceat(low, cuts), np.maximum.reduceat(high, cuts)))
-    top = len(levels[-1][0])
-    a, b = np.triu_indices(top)
-    for depth in range(len(levels) - 1, -1, -1):
-        corner, low, high = levels[depth]
-        keep = []
-        for at in range(0, len(a), 20_000):
-            x, y = a[at:at + 20_000], b[at:at + 20_000]
-            shared = np.minimum(corner[x], corner[y]).sum(1)
-            # The least a match needs: the smaller sizes in both boxes, and sizes that are close enough.
-            keep.append(enough(shared, low[x], low[y]) & enough(np.minimum(high[x], high[y]), low[x], low[y]))
-        keep = np.concatenate([*keep, np.empty(0, bool)])
-        a, b = a[keep], b[keep]
-        if depth:
-            below = len(levels[depth - 1][0])
-            i, j = np.divmod(np.arange(fanout * fanout), fanout)
+        cuts = np.arange(0, len(levels[-1][0]), fanout)
+        levels.append(tuple(pick.reduceat(values, cuts) for pick, values in
+                            zip((np.maximum, np.minimum, np.maximum, np.minimum, np.maximum), levels[-1])))
+    top = len(levels) - 1
+    i, j = np.divmod(np.arange(fanout * fanout), fanout)
+    found = [np.empty((0, 2), np.int64)]
+    waiting = [(top, *np.triu_indices(len(levels[top][0])))]
+    while waiting:
+        depth, a, b = waiting.pop()
+        corner, low, high, first, last = levels[depth]
+        if depth < top:
             a, b = (a[:, None] * fanout + i).ravel(), (b[:, None] * fanout + j).ravel()
-            inside = (a < below) & (b < below) & (a <= b)
+            inside = (a < len(corner)) & (b < len(corner)) & (a <= b)
             a, b = a[inside], b[inside]
-    other = g[a] != g[b]
-    return np.column_stack([order[a[other]], order[b[other]]])
+        # The least a match needs: more than one group, and sizes that are close enough.
+        fit = (np.minimum(first[a], first[b]) < np.maximum(last[a], last[b])) & enough(np.minimum(high[a], high[b]), low[a], low[b])
+        a, b = a[fit], b[fit]
+        for at in range(0, len(a), 10_000):
+            x, y = a[at:at + 10_000], b[at:at + 10_000]
+            fit = enough(np.minimum(corner[x], corner[y]).sum(1), low[x], low[y])
+            x, y = x[fit], y[fit]
+            if depth == 0:
+                found.append(np.column_stack([order[x], order[y]]))
+            else:
+                waiting += [(depth - 1, x[k:k + 200], y[k:k + 200]) for k in range(0, len(x), 200)]
+    return np.concatenate(found)
 
 
 def similar_documents(docs: DataFrame, percent: int = 75, words: int = 5, id_col: str = "doc_id",
-                      text_col: str = "text", sample_docs: int = 20_000, run_rows: int = 20_000) -> DataFrame:
+                      text_col: str = "text", sample_docs: int = 20_000, run_rows: int = 8_000) -> DataFrame:
     """``id_col``, ``n_shingles`` and ``component_id`` of every row: the smallest id it reaches by links.
 
     Words are runs of characters other than ASCII white space, A-Z lower-cased.
