@@ -669,10 +669,7 @@ i AS (SELECT DISTINCT
       FROM v JOIN b USING (id) JOIN fb USING (id)),
 kt AS (SELECT string_split_regex(trim(taxon_full_name), '\\s+') AS tok FROM catalogue),
 k AS (SELECT DISTINCT nullif(tok[1], '') AS genus,
-             CASE WHEN regexp_matches(tok[2], '^\\p{{Ll}}') THEN tok[2] END AS species,
-             nullif(array_to_string(
-               tok[(CASE WHEN regexp_matches(tok[2], '^\\p{{Ll}}') THEN 3 ELSE 2 END):], ' '),
-               '') AS author
+             CASE WHEN regexp_matches(tok[2], '^\\p{{Ll}}') THEN tok[2] END AS species
       FROM kt),
 c AS (SELECT i.genus, i.species, i.author,
              CAST((SELECT count(*) FROM k WHERE k.genus = i.genus

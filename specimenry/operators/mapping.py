@@ -8,6 +8,9 @@ key first, so no pair of taxa within a genus is ever formed.
 
 from __future__ import annotations
 
+from functools import reduce
+from itertools import product
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -135,7 +138,8 @@ def match_taxa(incoming: DataFrame, known: DataFrame,
 
     Fields under ``must match`` are join keys; a field under ``ignore when
     blank`` is a key only where the incoming value is filled (blank rows are
-    matched on the other keys alone); ``always ignore`` fields play no part.
+    matched on the other keys alone), each such field by itself; ``always
+    ignore`` fields play no part, so known taxa that differ only there are one.
     Known taxa are counted per key before the join, so ``candidates`` is the
     number of distinct known taxa that fit: 0 new, 1 matched, more ambiguous.
     """
@@ -147,14 +151,14 @@ def match_taxa(incoming: DataFrame, known: DataFrame,
         # compared with every known one.
         raise ValueError("taxon rules need at least one field that must match")
     taxa = incoming.select(*fields).distinct()
-    known_taxa = known.select(*fields).distinct()
-    blank = F.lit(False)
-    for f in optional:
-        blank = blank | F.col(f).isNull() | (F.col(f) == "")
+    known_taxa = known.select(*must, *optional).distinct()
+    filled = {f: F.coalesce(F.col(f) != "", F.lit(False)) for f in optional}
     parts = []
-    for use_optional in (True, False):
-        keys = must + (optional if use_optional else [])
-        side = taxa.filter(~blank) if use_optional else taxa.filter(blank)
+    for used in product((True, False), repeat=len(optional)):
+        keys = must + [f for f, use in zip(optional, used) if use]
+        side = taxa
+        for f, use in zip(optional, used):
+            side = side.filter(filled[f] if use else ~filled[f])
         counts = (known_taxa.groupBy(*keys).agg(F.count(F.lit(1)).alias("_c"))
                   .select(*[F.col(k).alias(f"_k_{k}") for k in keys], "_c"))
         cond = F.lit(True)
@@ -163,7 +167,7 @@ def match_taxa(incoming: DataFrame, known: DataFrame,
         parts.append(side.join(counts, cond, "left")
                      .select(*fields, F.coalesce(F.col("_c"), F.lit(0)).cast("bigint")
                              .alias("candidates")))
-    out = parts[0].unionByName(parts[1])
+    out = reduce(DataFrame.unionByName, parts)
     return out.withColumn("status", F.when(F.col("candidates") == 0, F.lit("new"))
                           .when(F.col("candidates") == 1, F.lit("matched"))
                           .otherwise(F.lit("ambiguous")))

@@ -1,7 +1,8 @@
 """Reader for publishers' zipped occurrence archives.
 
-An archive ``<Publisher_Name>.zip`` holds one or more tab-separated ``.csv``
-members with a header line, no quoting and an empty field for null. Spark
+An archive ``<Publisher_Name>.zip`` or ``<Publisher_Name>_<suffix>.zip`` holds
+one or more tab-separated ``.csv`` members with a header line, no quoting and an
+empty field for null; a backslash makes the next character part of the value. Spark
 cannot read ZIP, so the work is split in two Spark passes over Python
 tasks:
 
@@ -10,14 +11,15 @@ tasks:
    access through Arrow's file system and streams one member line by line,
    emitting Arrow batches. No task holds a whole archive or member.
 
-A line whose field count differs from the header's is malformed: it is kept
+A line with more fields than the header is malformed (a shorter one ends in nulls): it is kept
 aside with its text and line number instead of being dropped silently, so
 :func:`count_malformed_lines` can report good and bad lines per member.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import re
+from collections.abc import Iterable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -65,6 +67,33 @@ def archive_members(spark: SparkSession, root: str | list[str], glob: str = "*.z
     return listing.mapInPandas(_list_members(member_suffix.lower()), _MEMBER_SCHEMA)
 
 
+def _split_fields(line: str) -> list[str]:
+    """The tab-separated fields of a line, with backslash escapes resolved."""
+    if "\\" not in line:
+        return line.split("\t")
+    fields = [""]
+    for piece in re.findall(r"\\.|\t|[^\\\t]+|\\", line, re.DOTALL):
+        if piece == "\t":
+            fields.append("")
+        else:
+            fields[-1] += piece[1:] if len(piece) == 2 and piece[0] == "\\" else piece
+    return fields
+
+
+def _record_lines(text: Iterable[str]) -> Iterator[tuple[int, str]]:
+    """Number and text of each record; a line that ends in an escaped break goes on in the next."""
+    begun, first = "", 0
+    for n, line in enumerate(text, start=2):
+        first = first if begun else n
+        begun += line
+        body = begun.rstrip("\r\n")
+        if (len(body) - len(body.rstrip("\\"))) % 2 == 0:
+            yield first, body
+            begun = ""
+    if begun:
+        yield first, begun.rstrip("\r\n")
+
+
 def _read_members(columns: tuple[str, ...], batch_rows: int):
     out_cols = [*columns, "publisher", "archive", "member", "line_number", "malformed", "line"]
 
@@ -86,11 +115,10 @@ def _read_members(columns: tuple[str, ...], batch_rows: int):
                     picks = [index.get(c) for c in columns]
                     width = len(header)
                     rows = []
-                    for n, line in enumerate(text, start=2):
-                        line = line.rstrip("\r\n")
+                    for n, line in _record_lines(text):
                         if not line:
                             continue
-                        fields = line.split("\t")
+                        fields = _split_fields(line)
                         if len(fields) > width:
                             rows.append([None] * len(columns)
                                         + [publisher, archive, member, n, True, line])
@@ -107,11 +135,20 @@ def _read_members(columns: tuple[str, ...], batch_rows: int):
     return run
 
 
-def archive_publishers(publishers: DataFrame, name_col: str = "name") -> DataFrame:
-    """Archive file name (``<name with blanks as underscores>.zip``) of each listed publisher."""
-    return publishers.select(
-        F.concat(F.regexp_replace(F.col(name_col), " ", "_"), F.lit(".zip")).alias("archive"),
-        F.col(name_col).alias("publisher"))
+def with_publisher(members: DataFrame, publishers: DataFrame, name_col: str = "name") -> DataFrame:
+    """Members of the listed publishers' archives, with ``publisher``.
+
+    An archive is named after its publisher, blanks as underscores, with or
+    without ``_`` and a suffix. Where several names fit, the longest counts.
+    """
+    words = F.split(F.regexp_replace("archive", r"(?i)\.zip$", ""), "_")
+    starts = F.transform(F.sequence(F.lit(1), F.size(words)),
+                         lambda n: F.array_join(F.slice(words, 1, n), "_"))
+    names = publishers.select(F.regexp_replace(F.col(name_col), " ", "_").alias("_name"),
+                              F.col(name_col).alias("publisher"))
+    return (members.withColumn("_name", F.explode(starts)).join(names, "_name")
+            .groupBy("path", "archive", "member", "size")
+            .agg(F.max_by("publisher", F.length("_name")).alias("publisher")))
 
 
 def scan_zipped_occurrences(spark: SparkSession, root: str | list[str], publishers: DataFrame,
@@ -128,7 +165,7 @@ def scan_zipped_occurrences(spark: SparkSession, root: str | list[str], publishe
     The member list is small (one row per member) and is counted once to
     give each member its own task.
     """
-    members = archive_members(spark, root).join(archive_publishers(publishers), "archive")
+    members = with_publisher(archive_members(spark, root), publishers)
     n = members.count()
     schema = (", ".join(f"`{c}` string" for c in columns)
               + ", publisher string, archive string, member string, line_number bigint, "

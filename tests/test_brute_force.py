@@ -180,15 +180,27 @@ def test_taxon_matching_counts_candidates_like_a_loop(spark, scale):
                                                               "author string"))
     got = {(r.genus, r.species, r.author): (r.candidates, r.status)
            for r in mp.match_taxa(incoming_rows, known_rows).collect()}
-    known = [tuple(r) for r in known_rows.collect()]
+    known = {(r.genus, r.species) for r in known_rows.collect()}
     for (genus, species, author), (n, status) in got.items():
-        want = sum(1 for g, s, _ in known
+        want = sum(1 for g, s in known
                    if genus is not None and g == genus and (species in (None, "") or s == species))
         assert n == want, (genus, species)
         assert status == ("new" if want == 0 else "matched" if want == 1 else "ambiguous")
     assert {s for _, s in got.values()} >= {"new", "matched"}
 
 
+def test_ignored_and_blank_taxon_fields_are_judged_one_by_one(spark):
+    schema = "genus string, species string, rank string, author string"
+    known = spark.createDataFrame([("Poa", "alpina", "species", "L."), ("Poa", "alpina", "species", "Mill."),
+                                   ("Poa", "annua", "species", None), ("Poa", "annua", "variety", None)], schema)
+    incoming = spark.createDataFrame([("Poa", "alpina", None, "L."), ("Poa", "annua", "", None),
+                                      ("Poa", None, "variety", None), ("Poa", "nova", None, None)], schema)
+    rules = {"genus": mp.MUST_MATCH, "species": mp.IGNORE_WHEN_BLANK, "rank": mp.IGNORE_WHEN_BLANK,
+             "author": mp.ALWAYS_IGNORE}
+    got = {(r.species, r["rank"]): r.candidates for r in mp.match_taxa(incoming, known, rules).collect()}
+    assert got == {("alpina", None): 1, ("annua", ""): 2, (None, "variety"): 1, ("nova", None): 0}
+
+
 @pytest.mark.parametrize("scale", [pytest.param("sf0.01", id="sf0.01"), *ROOTS[1:]])
 def test_unique_taxa_pick_the_first_row_of_each_taxon(spark, scale):
     from specimenry.jobs import folder_jobs

@@ -159,6 +159,20 @@ def test_zipped_archives_set_malformed_lines_aside(spark, scratch):
     assert bad == [(3, "a\tb\tc\td")]
 
 
+def test_archives_with_suffixes_and_escapes(spark, scratch):
+    # Made-up archives: one publisher's name begins another's, and values hold escaped characters.
+    for name, body in {"Test_Herbarium_2024": "1\ta\\\tb\n2\tc\\\nd\n3\te\\\\\n",
+                       "Test_Herbarium_North_a": "4\tf\n", "Test_Herbariums": "5\tg\n"}.items():
+        with zipfile.ZipFile(f"{scratch}/{name}.zip", "w") as z:
+            z.writestr("part.csv", "gbifID\tscientificName\n" + body)
+    publishers = spark.createDataFrame([("Test Herbarium",), ("Test Herbarium North",)], "name string")
+    cols = ("gbifID", "scientificName")
+    scan = ar.scan_zipped_occurrences(spark, scratch, publishers, columns=cols)
+    assert sorted(tuple(r) for r in ar.occurrence_rows(scan, cols).collect()) == [
+        ("1", "a\tb", "Test Herbarium"), ("2", "c\nd", "Test Herbarium"), ("3", "e\\", "Test Herbarium"),
+        ("4", "f", "Test Herbarium North")]
+
+
 def test_import_files_with_byte_order_mark(spark, scratch):
     df = spark.createDataFrame(
         [("x_processed.tsv", 1, "Åland", True), ("x_processed.tsv", 0, "a\tb", None)],
