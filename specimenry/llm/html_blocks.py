@@ -8,7 +8,7 @@ from dataclasses import dataclass
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<![^>]*(?:>|\Z)|<\?[^>]*(?:>|\Z)"
-    r"|<(?P<raw>script|style|title|textarea|template|noscript|svg|iframe|select|button)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
+    r"|<(?P<raw>script|style)(?=[\s/>])[^>]*(?<!/)>.*?(?:</(?P=raw)\s*>|\Z)"
     r"|<(?P<close>/?)(?P<name>[a-zA-Z][^\s/>]*)(?P<rest>[^>]*)(?:>|\Z)", re.S | re.I)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _PARTS = re.compile(r"[a-z]+")
@@ -17,6 +17,8 @@ BLOCK_TAGS = frozenset(
     "form h1 h2 h3 h4 h5 h6 head header hgroup hr html legend li main menu nav ol p pre section summary table tbody td "
     "tfoot th thead tr ul".split())
 EMPTY_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+# Elements whose text is not part of the page's text.
+SILENT_TAGS = frozenset("button iframe noscript select svg template textarea title".split())
 # An opening tag ends an unclosed one of these kinds.
 ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
             "th": {"td", "th"}}
@@ -36,16 +38,37 @@ def _labels(name: str, rest: str) -> tuple[str, ...]:
     return (name, *found) if "=" in rest else (name,)
 
 
+def _silent_ends(tokens: list[re.Match]) -> dict[int, int]:
+    """For each opening tag of a silent element that is closed, the closing tag; both by their place in ``tokens``."""
+    opened: dict[str, list[int]] = {}
+    ends = {}
+    for at, token in enumerate(tokens):
+        name = (token["name"] or "").lower()
+        if name not in SILENT_TAGS:
+            continue
+        waiting = opened.setdefault(name, [])
+        if token["close"]:
+            if waiting:
+                ends[waiting.pop()] = at
+        elif name != "svg" or not token["rest"].endswith("/"):
+            # Of these only drawings and templates can hold their own kind.
+            if name not in ("svg", "template"):
+                waiting.clear()
+            waiting.append(at)
+    return ends
+
+
 def leaf_blocks(page: str) -> list[Block]:
     """Blocks with text, in page order; white space inside a block is one space, references are decoded.
 
-    Comments, scripts, styles and form controls hold no text. A tag that the
-    page's end cuts off is dropped.
+    Comments, scripts, styles and form controls hold no text. A form control
+    that is never closed ends at the next block-level tag. A tag that the page's
+    end cuts off is dropped.
     """
     blocks: list[Block] = []
     stack: list[tuple[str, tuple[str, ...]]] = []
     pieces: list[str] = []
-    linked, links = 0, 0
+    linked, links, silent = 0, 0, False
 
     def flush() -> None:
         nonlocal linked
@@ -64,12 +87,16 @@ def leaf_blocks(page: str) -> list[Block]:
 
     def text(start: int, end: int) -> None:
         nonlocal linked
-        if start < end:
+        if start < end and not silent:
             pieces.append(page[start:end])
             linked += (end - start) * (links > 0)
 
-    done = 0
-    for token in _TOKEN.finditer(page):
+    tokens = list(_TOKEN.finditer(page))
+    silent_ends = _silent_ends(tokens)
+    done, skipped = 0, -1
+    for at, token in enumerate(tokens):
+        if at <= skipped:
+            continue
         text(done, token.start())
         done = token.end()
         if token["name"] is None:
@@ -78,21 +105,29 @@ def leaf_blocks(page: str) -> list[Block]:
         if name == "br":
             pieces.append(" ")
             continue
+        if name in SILENT_TAGS:
+            if at in silent_ends:
+                skipped = silent_ends[at]
+                done = tokens[skipped].end()
+            elif not token["close"] and not token["rest"].endswith("/"):
+                silent = True
+            continue
         if name in BLOCK_TAGS:
             flush()
+            silent = False
         if token["close"]:
-            for at in range(len(stack) - 1, -1, -1):
-                if stack[at][0] == name:
-                    close(at)
+            for depth in range(len(stack) - 1, -1, -1):
+                if stack[depth][0] == name:
+                    close(depth)
                     break
         elif name not in EMPTY_TAGS and not token["rest"].endswith("/"):
             if name in BLOCK_TAGS:
                 ended = ENDED_BY.get(name, frozenset())
-                for at in range(len(stack) - 1, -1, -1):
-                    if stack[at][0] == "p" or stack[at][0] in ended:
-                        close(at)
+                for depth in range(len(stack) - 1, -1, -1):
+                    if stack[depth][0] == "p" or stack[depth][0] in ended:
+                        close(depth)
                         break
-                    if stack[at][0] in BLOCK_TAGS:
+                    if stack[depth][0] in BLOCK_TAGS:
                         break
             stack.append((name, _labels(name, token["rest"])))
             links += name == "a"

@@ -13,6 +13,7 @@ import pytest
 
 from specimenry.llm.chat_format import conversation_digests, format_conversations
 from specimenry.llm.exact_dedup import exact_duplicates, split_buckets
+from specimenry.llm.html_blocks import leaf_blocks
 from specimenry.llm.html_text import extract_main_text
 from specimenry.llm.jaccard_join import similar_documents
 from specimenry.llm.mixing import mix_sources
@@ -200,6 +201,15 @@ def test_main_text_leaves_out_the_parts_around(spark):
     assert got == {1: wanted, 2: "", 3: "", 4: "", None: wanted}
 
 
+@pytest.mark.parametrize("odd", [
+    "<svg-icon name=x></svg-icon>", "<button-group><b></b></button-group>", "<svg class=x />", "<svg><path/><svg></svg>no</svg>",
+    "<button>no", "<select><option>no<option>no", "<iframe src=x />", "<textarea>no", "<script src=x />", "<title>no",
+    "<button><div>no</div></button>", "<template><p>no</p></template>", "<script>'<button>'</script>"])
+def test_controls_and_drawings_hide_no_text_after_them(odd):
+    page = f"<div><p>A</p>{odd}<p>B</p></div><p>C <button>no</button>c</p><svg><text>no</text></svg><p>D</p>"
+    assert [b.text for b in leaf_blocks(page)] == ["A", "B", "C c", "D"]
+
+
 @pytest.mark.parametrize("run", [
     exact_duplicates, mix_sources, similar_documents, remove_repeated_text,
     lambda docs: pack_documents(docs, f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json"),
