@@ -1,9 +1,10 @@
 """Toxicity by multiple-instance learning: labels of documents, scores of sentences.
 
 A document is toxic when at least one of its sentences is. Sentence scores are
-logistic in the words they hold and combine by noisy-or, so training on
+logistic in the words they hold and combine by noisy-or there, so training on
 document labels alone teaches which sentences offend. The model is fitted on a
-bounded sample of labelled documents; scoring reads every whole text.
+bounded sample of labelled documents; scoring reads every whole text and goes by
+its worst sentence, as many slightly suspicious ones would add up in any long text.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ NOT_IN_WORDS = bytes(b for b in range(128) if not chr(b).isalnum())
 WORD_BITS = 20
 # A word also counts by its first bytes, which inflected forms of it share.
 STEMS = (4, 6)
-# Log odds of a sentence without telling words; low enough for texts of many thousand sentences.
+# Log odds of a sentence before its telling words are added.
 BIAS = -10.0
 
 
@@ -50,9 +51,13 @@ def sentence_words(batch: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray,
     return slot, np.repeat(np.cumsum(new) - 1, len(STEMS) + 1), doc[new], starts[new] - offsets[doc[new]]
 
 
-def _sentence_odds(model: ToxicityModel, slot: np.ndarray, sentence: np.ndarray, n: int) -> np.ndarray:
-    z = np.bincount(sentence, model.weights[slot], n) + BIAS
-    return 1 / (1 + np.exp(-np.clip(z, -30, 30)))
+def _sentence_odds(weights: np.ndarray, sentence: np.ndarray, n: int) -> np.ndarray:
+    """Chance that each of ``n`` sentences is toxic, from the weights of their words; zero without telling words.
+
+    The exact zero keeps a text from becoming toxic by its number of sentences.
+    """
+    told = np.bincount(sentence, weights, n)
+    return np.where(told > 0, 1 / (1 + np.exp(-np.clip(told + BIAS, -30, 30))), 0.0)
 
 
 def fit(documents: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray,
@@ -79,7 +84,7 @@ def fit(documents: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray,
     w, leak = np.full(len(vocabulary), 6.0), np.log(0.03 / 0.97)
     moments = np.zeros((2, len(vocabulary) + 1))
     for step in range(1, steps + 1):
-        odds = 1 / (1 + np.exp(-np.clip(np.bincount(sentence, w[word], n) + BIAS, -30, 30)))
+        odds = _sentence_odds(w[word], sentence, n)
         base = 1 / (1 + np.exp(-leak))
         clean = np.exp(np.bincount(doc_of, np.log1p(-np.minimum(odds, 1 - 1e-9)), len(pairs))) * (1 - base)
         # Derivative of the log-likelihood by each sentence's (and the leak's) log odds.
@@ -158,9 +163,10 @@ def document_odds(texts: pa.Array, model: ToxicityModel) -> tuple[np.ndarray, np
     slot, sentence, doc_of, first = sentence_words(texts)
     # A word counts once per sentence, as in training.
     pairs = np.unique(sentence.astype(np.int64) << WORD_BITS | slot)
-    odds = _sentence_odds(model, pairs & (2**WORD_BITS - 1), pairs >> WORD_BITS, len(doc_of))
-    clean = np.bincount(doc_of, np.log1p(-np.minimum(odds, 1 - 1e-9)), len(texts))
-    return 1 - (1 - model.leak) * np.exp(clean), odds, doc_of, first
+    odds = _sentence_odds(model.weights[pairs & (2**WORD_BITS - 1)], pairs >> WORD_BITS, len(doc_of))
+    worst = np.zeros(len(texts))
+    np.maximum.at(worst, doc_of, odds)
+    return 1 - (1 - model.leak) * (1 - worst), odds, doc_of, first
 
 
 def keep_clean(docs: DataFrame, model: ToxicityModel, text_col: str = "text", toxic_from: float = 0.3) -> DataFrame:

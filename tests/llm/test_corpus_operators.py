@@ -167,6 +167,7 @@ def test_toxicity_finds_held_out_documents_and_sentences(spark):
             said[-1] = f"you grobnik{rng.choice(['s', 'en', ''])} w1"
         texts.append((i, ". ".join(said), int(i % 5 == 0)))
     texts += [(600, None, 0), (601, "", 0)]
+    texts.append((602, ". ".join(" ".join(rng.choices(words, k=9)) for _ in range(20_000)), 0))
     docs = spark.createDataFrame(texts, "doc_id long, text string, toxic int")
     model = train(docs.select("doc_id", "text"), docs.where("doc_id < 400").select("doc_id", "toxic"))
     scored = {r.doc_id: r for r in score_documents(docs, model).collect()}
