@@ -8,6 +8,7 @@ which makes this many times faster than tokenising every text in full.
 from __future__ import annotations
 
 import os
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,8 @@ class WordTokenizer:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.table = byte_table(WHITE_SPACE, lower=False)
+        added = [re.escape(t.content.encode()) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.added = re.compile(b"|".join(added)) if added else None
         self.forget()
 
     def forget(self) -> None:
@@ -55,6 +58,9 @@ class WordTokenizer:
         cuts = np.zeros(len(data), bool)
         cuts[1:] = _MARKS[data[1:]] & _LETTERS[data[:-1]]
         cuts[2:] |= _MARKS[data[2:]] & _SECOND_BYTES[data[1:-1]] & (data[:-2] == 0xC3)
+        # Tokens such as <|endoftext|> are only found in one piece.
+        for token in self.added.finditer(data) if self.added else ():
+            cuts[token.start():token.end()] = False
         hashes, starts, before = word_hashes(data, offsets, self.table, cuts)
         if len(starts) == 0:
             return np.empty(0, np.int32), np.zeros(len(texts) + 1, np.int64)

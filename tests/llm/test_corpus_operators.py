@@ -9,6 +9,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from specimenry.llm.chat_format import conversation_digests, format_conversations
@@ -21,6 +22,7 @@ from specimenry.llm.neighbours import nearest_neighbours
 from specimenry.llm.packing import pack_documents
 from specimenry.llm.repeated_text import remove_repeated_text
 from specimenry.llm.suffix_array import suffix_array
+from specimenry.llm.tokens import WordTokenizer
 from specimenry.llm.toxicity import score_documents, train
 from specimenry.llm.warc import archive_folder, read_archives, write_archives
 
@@ -142,6 +144,17 @@ def test_packing_covers_each_token_once(docs, rows):
     assert (filled.cumsum() - got.length == got.offset).all() and filled.sum().max() <= 256
 
 
+def test_added_tokens_in_texts_keep_their_ids():
+    from tokenizers import Tokenizer
+
+    # Made-up texts that hold the tokenizer's own marks.
+    texts = ["a <|endoftext|> b", "end.<|endoftext|><|startoftext|>next|one", "a|b", "<|endof", "text|> c", None, "é<|endoftext|>,"]
+    path = f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json"
+    ids, starts = WordTokenizer(path).encode(pa.array(texts))
+    plain = Tokenizer.from_file(path)
+    assert [x.tolist() for x in np.split(ids, starts[1:-1])] == [plain.encode(t or "", add_special_tokens=False).ids for t in texts]
+
+
 def test_archives_return_every_payload(spark):
     html = ["<p>é</p>" * 40, "<p>é</p>" * 40, "", None, "short", "short", "\r\n\r\nWARC/1.1\r\n" * 500]
     pages = spark.createDataFrame([(i, None if i == 1 else f"http://x/{i} a\n", h) for i, h in enumerate(html)],
