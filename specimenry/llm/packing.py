@@ -1,6 +1,7 @@
 """Pack tokenised documents into fixed windows next to lexically related ones.
 
-Documents are tokenised once into a staged table. Each task then builds a BM25
+Documents are tokenised once into a staged table and sorted by their most telling
+shared terms, which brings related ones together. Each task then builds a BM25
 inverted index over its shard, takes an unused document as seed and lets the
 index return unused neighbours, which fill the seed's window best first. A
 document that does not fit is cut at the window's end; its rest opens the next
@@ -16,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -68,6 +69,32 @@ def term_statistics(tokens: DataFrame) -> tuple[dict[int, int], int, int]:
     return found, found.pop(-1, 0), found.pop(-2, 0)
 
 
+def by_topic(tokens: DataFrame, rarity: Broadcast, mean_length: float, partitions: int, key_terms: int = 12) -> DataFrame:
+    """``tokens`` in range partitions sorted by each document's ``key_terms`` most telling terms, most common first.
+
+    ``rarity`` has zero for terms that no other document holds. A random number
+    after the terms lets documents with the same ones spread over partitions.
+    """
+    def key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        salt = np.random.default_rng(TaskContext.get().partitionId())
+        for batch in batches:
+            topics = []
+            for raw in batch.column("ids"):
+                ids = np.frombuffer(raw.as_buffer(), "<u4")
+                term, times = np.unique(ids, return_counts=True)
+                weight = rarity.value[term] * times / (times + K1 * (1 - B + B * len(ids) / mean_length))
+                best = np.argsort(-weight, kind="stable")[:key_terms]
+                best = np.sort(term[best[weight[best] > 0]])
+                topics.append(best[np.argsort(rarity.value[best], kind="stable")].astype(">u4").tobytes())
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns, pa.array(topics, pa.binary()), pa.array(salt.integers(0, 2**62, batch.num_rows))],
+                ["id", "ids", "topic", "salt"])
+
+    kind = tokens.schema["id"].dataType.simpleString()
+    return (tokens.mapInArrow(key, f"id {kind}, ids binary, topic binary, salt bigint")
+            .repartitionByRange(partitions, "topic", "salt").sortWithinPartitions("topic", "salt").select("id", "ids"))
+
+
 class ShardIndex:
     """A BM25 inverted index over one shard's documents."""
 
@@ -146,6 +173,10 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, window: int = 4096, end
         rarity[term] = max(0.0, np.log((n_docs - n + 0.5) / (n + 0.5)))
     mean_length = n_tokens / max(n_docs, 1)
     shared = docs.sparkSession.sparkContext.broadcast(rarity)
+    in_others = rarity.copy()
+    in_others[[term for term, n in spread.items() if n == 1]] = 0
+    related = by_topic(tokens, docs.sparkSession.sparkContext.broadcast(in_others), mean_length,
+                       max(1, -(-n_tokens // shard_tokens)))
 
     def pack(ids: pa.Array, held: list[np.ndarray], first_sequence: int) -> tuple[pa.RecordBatch, int]:
         lengths = np.array([len(d) for d in held])
@@ -178,6 +209,6 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, window: int = 4096, end
             yield pack(pa.concat_arrays(names), held, following)[0]
 
     kind = tokens.schema["id"].dataType.simpleString()
-    return (tokens.mapInArrow(pack_shards, f"id {kind}, start bigint, length bigint, ids_crc32 bigint, "
+    return (related.mapInArrow(pack_shards, f"id {kind}, start bigint, length bigint, ids_crc32 bigint, "
                               "doc_tokens bigint, sequence_id bigint, offset bigint, ids binary")
             .withColumnRenamed("id", id_col))

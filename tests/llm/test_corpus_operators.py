@@ -144,6 +144,21 @@ def test_packing_covers_each_token_once(docs, rows):
     assert (filled.cumsum() - got.length == got.offset).all() and filled.sum().max() <= 256
 
 
+def test_packing_brings_related_documents_together_across_shards(spark):
+    from tokenizers import Tokenizer
+
+    path = f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json"
+    plain, rng = Tokenizer.from_file(path), random.Random(3)
+    words = [w for w in (plain.decode([i]).strip() for i in range(5000, 9000))
+             if w.isascii() and w.isalpha() and len(plain.encode(w, add_special_tokens=False).ids) == 1]
+    # Made-up documents on 40 topics with 12 words each, dealt out in turn.
+    texts = [(i, " ".join(rng.choices(words[i % 40 * 12:i % 40 * 12 + 12], k=60))) for i in range(400)]
+    got = pack_documents(spark.createDataFrame(texts, "doc_id long, text string"), path, window=256, shard_tokens=3000).toPandas()
+    got["topic"] = got.doc_id % 40
+    company = got.groupby(["sequence_id", "topic"]).doc_id.transform("nunique")
+    assert got.doc_id.nunique() == 400 and (company > 1).mean() > 0.8
+
+
 def test_added_tokens_in_texts_keep_their_ids():
     from tokenizers import Tokenizer
 
