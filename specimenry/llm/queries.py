@@ -8,11 +8,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from specimenry.llm.exact_dedup import exact_duplicates
+from specimenry.llm.grid_join import group_near_vectors
 from specimenry.llm.html_text import extract_main_text
 from specimenry.llm.jaccard_join import similar_documents
 from specimenry.llm.mixing import mix_sources
 from specimenry.llm.neighbours import nearest_neighbours
 from specimenry.llm.packing import pack_documents
+from specimenry.llm.phrases import mine_phrases
 from specimenry.llm.repeated_text import remove_repeated_text
 from specimenry.llm.toxicity import score_documents, train
 from specimenry.llm.warc import archive_folder, read_archives, write_archives
@@ -89,3 +91,13 @@ def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without its passages of 200 bytes or more that occur elsewhere."""
     return (remove_repeated_text(_table(spark, folder, "documents"))
             .select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")))
+
+
+def list_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return mine_phrases(_table(spark, folder, "documents"))
+
+
+def group_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of nearly parallel vectors of one label that each vector belongs to."""
+    return group_near_vectors(_table(spark, folder, "embeddings"))
