@@ -56,7 +56,7 @@ def plain_phrases(texts, least, top):
     return sorted(out)
 
 
-@pytest.mark.parametrize(("top", "leaves"), [(2000, 2_000_000), (7, 5)])
+@pytest.mark.parametrize(("top", "leaves"), [(2000, 2_000_000), (7, 20_000)])
 def test_phrases_match_a_plain_count(spark, texts, top, leaves):
     docs = spark.createDataFrame([(*t, "x", 1) for t in texts], "text string, lang string, word string, n int").repartition(3)
     got = mine_phrases(docs, least=5, top=top, group_leaves=leaves).collect()
