@@ -13,7 +13,7 @@ from specimenry.functions import folder_taxa as ft
 from specimenry.functions.match_json import MATCH_KEYS, is_matched, repair_text
 from specimenry.operators import folders as fo
 from specimenry.plans import folder_export as fe
-from specimenry.session import use_utc
+from specimenry.session import run_folder, use_utc
 from specimenry.sources.tables import Warehouse
 
 
@@ -409,3 +409,8 @@ def digitiser_throughput(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
     w = Warehouse(spark, root)
     return fo.digitiser_throughput(w.specimen, w.folders)
+
+
+def folder_export_files(spark: SparkSession, root: str) -> DataFrame:
+    """Write the approved sheets as import, synonym and unique-taxa files, one of each per week."""
+    return fe.write_weekly_files(_export(spark, root), run_folder(spark, "folder-files"))

@@ -110,17 +110,20 @@ def fill_higher_taxonomy(df: DataFrame, scope: list[str] | None = None,
 
 
 def with_folder_taxa(df: DataFrame, json_col: str = "gbif_match_json",
-                     default_person=("Unknown", None, "Digitiser")) -> DataFrame:
+                     default_person=("Unknown", None, "Digitiser"),
+                     keep_typed: bool = True) -> DataFrame:
     """Derive the taxon, author and cataloguer columns of a folder export row.
 
     Expects the hand-typed ``family``, ``genus``, ``species``, ``subspecies``,
     ``variety`` and the match text. Adds ``matched``, the match fields
     (``m_*``), the effective ranks, author and source per rank, hybrid flags
-    and the cataloguer name parts.
+    and the cataloguer name parts. With ``keep_typed``, a matched row without
+    subspecies or variety keeps the hand-typed one.
     """
     m = {k: F.col("m_" + k) for k in MATCH_KEYS}
     out = with_match_fields(df, json_col).withColumn("matched", is_matched(json_col))
     matched = F.col("matched")
+    typed = F.lit(True) if keep_typed else ~matched
     # Authorship without any letter is a placeholder, not an author.
     author = F.when(m["authorship"].rlike(r"\p{L}"), m["authorship"])
     rank = ft.author_rank(m["species"], m["scientificName"])
@@ -137,9 +140,9 @@ def with_folder_taxa(df: DataFrame, json_col: str = "gbif_match_json",
                   .otherwise(F.nullif(F.col("genus"), F.lit(""))),
         "species": F.when(matched, epithet).otherwise(manual_sp),
         "subspecies": F.coalesce(F.when(matched, ft.infraspecific_epithet(m["scientificName"], "subsp.")),
-                                 F.nullif(F.col("subspecies"), F.lit(""))),
+                                 F.when(typed, F.nullif(F.col("subspecies"), F.lit("")))),
         "variety": F.coalesce(F.when(matched, ft.infraspecific_epithet(m["scientificName"], "var.")),
-                              F.nullif(F.col("variety"), F.lit(""))),
+                              F.when(typed, F.nullif(F.col("variety"), F.lit("")))),
     }
     for r in ("genus", "species", "subspecies", "variety"):
         derived[f"{r}_author"] = F.when(matched, ft.routed(rank, r, author))

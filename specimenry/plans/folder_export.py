@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 from specimenry.functions.match_json import repair_text
 from specimenry.operators import folders as fo
+from specimenry.sources.joined_files import write_joined_files
+from specimenry.sources.staging import staged
 
 # Columns of the folder-export import table, in file order.
 FOLDER_IMPORT_COLUMNS = (
@@ -57,7 +59,8 @@ def repair_text_columns(df: DataFrame, columns: list[str] | None = None) -> Data
 
 
 def formatted_rows(export: DataFrame, profile: FolderProfile = FolderProfile(),
-                   file_col: str | None = None, order_col: str = "specimen_id") -> DataFrame:
+                   file_col: str | None = None, order_col: str = "specimen_id",
+                   keep_typed: bool = True) -> DataFrame:
     """Every export row with the derived import columns (and the working columns)."""
     rows = repair_text_columns(export)
     if file_col is None:
@@ -66,7 +69,7 @@ def formatted_rows(export: DataFrame, profile: FolderProfile = FolderProfile(),
     ts_type = dict(rows.dtypes).get("date_asset_taken")
     taken = (F.col("date_asset_taken") if ts_type == "timestamp"
              else F.try_to_timestamp(F.col("date_asset_taken")))
-    rows = fo.with_folder_taxa(rows, default_person=profile.default_person)
+    rows = fo.with_folder_taxa(rows, default_person=profile.default_person, keep_typed=keep_typed)
     rows = fo.fill_higher_taxonomy(rows, scope=[file_col],
                                    order_by=[order_col, "folder_version_id"])
     return rows.withColumns({
@@ -147,3 +150,31 @@ def write_folder_export(export: DataFrame, out_dir: str, profile: FolderProfile
         else:
             write_report(table, f"{out}/{name}", dialect=dialect)
     return tables
+
+
+# File name endings and dialects of the three files of an export week.
+WEEKLY_FILES = {"import": ("_processed.tsv", "tsv"), "unique_taxa": ("_unique_taxa.csv", "semicolon"),
+                "synonyms": ("_synonymsToImport.csv", "csv")}
+
+
+def write_weekly_files(export: DataFrame, out_dir: str, profile: FolderProfile = FolderProfile()) -> DataFrame:
+    """Write an import, a unique-taxa and a synonym file for each UTC week of approval.
+
+    The formatted rows are staged once and feed all three kinds, and each
+    file is written by as many tasks as its size asks for. Returns ``filename``,
+    ``kind`` and ``rows`` of every file; weeks without synonyms have no synonym
+    file.
+    """
+    week = F.concat(F.lit("sheets_"), F.date_format(F.date_trunc("week", "approved_at"), "yyyyMMdd"))
+    rows = formatted_rows(export.withColumn("week", week), profile, "week", keep_typed=False)
+    rows = staged(rows.withColumns({c: F.nullif(F.col(c), F.lit("")) for c, kind in rows.dtypes if kind == "string"}), "folder-rows")
+    tables = {"import": import_table(rows, ["week"]), "unique_taxa": unique_taxa_table(rows, ["week"]),
+              "synonyms": fo.build_synonym_table(rows, scope=["week"])}
+    files = None
+    for kind, table in tables.items():
+        ending, dialect = WEEKLY_FILES[kind]
+        table = staged(table.withColumn("week", F.concat("week", F.lit(ending))).withColumnRenamed("week", "filename"), kind)
+        write_joined_files(table, f"{out_dir.rstrip('/')}/{kind}", "filename", dialect)
+        written = table.groupBy("filename").agg(F.lit(kind).alias("kind"), F.count(F.lit(1)).alias("rows"))
+        files = written if files is None else files.unionByName(written)
+    return files

@@ -129,10 +129,11 @@ def test_reconciliation_writes_one_list_per_collection(spark, scratch):
     def listed(kind):
         return sorted(n for n in os.listdir(f"{scratch}/{kind}") if not n.startswith((".", "_")))
 
-    assert listed("missing") == ["herbarium_20260102_missing.csv"]
-    assert listed("found") == ["entomology_20260102_found.csv", "herbarium_20260102_found.csv"]
-    with open(f"{scratch}/missing/herbarium_20260102_missing.csv", encoding="utf-8") as f:
-        assert f.read().splitlines() == ["barcode,filename", f"2,{FILE}"]
+    assert listed("missing") == ["herbarium_20260102_barcodesMissingFromDB.csv"]
+    assert listed("found") == ["entomology_20260102_foundBarcodesWithSource.csv",
+                               "herbarium_20260102_foundBarcodesWithSource.csv"]
+    with open(f"{scratch}/missing/herbarium_20260102_barcodesMissingFromDB.csv", encoding="utf-8") as f:
+        assert f.read().splitlines() == ["missing_barcode,filename", f"2,{FILE}"]
     none_missing = spark.createDataFrame([(FILE, 0, "0001")], EXPORT)
     run_reconciliation(none_missing, images, f"{scratch}/second", run_date="20260102")
     assert not os.path.exists(f"{scratch}/second/missing")
