@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from specimenry.functions import folder_taxa as ft
 from specimenry.functions.match_json import MATCH_KEYS, is_matched, repair_text
 from specimenry.operators import folders as fo
+from specimenry.operators.record_plans import HERBARIUM_SHEETS, nested, sheet_values
 from specimenry.plans import folder_export as fe
 from specimenry.session import run_folder, use_utc
 from specimenry.sources.tables import Warehouse
@@ -414,3 +415,8 @@ def digitiser_throughput(spark: SparkSession, root: str) -> DataFrame:
 def folder_export_files(spark: SparkSession, root: str) -> DataFrame:
     """Write the approved sheets as import, synonym and unique-taxa files, one of each per week."""
     return fe.write_weekly_files(_export(spark, root), run_folder(spark, "folder-files"))
+
+
+def nest_sheet_records(spark: SparkSession, root: str) -> DataFrame:
+    """Approved herbarium sheets as nested collection records, one determination with all ranks each."""
+    return nested(sheet_values(fe.formatted_rows(_export(spark, root), keep_typed=False)), HERBARIUM_SHEETS)

@@ -12,6 +12,8 @@ from specimenry.functions.dates import utc_date
 from specimenry.operators import archived as ar
 from specimenry.operators import mapping as mp
 from specimenry.operators import specimens as sp
+from specimenry.operators.record_plans import PINNED_INSECTS, insect_values, nested
+from specimenry.operators.tracing import checked_rows
 from specimenry.plans.folder_export import FolderProfile
 from specimenry.plans.legacy import format_legacy
 from specimenry.plans.specimen_formatting import (HERBARIUM, INSECTS, exports_of_kind,
@@ -714,12 +716,24 @@ def format_local_dates(spark: SparkSession, root: str) -> DataFrame:
     return ar.format_local_dates(_exports(spark, root), DATE_STYLES).select(*KEY, "catalogeddate")
 
 
-def log_processed_files(spark: SparkSession, root: str) -> DataFrame:
-    """Two audit events per export file, appended to an audit table and returned."""
-    events = processed_events(_exports(spark, root), AUDIT_RUN_TIME)
-    audit = f"{run_folder(spark, 'audit')}/events"
-    append_audit(events, audit)
-    return spark.read.parquet(audit)
+def log_processed_files(spark: SparkSession, root: str, audit: str | None = None,
+                        run_time: dt.datetime = AUDIT_RUN_TIME) -> DataFrame:
+    """Append two events per export file to the audit table at ``audit``; return this run's events.
+
+    Without ``audit`` a new table is begun. Repeating a run of the same time
+    adds nothing.
+    """
+    audit = audit or f"{run_folder(spark, 'audit')}/events"
+    run = run_time.strftime("%Y%m%dT%H%M%S")
+    append_audit(processed_events(_exports(spark, root), run_time), audit, run)
+    return spark.read.parquet(f"{audit}/run={run}")
+
+
+def nest_insect_records(spark: SparkSession, root: str) -> DataFrame:
+    """Checked insect exports as nested collection records, one per specimen."""
+    use_utc(spark)
+    rows = checked_rows(Warehouse(spark, root).insect_export)
+    return nested(insect_values(sp.reject_files(rows, sp.find_missing_required(rows))), PINNED_INSECTS)
 
 
 def write_import_files(spark: SparkSession, root: str) -> DataFrame:

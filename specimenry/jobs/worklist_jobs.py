@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from specimenry.operators import nearest as nr
 from specimenry.operators import worklists as wl
 from specimenry.plans.reimaging import build_reimaging_worklist as build_worklist
-from specimenry.plans.reimaging import write_worklists
+from specimenry.plans.reimaging import save_round, write_worklists
 from specimenry.session import run_folder, use_utc
 from specimenry.sources.tables import Warehouse
 
@@ -207,15 +207,17 @@ def attach_location_taxonomy(spark: SparkSession, root: str) -> DataFrame:
         "storagename")
 
 
-def build_reimaging_worklist(spark: SparkSession, root: str) -> DataFrame:
-    """The re-imaging worklist rows of all collections."""
+def build_reimaging_worklist(spark: SparkSession, root: str, saved: str | None = None) -> DataFrame:
+    """The re-imaging worklists of all collections, after this round's requests were added.
+
+    ``saved`` is the folder that keeps them from round to round; without it
+    they start empty.
+    """
     w = _w(spark, root)
     folder = run_folder(spark, "worklists")
-    new = build_worklist(w.qa_issues, w.image_index, w.workstations, w.specimen_export)
-    # The saved worklists of earlier runs; this run starts without any.
-    existing = spark.createDataFrame([], new.schema)
-    rows = wl.append_new_work(existing, new)
-    write_worklists(rows, folder)
+    rows = save_round(build_worklist(w.qa_issues, w.image_index, w.workstations, w.specimen_export),
+                      saved or f"{folder}/saved")
+    write_worklists(rows, f"{folder}/lists")
     return rows.select(
         "collection", "workstation", "guid", "Barcode", "Date_Asset_Taken", "taxonfullname",
         "storagefullname", "storagename", "filename", "reimaged", "date_reimaged")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from specimenry.functions.barcodes import export_barcode
 from specimenry.operators import worklists as wl
 from specimenry.sources.sinks import write_report
+from specimenry.sources.versions import latest_version, save_version
 
 # Columns of a re-imaging worklist, in sheet order.
 WORKLIST_COLUMNS = ("collection", "workstation", "guid", "Barcode", "Date_Asset_Taken",
@@ -45,3 +46,14 @@ def build_reimaging_worklist(qa: DataFrame, images: DataFrame, workstations: Dat
 def write_worklists(worklist: DataFrame, out_dir: str) -> None:
     """One worklist folder per collection."""
     write_report(worklist, out_dir, partition_by="collection")
+
+
+def save_round(requests: DataFrame, saved: str) -> DataFrame:
+    """Add a round of re-imaging requests to the worklists saved in ``saved``; returns them.
+
+    Requests whose collection already holds their GUID are left out; entries
+    and what people wrote into them stay as they are. The new worklists replace
+    the old ones in one step, so a failed round can be repeated.
+    """
+    existing = latest_version(requests.sparkSession, saved)
+    return save_version(requests if existing is None else wl.append_new_work(existing, requests), saved)
