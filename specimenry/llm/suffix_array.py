@@ -123,20 +123,29 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
 def common_prefixes(text: np.ndarray, order: np.ndarray, longest: int) -> np.ndarray:
     """By text position, the bytes each suffix shares with the one before it in ``order``, up to ``longest``.
 
-    Eight bytes are compared at a time; a suffix leaves the comparison at its first difference.
+    Where both suffixes follow the same byte, they share one byte less than the
+    suffixes that start there. Only the other places are compared, eight bytes
+    at a time; the rest is counted down from them.
     """
-    padded = np.concatenate([text, np.zeros(longest + 8, np.uint8)])
-    words = np.lib.stride_tricks.as_strided(padded, (len(padded) - 7, 8), (1, 1))
+    place = np.arange(len(text))
     before = np.full(len(text), -1, np.int64)
     before[order[1:]] = order[:-1]
-    shared = np.zeros(len(text), np.int64)
-    open_ones = np.flatnonzero(before >= 0)
-    for at in range(0, longest, 8):
+    follows = np.zeros(len(text), bool)
+    follows[1:] = (before[1:] > 0) & (text[:-1] == text[before[1:] - 1])
+    compared = np.flatnonzero(~follows)
+
+    padded = np.concatenate([text, np.zeros(8, np.uint8)])
+    words = np.lib.stride_tricks.as_strided(padded, (len(padded) - 7, 8), (1, 1))
+    shared, room = np.zeros(len(text), np.int64), len(text) - np.maximum(place, before)
+    open_ones, at = compared[before[compared] >= 0], 0
+    while len(open_ones):
         a = np.ascontiguousarray(words[open_ones + at]).view(np.uint64).ravel()
         b = np.ascontiguousarray(words[before[open_ones] + at]).view(np.uint64).ravel()
         differ = a ^ b
         here = np.where(differ == 0, 8, np.log2((differ & (~differ + np.uint64(1))).astype(np.float64) + (differ == 0)) // 8)
         shared[open_ones] += here.astype(np.int64)
-        open_ones = open_ones[differ == 0]
-    room = len(text) - np.maximum(np.arange(len(text)), before)
-    return np.minimum(np.minimum(shared, room), longest)
+        at += 8
+        open_ones = open_ones[(differ == 0) & (room[open_ones] > at)]
+    shared = np.minimum(shared, room)
+    from_place = np.maximum.accumulate(np.where(follows, 0, place))
+    return np.minimum(shared[from_place] - (place - from_place), longest)
