@@ -13,6 +13,7 @@ Term statistics come from all documents; only the retrieval is per shard.
 from __future__ import annotations
 
 import zlib
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import numpy as np
@@ -69,30 +70,39 @@ def term_statistics(tokens: DataFrame) -> tuple[dict[int, int], int, int]:
     return found, found.pop(-1, 0), found.pop(-2, 0)
 
 
-def by_topic(tokens: DataFrame, rarity: Broadcast, mean_length: float, partitions: int, key_terms: int = 12) -> DataFrame:
-    """``tokens`` in range partitions sorted by each document's ``key_terms`` most telling terms, most common first.
+def by_topic(tokens: DataFrame, rarity: Broadcast, n_docs: int, mean_length: float, partitions: int,
+             key_terms: int = 12) -> DataFrame:
+    """``tokens`` in partitions sorted by each document's ``key_terms`` most telling terms, most common first.
 
     ``rarity`` has zero for terms that no other document holds. A random number
     after the terms lets documents with the same ones spread over partitions.
+    Where partitions begin is read from about 100 documents for each of them.
     """
-    def key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        salt = np.random.default_rng(TaskContext.get().partitionId())
-        for batch in batches:
-            topics = []
-            for raw in batch.column("ids"):
-                ids = np.frombuffer(raw.as_buffer(), "<u4")
-                term, times = np.unique(ids, return_counts=True)
-                weight = rarity.value[term] * times / (times + K1 * (1 - B + B * len(ids) / mean_length))
-                best = np.argsort(-weight, kind="stable")[:key_terms]
-                best = np.sort(term[best[weight[best] > 0]])
-                topics.append(best[np.argsort(rarity.value[best], kind="stable")].astype(">u4").tobytes())
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(topics, pa.binary()), pa.array(salt.integers(0, 2**62, batch.num_rows))],
-                ["id", "ids", "topic", "salt"])
-
-    kind = tokens.schema["id"].dataType.simpleString()
-    return (tokens.mapInArrow(key, f"id {kind}, ids binary, topic binary, salt bigint")
-            .repartitionByRange(partitions, "topic", "salt").sortWithinPartitions("topic", "salt").select("id", "ids"))
+    def key(bounds: list[tuple[bytes, int]]):
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            random = np.random.default_rng(TaskContext.get().partitionId())
+            for batch in batches:
+                topics, salt = [], random.integers(0, 2**62, batch.num_rows)
+                for raw in batch.column("ids"):
+                    ids = np.frombuffer(raw.as_buffer(), "<u4")
+                    term, times = np.unique(ids, return_counts=True)
+                    weight = rarity.value[term] * times / (times + K1 * (1 - B + B * len(ids) / mean_length))
+                    best = np.argsort(-weight, kind="stable")[:key_terms]
+                    best = np.sort(term[best[weight[best] > 0]])
+                    topics.append(best[np.argsort(rarity.value[best], kind="stable")].astype(">u4").tobytes())
+                part = [bisect_right(bounds, place) for place in zip(topics, salt.tolist())]
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(topics, pa.binary()), pa.array(salt),
+                                                  pa.array(part, pa.int32())], ["id", "ids", "topic", "salt", "part"])
+        return run
+
+    schema = f"id {tokens.schema['id'].dataType.simpleString()}, ids binary, topic binary, salt bigint, part int"
+    bounds: list[tuple[bytes, int]] = []
+    if partitions > 1:
+        some = tokens.where(F.pmod(F.xxhash64("id"), F.lit(10**9)) < int(min(1, 100 * partitions / n_docs) * 10**9))
+        seen = sorted((bytes(r.topic), r.salt) for r in some.mapInArrow(key([]), schema).select("topic", "salt").collect())
+        bounds = [seen[len(seen) * i // partitions] for i in range(1, partitions)] if seen else []
+    return (tokens.mapInArrow(key(bounds), schema).repartitionById(partitions, "part")
+            .sortWithinPartitions("topic", "salt").select("id", "ids"))
 
 
 class ShardIndex:
@@ -175,7 +185,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, window: int = 4096, end
     shared = docs.sparkSession.sparkContext.broadcast(rarity)
     in_others = rarity.copy()
     in_others[[term for term, n in spread.items() if n == 1]] = 0
-    related = by_topic(tokens, docs.sparkSession.sparkContext.broadcast(in_others), mean_length,
+    related = by_topic(tokens, docs.sparkSession.sparkContext.broadcast(in_others), n_docs, mean_length,
                        max(1, -(-n_tokens // shard_tokens)))
 
     def pack(ids: pa.Array, held: list[np.ndarray], first_sequence: int) -> tuple[pa.RecordBatch, int]:
