@@ -32,7 +32,7 @@ def _powers(n: int) -> np.ndarray:
 
 
 def slices(batches: Iterator[pa.RecordBatch], text: str,
-           max_bytes: int = 4_000_000) -> Iterator[pa.RecordBatch]:
+           max_bytes: int = 1_000_000) -> Iterator[pa.RecordBatch]:
     """The same rows in slices whose texts hold about ``max_bytes``; one longer text stays whole."""
     for batch in batches:
         start, held = 0, 0

@@ -145,7 +145,7 @@ def repeated_spans(docs: DataFrame, length: int, shard_bytes: int, group_rows: i
         "place", "anchor", "start", "end", "kinds", "whole")).alias("anchors")), "anchor-places")
 
     def surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text", 1_000_000):
+        for batch in slices(batches, "text"):
             rows: list[tuple] = []
             for doc, text, marks in zip(*(batch.column(c).to_pylist() for c in ("doc", "text", "anchors"))):
                 raw = text.encode()
@@ -219,7 +219,7 @@ def merged_spans(stretches: DataFrame) -> DataFrame:
 
 
 def remove_repeated_text(docs: DataFrame, length: int = 200, id_col: str = "doc_id", text_col: str = "text",
-                         shard_bytes: int = 1_000_000, group_rows: int = 20_000) -> DataFrame:
+                         shard_bytes: int = 300_000, group_rows: int = 20_000) -> DataFrame:
     """Each text without the bytes covered by a string of ``length`` bytes that also starts anywhere else.
 
     Texts are UTF-8 bytes, null counts as empty, and strings never reach from

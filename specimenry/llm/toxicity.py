@@ -170,14 +170,19 @@ def document_odds(texts: pa.Array, model: ToxicityModel) -> tuple[np.ndarray, np
 
 
 def keep_clean(docs: DataFrame, model: ToxicityModel, text_col: str = "text", toxic_from: float = 0.3) -> DataFrame:
-    """The rows of ``docs``, with all their columns, that score below ``toxic_from``."""
+    """The rows of ``docs``, with all their columns, that score below ``toxic_from``.
+
+    Only texts go to Python and only scores come back.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, text_col):
-            yield batch.filter(pa.array(document_odds(batch.column(text_col), shared.value)[0] < toxic_from))
+    @F.arrow_udf("double")
+    def score(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for column in texts:
+            parts = slices([pa.RecordBatch.from_arrays([column], ["text"])], "text")
+            yield pa.array(np.concatenate([np.empty(0), *(document_odds(p.column("text"), shared.value)[0] for p in parts)]))
 
-    return docs.mapInArrow(keep, docs.schema)
+    return docs.where(score(F.col(text_col)) < toxic_from)
 
 
 def score_documents(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text",
