@@ -23,8 +23,12 @@ from specimenry.operators.sizing import broadcast_if_small
 
 
 def _numbered(docs: DataFrame) -> DataFrame:
-    """``docs`` with a number per row, which also tells rows with null or repeated ids apart."""
-    return staged(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    """``docs`` with a number per row, which also tells rows with null or repeated ids apart.
+
+    A stored table is cut into the same parts by every scan, so a row keeps its
+    number however often the table is read.
+    """
+    return docs.withColumn("_row", F.monotonically_increasing_id())
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
