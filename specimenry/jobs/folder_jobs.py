@@ -395,7 +395,7 @@ def format_folder_export(spark: SparkSession, root: str) -> DataFrame:
 
 def build_synonym_table(spark: SparkSession, root: str) -> DataFrame:
     """Matched synonyms of all label revisions with their accepted names (30 columns)."""
-    v = _versions(spark, root).withColumnsRenamed({"subsp": "subspecies"})
+    v = fe.repair_text_columns(_versions(spark, root)).withColumnsRenamed({"subsp": "subspecies"})
     rows = fo.with_folder_taxa(v.withColumn("digitiser", F.lit(None).cast("string")))
     return fo.build_synonym_table(rows)
 

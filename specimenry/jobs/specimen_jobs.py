@@ -21,7 +21,7 @@ from specimenry.plans.specimen_formatting import (HERBARIUM, INSECTS, exports_of
                                                   run_specimen_formatting)
 from specimenry.session import run_folder, use_utc
 from specimenry.sources.exports import header_lines, scan_exports
-from specimenry.sources.sinks import (append_audit, processed_events, processed_file_name,
+from specimenry.sources.sinks import (append_audit, processed_events, import_file_name,
                                       write_import_files as write_files)
 from specimenry.sources.tables import Warehouse
 
@@ -747,7 +747,7 @@ def write_import_files(spark: SparkSession, root: str) -> DataFrame:
     folder = run_folder(spark, "import-files")
     for kind, profile in (("herb", HERBARIUM), ("ento", INSECTS)):
         table = (format_specimens(exports_of_kind(e, kind), profile)
-                 .withColumn("output_file", processed_file_name(F.col("source_file")))
+                 .withColumn("output_file", import_file_name(F.col("source_file")))
                  .drop("source_file"))
         write_files(table, f"{folder}/{kind}", name_col="output_file", order_col="source_row",
                     dialect="tsv")

@@ -98,26 +98,17 @@ def find_imaged_barcodes(exports: DataFrame, images: DataFrame) -> DataFrame:
     return _found_rows(_hit_image_rows(exports, image_barcodes(images), "barcode"))
 
 
-def find_imaged_barcodes_by_substring(exports: DataFrame, images: DataFrame,
-                                      max_lengths: int = 64) -> DataFrame:
+def find_imaged_barcodes_by_substring(exports: DataFrame, images: DataFrame) -> DataFrame:
     """As :func:`find_imaged_barcodes`, but a hit is an export barcode inside an image barcode.
 
     Each image barcode is expanded into its substrings of the lengths that
-    export barcodes have, and those are equi-joined; no theta join. The
-    distinct lengths are read first; when there are more than ``max_lengths``
-    of them every length up to the barcode's own is used instead.
+    export barcodes have, and those are equi-joined; no theta join. There is at
+    most one length per row of the small table of lengths that is read first.
     """
-    # Distinct barcode lengths: at most one value per possible length, so the
-    # list the driver gets is tiny whatever the number of rows.
-    lengths = [r[0] for r in (export_barcodes(exports).select(F.length("barcode").alias("l"))
-                              .distinct().orderBy("l").collect())]
+    lengths = [r[0] for r in export_barcodes(exports).select(F.length("barcode").alias("l")).distinct().collect()]
     img = image_barcodes(images)
     size = F.length("barcode")
-    if len(lengths) <= max_lengths:
-        wanted = F.array(*[F.lit(n) for n in lengths]) if lengths else F.array().cast("array<int>")
-        sizes = F.filter(wanted, lambda n: n <= size)
-    else:
-        sizes = F.sequence(F.lit(1), size)
+    sizes = F.filter(F.lit(sorted(lengths)).cast("array<int>"), lambda n: n <= size)
     starts = F.flatten(F.transform(
         sizes, lambda n: F.transform(F.sequence(F.lit(1), size - n + 1),
                                      lambda s: F.struct(s.alias("s"), n.alias("n")))))

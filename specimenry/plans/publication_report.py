@@ -9,21 +9,27 @@ label is only a column because cut labels can collide.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
 from specimenry.operators import literature as lit_ops
 from specimenry.operators.occurrences import dataset_publishers
 from specimenry.sources.sinks import write_report
+from specimenry.sources.staging import staged
 
 
 def publication_report_tables(lit: DataFrame, occ: DataFrame, datasets: DataFrame,
-                              year: int) -> dict[str, DataFrame]:
+                              year: int, store: Callable[[DataFrame, str], DataFrame] = lambda df, _: df,
+                              ) -> dict[str, DataFrame]:
     """Every table of the literature report for ``year``, lazily: citing rows, rows with dataset
-    publishers, titles per publisher and the three distinct-title counts."""
-    citing = lit_ops.select_citing_literature(lit, lit_ops.counted_dataset_keys(occ), year)
-    rows = lit_ops.attach_dataset_publishers(
-        citing.select("datasetKey", "id", "title", "publisher"),
-        dataset_publishers(occ, datasets))
+    publishers, titles per publisher and the three distinct-title counts.
+
+    ``store`` may save what several tables read; by default each computes its own.
+    """
+    counted = store(dataset_publishers(occ, datasets), "counted-datasets")
+    citing = store(lit_ops.select_citing_literature(lit, lit_ops.counted_dataset_keys(counted), year), "citing")
+    rows = lit_ops.attach_dataset_publishers(citing.select("datasetKey", "id", "title", "publisher"), counted)
     return {
         "citing": citing,
         "citing_with_publishers": rows,
@@ -36,8 +42,12 @@ def publication_report_tables(lit: DataFrame, occ: DataFrame, datasets: DataFram
 
 def write_publication_report(lit: DataFrame, occ: DataFrame, datasets: DataFrame,
                              year: int, out_dir: str) -> dict[str, DataFrame]:
-    """Write every table of the report below ``out_dir`` and return them."""
-    tables = publication_report_tables(lit, occ, datasets, year)
+    """Write every table of the report below ``out_dir`` and return them.
+
+    The occurrences are read once, for the datasets they count, and the citing
+    rows are computed once.
+    """
+    tables = publication_report_tables(lit, occ, datasets, year, staged)
     out = out_dir.rstrip("/")
     flat = tables["citing"]
     for name in ("authors", "identifiers"):

@@ -8,8 +8,7 @@ tasks:
 
 1. list the members of every archive (only the ZIP directory is read);
 2. spread the members over tasks; each task opens its archive with random
-   access through Arrow's file system and streams one member line by line,
-   emitting Arrow batches. No task holds a whole archive or member.
+   access through Arrow's file system and parses one member block by block. No task holds a whole archive or member.
 
 A line with more fields than the header is malformed (a shorter one ends in nulls): it is kept
 aside with its text and line number instead of being dropped silently, so
@@ -18,13 +17,21 @@ aside with its text and line number instead of being dropped silently, so
 
 from __future__ import annotations
 
+import io
 import re
+import zipfile
 from collections.abc import Iterable, Iterator
+from typing import BinaryIO
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from specimenry.sources.files import arrow_filesystem
+
 # The columns of an occurrence archive as published, all read as text.
 OCCURRENCE_COLUMNS = (
     "gbifID", "datasetKey", "occurrenceID", "kingdom", "phylum", "class", "order", "family",
@@ -80,10 +87,10 @@ def _split_fields(line: str) -> list[str]:
     return fields
 
 
-def _record_lines(text: Iterable[str]) -> Iterator[tuple[int, str]]:
+def _record_lines(text: Iterable[str], start: int = 1) -> Iterator[tuple[int, str]]:
     """Number and text of each record; a line that ends in an escaped break goes on in the next."""
     begun, first = "", 0
-    for n, line in enumerate(text, start=2):
+    for n, line in enumerate(text, start=start):
         first = first if begun else n
         begun += line
         body = begun.rstrip("\r\n")
@@ -94,44 +101,75 @@ def _record_lines(text: Iterable[str]) -> Iterator[tuple[int, str]]:
         yield first, begun.rstrip("\r\n")
 
 
-def _read_members(columns: tuple[str, ...], batch_rows: int):
-    out_cols = [*columns, "publisher", "archive", "member", "line_number", "malformed", "line"]
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        import io
-        import zipfile
-
-        from specimenry.sources.files import arrow_filesystem
-
+# A break that ends a record: a line feed that no backslash escapes.
+_RECORD_END = re.compile(rb"(?<!\\)(?<!\\\r)\n")
+
+
+def _blocks(raw: BinaryIO, block_bytes: int) -> Iterator[str]:
+    """The text of a member in pieces of about ``block_bytes`` that end where a record ends."""
+    held = b""
+    while piece := raw.read(block_bytes):
+        held += piece
+        ends = [m.end() for m in _RECORD_END.finditer(held, max(0, len(held) - block_bytes))]
+        if ends:
+            yield held[:ends[-1]].decode("utf-8", "replace")
+            held = held[ends[-1]:]
+    if held:
+        yield held.decode("utf-8", "replace")
+
+
+def _numbered_records(text: str, start: int) -> tuple[pa.Array, np.ndarray, int]:
+    """Records of a block, the number of the line each begins in, and the number after the last line."""
+    if "\\\n" in text or "\\\r\n" in text or text.count("\r") != text.count("\r\n"):
+        lines = io.StringIO(text, newline="").readlines()
+        numbers, records = zip(*_record_lines(lines, start))
+        return pa.array(records, pa.large_string()), np.array(numbers), start + len(lines)
+    records = pc.split_pattern(pa.array([text.removesuffix("\n")], pa.large_string()), "\n").flatten()
+    return pc.utf8_rtrim(records, "\r"), np.arange(start, start + len(records)), start + len(records)
+
+
+def _read_members(columns: tuple[str, ...], block_bytes: int):
+    """Rows of archive members. Whole blocks are split by Arrow; only lines with escapes or of
+    another width than the header go through Python one by one."""
+    names = [*columns, "publisher", "archive", "member", "line_number", "malformed", "line"]
+
+    def rows(values: list[pa.Array], source: list[str], numbers: np.ndarray, lines: pa.Array | None) -> pa.RecordBatch:
+        n = len(numbers)
+        return pa.RecordBatch.from_arrays(
+            [*values, *[pa.array([s] * n, pa.string()) for s in source], pa.array(numbers, pa.int64()),
+             pa.array(np.full(n, lines is not None)), pa.nulls(n, pa.string()) if lines is None else lines.cast(pa.string())], names)
+
+    def parse(text: str, start: int, width: int, picks: list[int | None], source: list[str]) -> Iterator[pa.RecordBatch]:
+        records, numbers, _ = _numbered_records(text, start)
+        filled = pc.not_equal(records, "").to_numpy(zero_copy_only=False)
+        plain = filled & ~pc.match_substring(records, "\\").to_numpy(zero_copy_only=False) & (
+            pc.count_substring(records, "\t").to_numpy(zero_copy_only=False) == width - 1)
+        fields = pc.split_pattern(records.filter(pa.array(plain)), "\t").flatten().cast(pa.string())
+        at = np.arange(int(plain.sum())) * width
+        found = [pa.nulls(len(at), pa.string()) if p is None else fields.take(pa.array(at + p)) for p in picks]
+        yield rows([pc.if_else(pc.equal(c, ""), None, c) for c in found], source, numbers[plain], None)
+
+        others = np.flatnonzero(filled & ~plain)
+        split = [_split_fields(r) for r in records.take(pa.array(others)).to_pylist()]
+        long = np.array([len(f) > width for f in split], bool)
+        short = [f + [""] * (width - len(f)) for f in split if len(f) <= width]
+        yield rows([pa.array([None if p is None else f[p] or None for f in short], pa.string()) for p in picks],
+                   source, numbers[others[~long]], None)
+        yield rows([pa.nulls(int(long.sum()), pa.string())] * len(columns), source, numbers[others[long]],
+                   records.take(pa.array(others[long])))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for uri, archive, member, publisher in zip(batch["path"], batch["archive"],
-                                                       batch["member"], batch["publisher"]):
-                fs, path = arrow_filesystem(uri)
-                with fs.open_input_file(path) as f, zipfile.ZipFile(f) as z, \
-                        z.open(member) as raw:
-                    text = io.TextIOWrapper(raw, encoding="utf-8", errors="replace", newline="")
-                    header = text.readline().rstrip("\r\n").lstrip("\ufeff").split("\t")
+            for member in batch.select(["path", "publisher", "archive", "member"]).to_pylist():
+                fs, path = arrow_filesystem(member["path"])
+                source = [member["publisher"], member["archive"], member["member"]]
+                with fs.open_input_file(path) as f, zipfile.ZipFile(f) as z, z.open(member["member"]) as raw:
+                    header = raw.readline().decode("utf-8", "replace").rstrip("\r\n").lstrip("\ufeff").split("\t")
                     index = {name: i for i, name in enumerate(header)}
-                    picks = [index.get(c) for c in columns]
-                    width = len(header)
-                    rows = []
-                    for n, line in _record_lines(text):
-                        if not line:
-                            continue
-                        fields = _split_fields(line)
-                        if len(fields) > width:
-                            rows.append([None] * len(columns)
-                                        + [publisher, archive, member, n, True, line])
-                        else:
-                            fields += [""] * (width - len(fields))
-                            rows.append([None if p is None or fields[p] == "" else fields[p]
-                                         for p in picks]
-                                        + [publisher, archive, member, n, False, None])
-                        if len(rows) >= batch_rows:
-                            yield pd.DataFrame(rows, columns=out_cols)
-                            rows = []
-                    if rows:
-                        yield pd.DataFrame(rows, columns=out_cols)
+                    following = 2
+                    for text in _blocks(raw, block_bytes):
+                        yield from parse(text, following, len(header), [index.get(c) for c in columns], source)
+                        following = _numbered_records(text, following)[2]
     return run
 
 
@@ -153,7 +191,7 @@ def with_publisher(members: DataFrame, publishers: DataFrame, name_col: str = "n
 
 def scan_zipped_occurrences(spark: SparkSession, root: str | list[str], publishers: DataFrame,
                             columns: tuple[str, ...] = OCCURRENCE_COLUMNS,
-                            batch_rows: int = 10_000) -> DataFrame:
+                            block_bytes: int = 4_000_000) -> DataFrame:
     """Every line of every member of each listed publisher's archive under ``root``.
 
     Good lines give the ``columns`` as text (empty field as null, a column
@@ -173,7 +211,7 @@ def scan_zipped_occurrences(spark: SparkSession, root: str | list[str], publishe
     # One task per member; the rows are then rebalanced so a large member's
     # lines do not stay in one partition for the work that follows.
     return (members.repartition(max(1, n))
-            .mapInPandas(_read_members(tuple(columns), batch_rows), schema)
+            .mapInArrow(_read_members(tuple(columns), block_bytes), schema)
             .hint("rebalance"))
 
 

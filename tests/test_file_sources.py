@@ -209,3 +209,38 @@ def test_long_header_lines_are_read_whole(spark, scratch):
     _write(f"{scratch}/wide.csv", ";".join(names) + "\n" + ";".join("v" for _ in names) + "\n")
     header = ex.header_lines(spark, scratch, chunk_bytes=1024).first().header
     assert header.split(";") == names
+
+
+def test_fields_after_a_damaged_one_keep_their_columns(spark, scratch):
+    # Made-up lines whose JSON field is cut short, or that end inside it.
+    lines = ["id;match;note;created", "1;'{\"a\": 1; \"b\": \"O'Neill';'x;y';2024", "2;{\"a\": {\"b\": 2};plain;2025",
+             "3;'{\"a\": 1; \"b\": \"c", "4;'{\"a\": 1}';ok;2026"]
+    with open(f"{scratch}/f.csv", "w", encoding="utf-8") as f:
+        f.write("\n".join(lines) + "\n")
+    got = {r.id: r for r in ex.scan_json_bearing_csv(spark, scratch).collect()}
+    assert (got["1"].note, got["1"].created, got["1"].match) == ("x;y", "2024", "{\"a\": 1; \"b\": \"O'Neill")
+    assert (got["2"].note, got["2"].created) == ("plain", "2025") and got["2"].damaged_line == lines[2]
+    assert (got["3"].note, got["3"].created) == (None, None) and got["3"].match.startswith('{"a": 1; "b"')
+    assert got["4"].note == "ok" and got["4"].damaged_line is None and not got["4"].braces_unbalanced
+
+
+def test_equal_file_names_in_two_folders_keep_their_own_positions(spark, scratch):
+    for folder, n in (("a", 3), ("b", 2)):
+        os.makedirs(f"{scratch}/{folder}")
+        with open(f"{scratch}/{folder}/same.csv", "w", encoding="utf-8") as f:
+            f.write("id\n" + "".join(f"{folder}{i}\n" for i in range(n)))
+    got = sorted((r.id, r.source_row) for r in ex.scan_exports(spark, scratch).collect())
+    assert got == [("a0", 0), ("a1", 1), ("a2", 2), ("b0", 0), ("b1", 1)]
+
+
+@pytest.mark.parametrize("block_bytes", [7, 64, 4_000_000])
+def test_archive_blocks_give_the_same_rows(block_bytes):
+    from specimenry.sources.archives import _blocks, _numbered_records
+
+    # Made-up lines with escaped breaks, lone carriage returns, empty lines and no break at the end.
+    text = "a\tb\r\nc\\\nd\te\n\nf\\\\\ng\rh\ti\nlast æ"
+    at, found = 5, []
+    for block in _blocks(io.BytesIO(text.encode()), block_bytes):
+        records, numbers, at = _numbered_records(block, at)
+        found += [(n, r) for n, r in zip(numbers.tolist(), records.to_pylist()) if r]
+    assert found == [(5, "a\tb"), (6, "c\\\nd\te"), (9, "f\\\\"), (10, "g"), (11, "h\ti"), (12, "last æ")]
