@@ -274,7 +274,16 @@ WHERE mf.taxonomicStatus LIKE '%SYNONYM%'
 """
 
 
-BUILD_SYNONYM_TABLE_SQL = _synonyms_sql()
+# The name match with \\uXXXX escapes decoded and whole Latin-1 misreadings undone.
+_REPAIRED_SQL = r"""
+SELECT * EXCLUDE (t) REPLACE (coalesce(CASE WHEN NOT regexp_matches(t, '[^\x{00}-\x{FF}]') THEN TRY(decode(unhex(array_to_string(
+         list_transform(string_split(t, ''), lambda c: printf('%02X', unicode(c))), '')))) END, t) AS gbif_match_json)
+FROM (SELECT *, list_reduce(list_prepend(gbif_match_json, list_distinct(regexp_extract_all(gbif_match_json, '\\u[0-9a-fA-F]{4}'))),
+                            lambda a, e: replace(a, e, chr(CAST('0x' || substr(e, 3) AS INTEGER)))) AS t
+      FROM main.folder_versions)
+"""
+
+BUILD_SYNONYM_TABLE_SQL = f"WITH folder_versions AS ({_REPAIRED_SQL}) SELECT * FROM ({_synonyms_sql()})"
 
 
 def latest_folder_versions(spark: SparkSession, root: str) -> DataFrame:
