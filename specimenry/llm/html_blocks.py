@@ -6,10 +6,14 @@ import html
 import re
 from dataclasses import dataclass
 
+# What follows a tag's name: a ">" inside a quoted attribute value does not end the tag.
+_REST = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')|=)*+"""
+# A script runs to its closing tag. One written as <script/> may have none: then only the tag itself is dropped.
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<![^>]*(?:>|\Z)|<\?[^>]*(?:>|\Z)"
-    r"|<(?P<raw>script|style)(?=[\s/>])[^>]*(?<!/)>.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<close>/?)(?P<name>[a-zA-Z][^\s/>]*)(?P<rest>[^>]*)(?:>|\Z)", re.S | re.I)
+    rf"|<(?P<raw>script|style)(?=[\s/>]){_REST}(?:(?<!/)>.*?(?:</(?P=raw)(?=[\s/>])[^>]*>|\Z)"
+    r"|(?<=/)>(?:(?!<(?P=raw)[\s/>]).)*?</(?P=raw)(?=[\s/>])[^>]*>)"
+    rf"|<(?P<close>/?)(?P<name>[a-zA-Z][^\s/>]*)(?P<rest>{_REST})(?:>|\Z)", re.S | re.I)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _PARTS = re.compile(r"[a-z]+")
 BLOCK_TAGS = frozenset(
@@ -19,6 +23,9 @@ BLOCK_TAGS = frozenset(
 EMPTY_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose text is not part of the page's text.
 SILENT_TAGS = frozenset("button iframe noscript select svg template textarea title".split())
+# Tags that hold text inside a part of the page; without a name of their own they don't make up a part.
+TEXT_TAGS = frozenset("blockquote caption center dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 hgroup hr li ol p pre table tbody "
+                      "td tfoot th thead tr ul".split())
 # An opening tag ends an unclosed one of these kinds.
 ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
             "th": {"td", "th"}}
@@ -26,11 +33,12 @@ ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "
 
 @dataclass
 class Block:
-    """Text of one leaf block, the tags and names around it, and how much of it is link text."""
+    """Text of one leaf block, the tags and names around it, how much of it is link text, and the part it stands in."""
 
     text: str
     path: tuple[str, ...]
     linked: float
+    part: int
 
 
 def _labels(name: str, rest: str) -> tuple[str, ...]:
@@ -66,7 +74,7 @@ def leaf_blocks(page: str) -> list[Block]:
     end cuts off is dropped.
     """
     blocks: list[Block] = []
-    stack: list[tuple[str, tuple[str, ...]]] = []
+    stack: list[tuple[str, tuple[str, ...], int]] = []
     pieces: list[str] = []
     linked, links, silent = 0, 0, False
 
@@ -75,14 +83,14 @@ def leaf_blocks(page: str) -> list[Block]:
         if pieces:
             text = " ".join(html.unescape("".join(pieces)).split())
             if text:
-                path = tuple(label for _, labels in stack for label in labels)
-                blocks.append(Block(text, path, min(1.0, linked / len(text))))
+                path = tuple(label for _, labels, _ in stack for label in labels)
+                blocks.append(Block(text, path, min(1.0, linked / len(text)), stack[-1][2] if stack else -1))
             pieces.clear()
         linked = 0
 
     def close(at: int) -> None:
         nonlocal links
-        links -= sum(name == "a" for name, _ in stack[at:])
+        links -= sum(name == "a" for name, *_ in stack[at:])
         del stack[at:]
 
     def text(start: int, end: int) -> None:
@@ -129,7 +137,10 @@ def leaf_blocks(page: str) -> list[Block]:
                         break
                     if stack[depth][0] in BLOCK_TAGS:
                         break
-            stack.append((name, _labels(name, token["rest"])))
+            labels, part = _labels(name, token["rest"]), stack[-1][2] if stack else -1
+            if name in BLOCK_TAGS and (name not in TEXT_TAGS or len(labels) > 1):
+                part = at
+            stack.append((name, labels, part))
             links += name == "a"
     text(done, len(page))
     flush()

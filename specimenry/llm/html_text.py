@@ -62,6 +62,16 @@ def train_labeller(texts: list[str], layouts: int = 1500, seed: int = 11) -> Seq
     return model
 
 
+def in_article(blocks: list[Block], chances: np.ndarray) -> np.ndarray:
+    """Which blocks belong to the article: their own log odds and the mean of their part of the page decide together.
+
+    So a line that reads unlike an article stays with the paragraphs around it.
+    """
+    odds = np.log(np.clip(chances, 0.001, 0.999)) - np.log1p(-np.clip(chances, 0.001, 0.999))
+    _, part = np.unique([b.part for b in blocks], return_inverse=True)
+    return odds + 2 * (np.bincount(part, odds) / np.bincount(part))[part] >= 0
+
+
 def main_texts(pages: list[str], model: SequenceLabeller, together: int = 256) -> list[str]:
     """The article text of each page: its blocks in page order, joined by one space."""
     found = [leaf_blocks(p) for p in pages]
@@ -72,22 +82,37 @@ def main_texts(pages: list[str], model: SequenceLabeller, together: int = 256) -
         vectors = block_vectors([b for i in chosen for b in found[i]])
         cuts = np.cumsum([len(found[i]) for i in chosen])[:-1]
         for i, chances in zip(chosen, model.label(np.split(vectors, cuts))):
-            texts[i] = " ".join(b.text for b, c in zip(found[i], chances) if c >= 0.5)
+            texts[i] = " ".join(b.text for b, c in zip(found[i], in_article(found[i], chances)) if c)
     return texts
 
 
+def sample_texts(pages: DataFrame, sample_pages: int, sample_words: int) -> list[str]:
+    """Up to ``sample_words`` words of up to ``sample_pages`` different pages, the same ones each time."""
+    keyed = pages.where("html is not null").select(F.xxhash64("html").alias("key"), "html")
+    last = keyed.select("key").distinct().orderBy("key").limit(sample_pages).agg(F.max("key")).first()[0]
+
+    def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "html"):
+            found = [" ".join(b.text for b in leaf_blocks(h)).split()[:sample_words] for h in batch.column("html").to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array([" ".join(w) for w in found], pa.string())],
+                                             ["key", "words"])
+
+    chosen = keyed.where(F.col("key") <= F.lit(last)).mapInArrow(words, "key bigint, words string").dropDuplicates(["key"])
+    return [r.words for r in sorted(chosen.collect())]
+
+
 def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html",
-                      sample_pages: int = 200) -> DataFrame:
+                      sample_pages: int = 200, sample_words: int = 1_000) -> DataFrame:
     """``id_col``, ``url_col`` and ``text`` of every page, from its whole HTML.
 
-    Words for the training layouts come from at most ``sample_pages`` pages,
-    the same ones each time. Null, empty and text-free pages give an empty
-    text; further columns of ``pages`` are ignored.
+    Only the training layouts take their words from a sample of the pages.
+    Null, empty and text-free pages give an empty text, repeated rows equal
+    ones, and an empty table an empty result; further columns of ``pages`` are
+    ignored.
     """
     rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.col(html_col).alias("html"))
-    sample = rows.orderBy(F.xxhash64("html"), "id").limit(sample_pages).select("html").collect()
-    texts = [b.text for r in sample if r[0] for b in leaf_blocks(r[0])]
-    shared = pages.sparkSession.sparkContext.broadcast(train_labeller(texts))
+    model = train_labeller(sample_texts(rows.select("html"), sample_pages, sample_words))
+    shared = pages.sparkSession.sparkContext.broadcast(model)
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "html"):

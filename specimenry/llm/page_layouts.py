@@ -13,6 +13,8 @@ Piece = tuple[str, list[int]]
 
 ARTICLE_NAMES = ("content", "post", "entry-content", "article-body", "story", "main-content", "post-body", "text", "page")
 NEUTRAL_NAMES = ("wrapper", "container", "row", "col", "inner", "site", "box")
+# Names of elements inside an article.
+PASSAGE_NAMES = ("table", "table-wrapper", "code", "highlight", "figure", "image", "caption", "section", "quote", "intro", "lead", "block")
 # Class or id names by the kind of part they mark, and the tags such parts use.
 AROUND = {
     "menu": (("nav", "nav", "div", "ul"), ("menu", "nav", "navbar", "main-navigation", "breadcrumb", "toc")),
@@ -63,28 +65,47 @@ class LayoutBuilder:
         piece = self._wrap(tag, rng.choice(names) if named else None, self._join(items))
         return self._wrap("div", rng.choice(NEUTRAL_NAMES), piece) if rng.random() < 0.2 else piece
 
+    def _listed(self, tag: str, inner: tuple[str, ...], high: int) -> Piece:
+        """An element ``tag`` with a few elements of the kinds ``inner`` in turn."""
+        items = [f"<{t}>{self._text(1, high)}</{t}>" for _ in range(self.random.randint(1, 5)) for t in inner]
+        return f"<{tag}>{''.join(items)}</{tag}>", [1] * len(items)
+
+    def _passage(self) -> Piece:
+        """One element of an article."""
+        rng, kind = self.random, self.random.random()
+        if kind < 0.55:
+            return f"<p>{rng.choice(('', '<b>', '<em>'))}{self._text(1, 90)}</p>", [1]
+        if kind < 0.7:
+            tag = rng.choice(("h2", "h2", "h3", "h4", "h5", "h6"))
+            return f"<{tag}>{self._text(1, 8)}</{tag}>", [1]
+        if kind < 0.78:
+            return self._listed(rng.choice(("ul", "ol")), ("li",), 20)
+        if kind < 0.82:
+            return self._listed("dl", ("dt", "dd"), 15)
+        if kind < 0.86:
+            return f"<pre><code>{self._text(1, 40)}</code></pre>", [1]
+        if kind < 0.9:
+            return f'<figure><img src="/x.png"><figcaption>{self._text(1, 20)}</figcaption></figure>', [1]
+        if kind < 0.93:
+            return f"<blockquote><p>{self._text(3, 40)}</p></blockquote>", [1]
+        if kind < 0.97:
+            return f"<table><tr><th>{self._text(1, 3)}</th><td>{self._text(1, 5)}</td></tr></table>", [1, 1]
+        return f"<div>{self._text(5, 60)}</div>", [1]
+
     def _article(self) -> Piece:
         rng, pieces = self.random, []
         if rng.random() < 0.8:
             title = f"<h1>{self._text(1, 12)}</h1>"
             pieces.append((f"<header>{title}</header>" if rng.random() < 0.15 else title, [1]))
-        for _ in range(rng.choice((1, 2, 4, 8, 14))):
-            kind = rng.random()
-            if kind < 0.75:
-                text = self._text(1, 90)
-                pieces.append((f"<p>{rng.choice(('', '<b>', '<em>'))}{text}</p>", [1]))
-            elif kind < 0.83:
-                pieces.append((f"<h2>{self._text(1, 8)}</h2>", [1]))
-            elif kind < 0.9:
-                n = rng.randint(1, 5)
-                pieces.append(("<ul>" + "".join(f"<li>{self._text(1, 20)}</li>" for _ in range(n)) + "</ul>", [1] * n))
-            elif kind < 0.94:
-                pieces.append((f"<blockquote><p>{self._text(3, 40)}</p></blockquote>", [1]))
-            elif kind < 0.97:
-                pieces.append((f"<table><tr><td>{self._text(1, 5)}</td><td>{self._text(1, 5)}</td></tr></table>", [1, 1]))
-            else:
-                pieces.append((f"<div>{self._text(5, 60)}</div>", [1]))
-            if rng.random() < 0.06:
+        length = rng.choice((1, 2, 4, 8, 14)) if rng.random() < 0.998 else rng.randint(60, 200)
+        for _ in range(length):
+            passage = self._passage()
+            if rng.random() < 0.15:
+                # Any name may occur there, also one that no other page has.
+                name = rng.choice((*PASSAGE_NAMES, *NEUTRAL_NAMES, *(f"{chr(97 + rng.randrange(26))}{chr(97 + rng.randrange(26))}x",) * 9))
+                passage = self._wrap(rng.choice(("div", "div", "section")), name, passage)
+            pieces.append(passage)
+            if rng.random() < min(0.06, 1 / length):
                 pieces.append(self._around(rng.choice(("advert", "share", "notice", "form", "sidebar"))))
         if rng.random() < 0.15:
             pieces.append(self._around(rng.choice(("comments", "share"))))

@@ -230,6 +230,38 @@ def test_main_text_leaves_out_the_parts_around(spark):
     assert got == {1: wanted, 2: "", 3: "", 4: "", None: wanted}
 
 
+def test_articles_keep_every_kind_of_block(spark):
+    """Made-up pages: code, lists, captions, small headings, 400 paragraphs, and ">" in quoted attributes."""
+    rng, words = random.Random(8), [f"word{i}" for i in range(500)]
+
+    def said(n):
+        return " ".join(rng.choices(words, k=n))
+
+    def page(parts, start, end):
+        body = "".join(f"<{t}>{x}</{t}>" for t, x in parts)
+        return (f"<body><header class=top><nav><a title='a > b' href=/>Home</a></nav></header>{start}{body}{end}"
+                f"<div id=comments><h3>Replies</h3><p>{said(30)}.</p></div><footer><p>Imprint</p></footer><script src='x'/>var a;</script>")
+
+    kinds = ("p", "p", "h3", "pre", "figcaption", "h5", "dt", "dd", "blockquote")
+    layouts = [("<main>", "</main>"), ("<div class=wrapper><article id=story>", "</article></div>"), ("<div class='entry-content'>", "</div>")]
+    articles = [[("h1", said(4)), *((rng.choice(kinds), said(rng.randint(1, 40))) for _ in range(n))] for n in (6, 12, 400)]
+    rows = [(i, page(a, *where)) for i, (a, where) in enumerate(zip(articles, layouts))]
+    pages = spark.createDataFrame([(i, "u", h, "x", 0) for i, h in rows], "page_id long, url string, html string, text string, id long")
+    got = {r.page_id: r.text for r in extract_main_text(pages).collect()}
+    assert got == {i: " ".join(x for _, x in a) for i, a in enumerate(articles)}
+
+
+@pytest.mark.parametrize(("page", "texts"), [
+    ('<p><a title="x > y" href=q>link</a>', ["link"]), ("<script src='x'/>var a=1;</script><p>t", ["t"]),
+    ("<script/><p>t</p><script>no</script>u", ["t", "u"]), ('<p title="a>b</p><p>c', ["b", "c"]), ("<p don't>x</p>", ["x"])])
+def test_tags_end_where_browsers_end_them(page, texts):
+    assert [b.text for b in leaf_blocks(page)] == texts
+
+
+def test_main_text_of_an_empty_table(spark):
+    assert extract_main_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+
+
 @pytest.mark.parametrize("odd", [
     "<svg-icon name=x></svg-icon>", "<button-group><b></b></button-group>", "<svg class=x />", "<svg><path/><svg></svg>no</svg>",
     "<button>no", "<select><option>no<option>no", "<iframe src=x />", "<textarea>no", "<script src=x />", "<title>no",
