@@ -3,8 +3,9 @@
 A document is toxic when at least one of its sentences is. Sentence scores are
 logistic in the words they hold and combine by noisy-or there, so training on
 document labels alone teaches which sentences offend. The model is fitted on a
-bounded sample of labelled documents; scoring reads every whole text and goes by
-its worst sentence, as many slightly suspicious ones would add up in any long text.
+bounded sample of labelled documents; scoring reads every whole text and combines
+its sentences the same way. Sentences with too little evidence count as exactly zero,
+so a text doesn't become toxic by its length.
 """
 
 from __future__ import annotations
@@ -28,6 +29,8 @@ WORD_BITS = 20
 STEMS = (4, 6)
 # Log odds of a sentence before its telling words are added.
 BIAS = -10.0
+# What its telling words must add before a sentence counts at all.
+LEAST_TOLD = 5.0
 
 
 @dataclass
@@ -52,12 +55,12 @@ def sentence_words(batch: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray,
 
 
 def _sentence_odds(weights: np.ndarray, sentence: np.ndarray, n: int) -> np.ndarray:
-    """Chance that each of ``n`` sentences is toxic, from the weights of their words; zero without telling words.
+    """Chance that each of ``n`` sentences is toxic, from the weights of their words; zero if these add little.
 
     The exact zero keeps a text from becoming toxic by its number of sentences.
     """
     told = np.bincount(sentence, weights, n)
-    return np.where(told > 0, 1 / (1 + np.exp(-np.clip(told + BIAS, -30, 30))), 0.0)
+    return np.where(told >= LEAST_TOLD, 1 / (1 + np.exp(-np.clip(told + BIAS, -30, 30))), 0.0)
 
 
 def fit(documents: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray,
@@ -164,9 +167,8 @@ def document_odds(texts: pa.Array, model: ToxicityModel) -> tuple[np.ndarray, np
     # A word counts once per sentence, as in training.
     pairs = np.unique(sentence.astype(np.int64) << WORD_BITS | slot)
     odds = _sentence_odds(model.weights[pairs & (2**WORD_BITS - 1)], pairs >> WORD_BITS, len(doc_of))
-    worst = np.zeros(len(texts))
-    np.maximum.at(worst, doc_of, odds)
-    return 1 - (1 - model.leak) * (1 - worst), odds, doc_of, first
+    clean = np.exp(np.bincount(doc_of, np.log1p(-np.minimum(odds, 1 - 1e-9)), len(texts)))
+    return 1 - (1 - model.leak) * clean, odds, doc_of, first
 
 
 def keep_clean(docs: DataFrame, model: ToxicityModel, text_col: str = "text", toxic_from: float = 0.3) -> DataFrame:
@@ -191,7 +193,8 @@ def score_documents(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id
 
     ``offending`` lists (first byte in the UTF-8 text, score) of sentences
     scoring at least ``offending``. Null and empty texts get the score of a
-    document without any sentence. Further columns of ``docs`` are ignored.
+    document without any sentence, repeated rows equal ones; an empty table gives
+    an empty result. Further columns of ``docs`` are ignored.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 

@@ -16,14 +16,14 @@ from specimenry.llm.chat_format import conversation_digests, format_conversation
 from specimenry.llm.exact_dedup import exact_duplicates, split_buckets
 from specimenry.llm.html_blocks import leaf_blocks
 from specimenry.llm.html_text import extract_main_text
-from specimenry.llm.jaccard_join import similar_documents
+from specimenry.llm.jaccard_join import nearest_pairs, similar_documents
 from specimenry.llm.mixing import mix_sources
 from specimenry.llm.neighbours import nearest_neighbours
 from specimenry.llm.packing import pack_documents
 from specimenry.llm.repeated_text import remove_repeated_text
 from specimenry.llm.suffix_array import suffix_array
 from specimenry.llm.tokens import WordTokenizer
-from specimenry.llm.toxicity import score_documents, train
+from specimenry.llm.toxicity import document_odds, score_documents, train
 from specimenry.llm.warc import archive_folder, read_archives, write_archives
 
 DOCS = "doc_id long, text string, source string, id long, key string"
@@ -104,6 +104,26 @@ def test_similar_documents_match_all_pairs(docs, rows):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == {i: (len(s), smallest[i]) for i, s in sets.items()}
 
 
+def test_near_copies_of_near_copies_form_one_group(spark):
+    """Made-up chain of texts, each with a few more words changed than the one before; ids in random order."""
+    rng = random.Random(12)
+    base = [f"w{rng.randrange(10**6)}" for _ in range(150)]
+    texts = []
+    for i in range(80):
+        base[i] = f"changed{i}"
+        texts.append(" ".join(base))
+    ids = rng.sample(range(1000), len(texts))
+    found = similar_documents(spark.createDataFrame(list(zip(ids, texts)), "doc_id long, text string")).collect()
+    assert {r.component_id for r in found} == {min(ids)}
+
+
+def test_nearest_pairs_keep_the_best_of_each_point():
+    points = np.array([[9, 0], [9, 1], [5, 5], [0, 9]])
+    pairs = np.array([[0, 1], [0, 2], [0, 3], [1, 2], [2, 3]])
+    assert nearest_pairs(pairs, points, points.sum(1), 1).tolist() == [[0, 1], [1, 2], [2, 3]]
+    assert len(nearest_pairs(pairs[:0], points, points.sum(1), 1)) == 0
+
+
 @pytest.mark.parametrize("group_rows", [20_000, 1])
 def test_repeated_text_matches_all_strings(docs, rows, group_rows):
     raw = [(r[0], (r[1] or "").encode()) for r in rows]
@@ -201,6 +221,10 @@ def test_toxicity_finds_held_out_documents_and_sentences(spark):
     scored = {r.doc_id: r for r in score_documents(docs, model).collect()}
     assert all((scored[i].score >= 0.3) == bool(t) for i, _, t in texts)
     assert texts[500][1].encode()[scored[500].offending[0].start:].startswith(b"you grobnik")
+    # Sentences combine by noisy-or: a document is clean only if the leak and every sentence spare it.
+    scores, odds, doc_of, _ = document_odds(pa.array([t[1] for t in texts]), model)
+    for i in (0, 1, 500, 600, 602):
+        assert scores[i] == pytest.approx(1 - (1 - model.leak) * np.prod(1 - odds[doc_of == i]), abs=1e-6)
 
 
 def test_neighbours_reach_the_wanted_recall(spark):
