@@ -10,8 +10,11 @@ without looking at a shingle.
 Points meet in that tree only if they can match at all: in a common order of
 shingles, rare ones first, matching sets share one of their first few. The
 first pass compares each text with one likely partner; this joins large groups
-of near copies by a star of links. The second pass looks for links between the
-groups found, and misses none. Surviving pairs are verified on their full sets.
+of near copies by a star of links. Where that leaves a group in several parts,
+each text tries its nearest few outside its own part, and parts grow together
+without a comparison of all their pairs. The last pass looks for every link
+between the groups found then, and misses none. Surviving pairs are verified on
+their full sets.
 """
 
 from __future__ import annotations
@@ -144,6 +147,18 @@ def tree_pairs(points: np.ndarray, sizes: np.ndarray, groups: np.ndarray, enough
     return np.concatenate(found)
 
 
+def nearest_pairs(pairs: np.ndarray, points: np.ndarray, sizes: np.ndarray, most: int) -> np.ndarray:
+    """Of ``pairs`` of points, those that are among the ``most`` promising ones of either point."""
+    room = [np.minimum(points[p[:, 0]], points[p[:, 1]]).sum(1) for p in np.array_split(pairs, len(pairs) // 10_000 + 1)]
+    closeness = np.concatenate(room) / sizes[pairs].sum(1)
+    chosen = np.zeros(len(pairs), bool)
+    for end in (0, 1):
+        order = np.lexsort((-closeness, pairs[:, end]))
+        point = pairs[order, end]
+        chosen[order[np.arange(len(order)) - np.searchsorted(point, point) < most]] = True
+    return pairs[chosen]
+
+
 def similar_documents(docs: DataFrame, percent: int = 75, words: int = 5, id_col: str = "doc_id",
                       text_col: str = "text", sample_docs: int = 20_000, run_rows: int = 8_000) -> DataFrame:
     """``id_col``, ``n_shingles`` and ``component_id`` of every row: the smallest id it reaches by links.
@@ -263,48 +278,57 @@ def similar_documents(docs: DataFrame, percent: int = 75, words: int = 5, id_col
                    .withColumn("choice", F.row_number().over(likely)).where("choice = 1").select("a", "b")
                    .join(side("a", vectors), "a").join(side("b", vectors), "b"))
     links = links_among(staged(first_pairs.mapInArrow(roomy, "a bigint, b bigint"), "pairs"))
-    grouped = shared.select("shingle", "id").join(connected_components(links), "id", "left").select(
-        "shingle", "id", F.coalesce("component", "id").alias("component"))
-    # A shared passage makes many shingles with the same documents; one of them stands for all.
-    holders = [F.count(F.lit(1)).alias("times"), F.bit_xor(F.xxhash64("id")).alias("mark"),
-               F.sum(F.pmod(F.xxhash64("id", F.lit(1)), F.lit(2**31))).alias("total")]
-    mixed = (grouped.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"), *holders)
-             .where("low < high").groupBy("times", "mark", "total").agg(F.min("shingle").alias("shingle"))
-             .select("shingle", F.ceil(F.col("times") / run_rows).cast("int").alias("parts")))
-    # A long run is cut into parts, and each two parts meet in a task of their own.
-    own = F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")
-    cells = F.transform(F.sequence(F.lit(0), F.col("parts") - 1),
-                        lambda p: F.struct(F.least(p, own).alias("p"), F.greatest(p, own).alias("q")))
-    runs = (grouped.join(mixed, "shingle").withColumn("cell", F.explode(cells)).join(vectors, "id")
-            .select("shingle", "cell.p", "cell.q", "id", "component", "n", "counts"))
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Pairs from each run of rows with equal shingle and cell, in rows sorted by them."""
-        held: list[pa.RecordBatch] = []
-
-        def pairs(run: pa.Table) -> pa.RecordBatch:
-            ids = run["id"].to_numpy()
-            found = ids[tree_pairs(count_vectors(run["counts"]), run["n"].to_numpy(), run["component"].to_numpy(), enough)]
-            return pa.RecordBatch.from_arrays([pa.array(found.max(1, initial=-2**63)), pa.array(found.min(1, initial=2**63 - 1))], ["a", "b"])
 
-        for batch in batches:
-            keys = np.column_stack([batch.column(c).to_numpy() for c in ("shingle", "p", "q")])
+    def links_between(links: DataFrame, most: int | None) -> DataFrame:
+        """Links between the groups that ``links`` make: all, or those to the ``most`` nearest texts of each text."""
+        grouped = shared.select("shingle", "id").join(connected_components(links), "id", "left").select(
+            "shingle", "id", F.coalesce("component", "id").alias("component"))
+        # A shared passage makes many shingles with the same documents; one of them stands for all.
+        holders = [F.count(F.lit(1)).alias("times"), F.bit_xor(F.xxhash64("id")).alias("mark"),
+                   F.sum(F.pmod(F.xxhash64("id", F.lit(1)), F.lit(2**31))).alias("total")]
+        mixed = (grouped.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"), *holders)
+                 .where("low < high").groupBy("times", "mark", "total").agg(F.min("shingle").alias("shingle"))
+                 .select("shingle", F.ceil(F.col("times") / run_rows).cast("int").alias("parts")))
+        # A long run is cut into parts, and each two parts meet in a task of their own.
+        own = F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")
+        cells = F.transform(F.sequence(F.lit(0), F.col("parts") - 1),
+                            lambda p: F.struct(F.least(p, own).alias("p"), F.greatest(p, own).alias("q")))
+        runs = (grouped.join(mixed, "shingle").withColumn("cell", F.explode(cells)).join(vectors, "id")
+                .select("shingle", "cell.p", "cell.q", "id", "component", "n", "counts"))
+
+        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            """Pairs from each run of rows with equal shingle and cell, in rows sorted by them."""
+            held: list[pa.RecordBatch] = []
+
+            def pairs(run: pa.Table) -> pa.RecordBatch:
+                ids = run["id"].to_numpy()
+                vectors, sizes = count_vectors(run["counts"]), run["n"].to_numpy()
+                found = tree_pairs(vectors, sizes, run["component"].to_numpy(), enough)
+                found = ids[found if most is None else nearest_pairs(found, vectors, sizes, most)]
+                return pa.RecordBatch.from_arrays([pa.array(found.max(1, initial=-2**63)), pa.array(found.min(1, initial=2**63 - 1))], ["a", "b"])
+
+            for batch in batches:
+                keys = np.column_stack([batch.column(c).to_numpy() for c in ("shingle", "p", "q")])
+                if held:
+                    before = [held[-1].column(c)[-1].as_py() for c in ("shingle", "p", "q")]
+                    keys = np.vstack([before, keys])
+                ends = np.flatnonzero((keys[1:] != keys[:-1]).any(1)) + (0 if held else 1)
+                start = 0
+                for end in ends.tolist():
+                    yield pairs(pa.Table.from_batches([*held, batch.slice(start, end - start)]))
+                    held, start = [], end
+                if start < batch.num_rows:
+                    held.append(batch.slice(start))
             if held:
-                before = [held[-1].column(c)[-1].as_py() for c in ("shingle", "p", "q")]
-                keys = np.vstack([before, keys])
-            ends = np.flatnonzero((keys[1:] != keys[:-1]).any(1)) + (0 if held else 1)
-            start = 0
-            for end in ends.tolist():
-                yield pairs(pa.Table.from_batches([*held, batch.slice(start, end - start)]))
-                held, start = [], end
-            if start < batch.num_rows:
-                held.append(batch.slice(start))
-        if held:
-            yield pairs(pa.Table.from_batches(held))
-
-    second_pairs = staged(runs.repartition("shingle", "p", "q").sortWithinPartitions("shingle", "p", "q")
-                          .mapInArrow(search, "a bigint, b bigint").distinct(), "pairs")
-    found = connected_components(links.union(links_among(second_pairs)))
+                yield pairs(pa.Table.from_batches(held))
+
+        pairs = (runs.repartition("shingle", "p", "q").sortWithinPartitions("shingle", "p", "q")
+                 .mapInArrow(search, "a bigint, b bigint").distinct())
+        return links_among(staged(pairs, "pairs"))
+
+    for most in (2, None):
+        links = links.union(links_between(links, most))
+    found = connected_components(links)
     classes = (firsts.join(found, F.col("point") == F.col("id"), "left")
                .select("digest", F.coalesce("component", "point").alias("component")))
     return (members.join(classes, "digest", "left")
