@@ -20,7 +20,8 @@ def sequence_numbers(df: DataFrame, group_cols: list[str], order_cols: list[str
                      name: str = "n", partitions: int | None = None) -> DataFrame:
     """Add ``name``: 1, 2, ... within each group in ``order_cols`` order.
 
-    Rows that tie in the order may take either number.
+    Rows that tie in the order may take either number. ``partitions`` is also
+    the number of tasks that number the rows, however many rows there are.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -31,6 +32,8 @@ def sequence_numbers(df: DataFrame, group_cols: list[str], order_cols: list[str
     folder = run_folder(spark, "numbering")
     ranged.write.parquet(folder)
     ranged = spark.read.schema(ranged.schema).parquet(folder)
+    if partitions:
+        ranged = ranged.repartition(n, *group_cols, "_part")
     local = Window.partitionBy(*group_cols, "_part").orderBy(*order)
     numbered = ranged.withColumn("_local", F.row_number().over(local))
     counts = numbered.groupBy(*group_cols, "_part").agg(F.count(F.lit(1)).alias("_rows"))
