@@ -67,27 +67,91 @@ def suggest_names(typed: DataFrame, known: DataFrame, max_distance: int = 3) ->
     return asked.join(named, "name", "left").select(F.col("name").alias("typed_name"), "suggestion", "distance", "revisions")
 
 
+def _trimmed(links: DataFrame) -> DataFrame:
+    """``links`` without those that can't lie in a loop, as nothing leads to their start or on from their end."""
+    size = links.count()
+    while True:
+        led_to = links.select(F.col("accepted").alias("synonym")).distinct().hint("merge")
+        leads_on = links.select(F.col("synonym").alias("accepted")).distinct().hint("merge")
+        links = staged(links.join(led_to, "synonym", "left_semi").join(leads_on, "accepted", "left_semi")
+                       .select("synonym", "accepted"), "loop-links")
+        before, size = size, links.count()
+        if size == before:
+            return links
+
+
+def _first_leading_to(links: DataFrame) -> DataFrame:
+    """For each ``name`` in ``links`` the smallest name that leads to it, itself included, as ``first``."""
+    names = links.select("synonym").union(links.select("accepted")).distinct()
+    found = names.select(F.col("synonym").alias("name"), F.col("synonym").alias("first"), F.lit(True).alias("moved"))
+    while True:
+        passed = (found.where("moved").join(links.hint("merge"), F.col("name") == F.col("synonym"))
+                  .select(F.col("accepted").alias("name"), "first", F.lit(None).cast("string").alias("held")))
+        found = staged(found.select("name", "first", F.col("first").alias("held")).union(passed).groupBy("name")
+                       .agg(F.min("first").alias("first"), F.max("held").alias("held"))
+                       .select("name", "first", (F.col("first") < F.col("held")).alias("moved")), "loop-firsts")
+        if found.where("moved").isEmpty():
+            return found.select("name", "first")
+
+
+def _led_back(links: DataFrame, ends: DataFrame, columns: list[str]) -> DataFrame:
+    """``ends`` and all rows found by following ``links`` backwards from their ``synonym``, with the fewest ``links``.
+
+    ``columns`` stay the same along the way. Only what leads to ``ends`` is
+    ever held. Names compress so well that large tables can look small enough
+    to be broadcast; merge joins keep them on the executors.
+    """
+    steps = 1
+    back = links.select(F.col("accepted").alias("name"), "synonym").hint("merge")
+    found = newest = staged(ends.distinct().withColumn("links", F.lit(steps)), "synonym-steps")
+    while not newest.isEmpty():
+        steps += 1
+        further = (newest.select(F.col("synonym").alias("name"), *columns).join(back, "name")
+                   .select("synonym", *columns).distinct())
+        newest = staged(further.join(found.hint("merge"), ["synonym", *columns], "left_anti").withColumn("links", F.lit(steps)),
+                        "synonym-steps")
+        found = found.unionByName(newest)
+        if steps % 8 == 0:
+            found = staged(found, "synonym-steps")
+    return found
+
+
+def names_in_loops(links: DataFrame) -> DataFrame:
+    """Each ``synonym`` that ``links`` lead back to itself.
+
+    Names in one loop have the same smallest name leading to them, and lead
+    back to it. Each round settles the loops of all such smallest names and
+    goes on with the other names.
+    """
+    found = links.where("synonym = accepted").select("synonym")
+    left = _trimmed(links.where("synonym <> accepted"))
+    while not left.isEmpty():
+        firsts = _first_leading_to(left)
+        inside = (left.join(firsts.select(F.col("name").alias("synonym"), "first").hint("merge"), "synonym")
+                  .join(firsts.select(F.col("name").alias("accepted"), "first").hint("merge"), ["accepted", "first"]))
+        inside = staged(inside.select("synonym", "accepted", "first"), "loop-links")
+        loops = _led_back(inside, inside.where("accepted = first").select("synonym"), []).select("synonym")
+        found = found.union(loops)
+        settled = loops.union(firsts.where("name = first").select("name")).distinct()
+        left = _trimmed(left.join(settled.hint("merge"), "synonym", "left_anti")
+                        .join(settled.withColumnRenamed("synonym", "accepted").hint("merge"), "accepted", "left_anti"))
+    return found.distinct()
+
+
 def resolve_synonym_chains(links: DataFrame) -> DataFrame:
     """The names finally accepted for each synonym, however long the chain.
 
     ``links`` leads from ``synonym`` to ``accepted``. Returns one row per
     synonym and accepted name with the fewest ``links`` between them, or a row
     with nulls where a chain only runs in a circle; ``in_loop`` marks synonyms
-    that lead back to themselves. Each pass follows all chains one link
-    further and stops when no new name is reached.
+    that lead back to themselves. Chains are followed backwards from the names
+    finally accepted, so names passed on the way are not kept for each synonym.
     """
     links = staged(links.where("synonym is not null and accepted is not null").select("synonym", "accepted").distinct(),
                    "synonym-links")
     synonyms = links.select("synonym").distinct()
-    onward = links.select(F.col("synonym").alias("name"), F.col("accepted").alias("next"))
-    steps = 1
-    reached = newest = links.select("synonym", F.col("accepted").alias("name"), F.lit(steps).alias("links"))
-    while not newest.isEmpty():
-        steps += 1
-        further = newest.join(onward, "name").select("synonym", F.col("next").alias("name")).distinct()
-        newest = staged(further.join(reached, ["synonym", "name"], "left_anti").withColumn("links", F.lit(steps)), "synonym-steps")
-        reached = reached.unionByName(newest)
-    final = reached.join(synonyms.select(F.col("synonym").alias("name")), "name", "left_anti")
-    loops = reached.where(F.col("synonym") == F.col("name")).select("synonym", F.lit(True).alias("in_loop"))
-    return (synonyms.join(final, "synonym", "left").join(loops, "synonym", "left")
-            .select("synonym", F.col("name").alias("accepted_name"), "links", F.coalesce("in_loop", F.lit(False)).alias("in_loop")))
+    last = links.join(synonyms.withColumnRenamed("synonym", "accepted").hint("merge"), "accepted", "left_anti")
+    final = _led_back(links, last.select("synonym", F.col("accepted").alias("accepted_name")), ["accepted_name"])
+    loops = names_in_loops(links).withColumn("in_loop", F.lit(True))
+    return (synonyms.join(final.hint("merge"), "synonym", "left").join(loops.hint("merge"), "synonym", "left")
+            .select("synonym", "accepted_name", "links", F.coalesce("in_loop", F.lit(False)).alias("in_loop")))

@@ -73,6 +73,23 @@ def test_synonym_chains_match_a_search(spark, seed):
     assert {tuple(r) for r in got.collect()} == want and got.count() == len(want)
 
 
+def test_names_passed_on_the_way_are_not_kept_for_each_synonym(spark, monkeypatch):
+    """A made-up ring of 40 synonyms, each also a synonym of a name of a chain that ends in one accepted name."""
+    ring = [(f"r{n}", f"r{(n + 1) % 40}") for n in range(40)] + [(f"r{n}", "c0") for n in range(40)]
+    links = ring + [("c0", "c1"), ("c1", "end")]
+    held, stage = [], ns.staged
+
+    def counted(df, purpose):
+        table = stage(df, purpose)
+        held.append(table.count())
+        return table
+
+    monkeypatch.setattr(ns, "staged", counted)
+    got = {tuple(r) for r in ns.resolve_synonym_chains(spark.createDataFrame(links, "synonym string, accepted string")).collect()}
+    assert got == {(f"r{n}", "end", 3, True) for n in range(40)} | {("c0", "end", 2, False), ("c1", "end", 1, False)}
+    assert max(held) <= len(links)
+
+
 def test_corrections_tell_changed_added_and_removed_rows(spark):
     rows = [("a_original.csv", 0, "001", "x"), ("a_original.csv", 1, "001", "y"), ("a_original.csv", 2, " 7 ", None),
             ("a_original.csv", 3, None, "gone"), ("a_checked.csv", 0, "7", ""), ("a_checked.csv", 1, "001", "x"),
