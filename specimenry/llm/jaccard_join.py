@@ -8,7 +8,8 @@ many points bounds them all at once, so a tree of boxes discards most pairs
 without looking at a shingle.
 
 Points meet in that tree only if they can match at all: in a common order of
-shingles, rare ones first, matching sets share one of their first few. The
+shingles, rare ones first, matching sets share one of their first few, and
+behind the first one shared both have enough left for a match. The
 first pass compares each text with one likely partner; this joins large groups
 of near copies by a star of links. Where that leaves a group in several parts,
 each text tries its nearest few outside its own part, and parts grow together
@@ -32,6 +33,8 @@ from specimenry.llm.staging import staged
 from specimenry.operators.sizing import broadcast_if_small
 
 GROUPS = 256
+# Text hashed at a time; its arrays take about fifty times as much memory.
+SLICE_BYTES = 250_000
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 _TABLE = byte_table(WHITE_SPACE, lower=True)
 Common = tuple[np.ndarray, np.ndarray]
@@ -93,7 +96,7 @@ def common_shingles(docs: DataFrame, words: int, sample_docs: int) -> Common:
     They only decide which shingles are looked up first, not which pairs are found.
     """
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", SLICE_BYTES):
             found = [*shingle_sets(batch.column("text"), words), np.empty(0, np.uint64)]
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).astype(np.int64))], ["shingle"])
 
@@ -176,7 +179,7 @@ def similar_documents(docs: DataFrame, percent: int = 75, words: int = 5, id_col
         return 100 * shared >= percent * (n + m - shared)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", SLICE_BYTES):
             sets = shingle_sets(batch.column("text"), words, common.value)
             digests = [(int(s.sum()), int(np.bitwise_xor.reduce(mix(s)))) if len(s) else (0, 0) for s in sets]
             counts = [packed_counts(s) for s in sets]
@@ -196,9 +199,9 @@ def similar_documents(docs: DataFrame, percent: int = 75, words: int = 5, id_col
 
     def shared_only(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Of rows sorted by shingle, those whose shingle another row has too, with the first row's id."""
-        shingle, leader, sent = None, None, True
+        shingle, leader, leads_at, sent = None, None, None, True
         for batch in batches:
-            s, i = batch.column("shingle").to_numpy(), batch.column("id").to_numpy()
+            s, i, at = (batch.column(c).to_numpy() for c in ("shingle", "id", "place"))
             if len(s) == 0:
                 continue
             new = np.ones(len(s), bool)
@@ -208,22 +211,22 @@ def similar_documents(docs: DataFrame, percent: int = 75, words: int = 5, id_col
             lead = np.where(np.cumsum(new) > 0, i[starts[np.maximum(np.cumsum(new) - 1, 0)]] if len(starts) else leader,
                             leader if leader is not None else 0)
             follows = ~new
-            out_s, out_i, out_l = s[follows], i[follows], lead[follows]
+            out = s[follows], i[follows], lead[follows], at[follows]
             # The first row of a run is sent once, as soon as a second one shows up.
             led = np.flatnonzero(follows[1:] & new[:-1])
-            out_s, out_i, out_l = (np.append(x, y) for x, y in ((out_s, s[led]), (out_i, i[led]), (out_l, i[led])))
+            out = [np.append(x, y) for x, y in zip(out, (s[led], i[led], i[led], at[led]))]
             if follows[0] and not sent:
-                out_s, out_i, out_l = (np.append(x, y) for x, y in ((out_s, shingle), (out_i, leader), (out_l, leader)))
+                out = [np.append(x, y) for x, y in zip(out, (shingle, leader, leader, leads_at))]
                 sent = True
             if len(starts):
                 last = starts[-1]
-                shingle, leader, sent = s[last], i[last], last < len(s) - 1
-            yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in (out_s, out_i, out_l)],
-                                             ["shingle", "id", "leader"])
+                shingle, leader, leads_at, sent = s[last], i[last], at[last], last < len(s) - 1
+            yield pa.RecordBatch.from_arrays([*(pa.array(x, pa.int64()) for x in out[:3]), pa.array(out[3], pa.int32())],
+                                             ["shingle", "id", "leader", "place"])
 
-    postings = points.select(F.explode("first").alias("shingle"), F.col("id").cast("long").alias("id"))
+    postings = points.select(F.posexplode("first").alias("place", "shingle"), F.col("id").cast("long").alias("id"))
     shared = staged(postings.repartition("shingle").sortWithinPartitions("shingle", "id")
-                    .mapInArrow(shared_only, "shingle bigint, id bigint, leader bigint"), "shingle-postings")
+                    .mapInArrow(shared_only, "shingle bigint, id bigint, leader bigint, place int"), "shingle-postings")
     vectors = points.select(F.col("id").cast("long").alias("id"), "n", "counts")
 
     def roomy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -240,7 +243,7 @@ def similar_documents(docs: DataFrame, percent: int = 75, words: int = 5, id_col
         ids = staged(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "pair-ids")
 
         def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in slices(batches, "text"):
+            for batch in slices(batches, "text", SLICE_BYTES):
                 found = shingle_sets(batch.column("text"), words)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("id"), pa.array([fine_counts(s).tobytes() for s in found], pa.binary()),
@@ -281,29 +284,33 @@ def similar_documents(docs: DataFrame, percent: int = 75, words: int = 5, id_col
 
     def links_between(links: DataFrame, most: int | None) -> DataFrame:
         """Links between the groups that ``links`` make: all, or those to the ``most`` nearest texts of each text."""
-        grouped = shared.select("shingle", "id").join(connected_components(links), "id", "left").select(
-            "shingle", "id", F.coalesce("component", "id").alias("component"))
-        # A shared passage makes many shingles with the same documents; one of them stands for all.
+        grouped = shared.select("shingle", "id", "place").join(connected_components(links), "id", "left").select(
+            "shingle", "id", "place", F.coalesce("component", "id").alias("component"))
+        # A shared passage makes many shingles with the same documents; the first in the common order, that
+        # of unsigned numbers, stands for all.
         holders = [F.count(F.lit(1)).alias("times"), F.bit_xor(F.xxhash64("id")).alias("mark"),
                    F.sum(F.pmod(F.xxhash64("id", F.lit(1)), F.lit(2**31))).alias("total")]
         mixed = (grouped.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"), *holders)
-                 .where("low < high").groupBy("times", "mark", "total").agg(F.min("shingle").alias("shingle"))
+                 .where("low < high").groupBy("times", "mark", "total")
+                 .agg(F.min_by("shingle", F.col("shingle").bitwiseXOR(F.lit(-2**63))).alias("shingle"))
                  .select("shingle", F.ceil(F.col("times") / run_rows).cast("int").alias("parts")))
         # A long run is cut into parts, and each two parts meet in a task of their own.
         own = F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")
         cells = F.transform(F.sequence(F.lit(0), F.col("parts") - 1),
                             lambda p: F.struct(F.least(p, own).alias("p"), F.greatest(p, own).alias("q")))
         runs = (grouped.join(mixed, "shingle").withColumn("cell", F.explode(cells)).join(vectors, "id")
-                .select("shingle", "cell.p", "cell.q", "id", "component", "n", "counts"))
+                .select("shingle", "cell.p", "cell.q", "id", "place", "component", "n", "counts"))
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             """Pairs from each run of rows with equal shingle and cell, in rows sorted by them."""
             held: list[pa.RecordBatch] = []
 
             def pairs(run: pa.Table) -> pa.RecordBatch:
-                ids = run["id"].to_numpy()
+                ids, behind = run["id"].to_numpy(), run["n"].to_numpy() - run["place"].to_numpy()
                 vectors, sizes = count_vectors(run["counts"]), run["n"].to_numpy()
                 found = tree_pairs(vectors, sizes, run["component"].to_numpy(), enough)
+                # Where this leaves too little, a match shares an earlier shingle and is found in its run.
+                found = found[enough(behind[found].min(1), *sizes[found].T)]
                 found = ids[found if most is None else nearest_pairs(found, vectors, sizes, most)]
                 return pa.RecordBatch.from_arrays([pa.array(found.max(1, initial=-2**63)), pa.array(found.min(1, initial=2**63 - 1))], ["a", "b"])
 
