@@ -35,6 +35,8 @@ from specimenry.operators.sizing import broadcast_if_small
 GROUPS = 256
 # Text hashed at a time; its arrays take about fifty times as much memory.
 SLICE_BYTES = 250_000
+# Shingles looked back at to tell whether two texts have met under one of them.
+EARLIER = 8
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 _TABLE = byte_table(WHITE_SPACE, lower=True)
 Common = tuple[np.ndarray, np.ndarray]
@@ -162,6 +164,23 @@ def nearest_pairs(pairs: np.ndarray, points: np.ndarray, sizes: np.ndarray, most
     return pairs[chosen]
 
 
+def met_before(pairs: np.ndarray, earlier: pa.ChunkedArray) -> np.ndarray:
+    """Which ``pairs`` of rows have a shingle in both their lists of up to ``EARLIER`` shingles.
+
+    Zero fills short lists, so a shared zero doesn't count; that pair is only compared once more.
+    """
+    lists = earlier.combine_chunks()
+    known = np.zeros((len(lists), EARLIER), np.int64)
+    lengths = lists.value_lengths().to_numpy()
+    known[np.arange(EARLIER) < lengths[:, None]] = lists.flatten().to_numpy()
+    met = np.zeros(len(pairs), bool)
+    for at in range(0, len(pairs), 10_000):
+        x, y = known[pairs[at:at + 10_000, 0]], known[pairs[at:at + 10_000, 1]]
+        for k in range(EARLIER):
+            met[at:at + 10_000] |= ((y == x[:, k:k + 1]) & (y != 0)).any(1)
+    return met
+
+
 def similar_documents(docs: DataFrame, percent: int = 75, words: int = 5, id_col: str = "doc_id",
                       text_col: str = "text", sample_docs: int = 20_000, run_rows: int = 8_000) -> DataFrame:
     """``id_col``, ``n_shingles`` and ``component_id`` of every row: the smallest id it reaches by links.
@@ -298,8 +317,10 @@ def similar_documents(docs: DataFrame, percent: int = 75, words: int = 5, id_col
         own = F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")
         cells = F.transform(F.sequence(F.lit(0), F.col("parts") - 1),
                             lambda p: F.struct(F.least(p, own).alias("p"), F.greatest(p, own).alias("q")))
-        runs = (grouped.join(mixed, "shingle").withColumn("cell", F.explode(cells)).join(vectors, "id")
-                .select("shingle", "cell.p", "cell.q", "id", "place", "component", "n", "counts"))
+        before = Window.partitionBy("id").orderBy("place").rowsBetween(-EARLIER, -1)
+        runs = (grouped.join(mixed, "shingle").withColumn("earlier", F.collect_list("shingle").over(before))
+                .withColumn("cell", F.explode(cells)).join(vectors, "id")
+                .select("shingle", "cell.p", "cell.q", "id", "place", "component", "n", "counts", "earlier"))
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             """Pairs from each run of rows with equal shingle and cell, in rows sorted by them."""
@@ -311,6 +332,8 @@ def similar_documents(docs: DataFrame, percent: int = 75, words: int = 5, id_col
                 found = tree_pairs(vectors, sizes, run["component"].to_numpy(), enough)
                 # Where this leaves too little, a match shares an earlier shingle and is found in its run.
                 found = found[enough(behind[found].min(1), *sizes[found].T)]
+                # Near copies share most of their shingles, but need to be compared only once.
+                found = found[~met_before(found, run["earlier"])]
                 found = ids[found if most is None else nearest_pairs(found, vectors, sizes, most)]
                 return pa.RecordBatch.from_arrays([pa.array(found.max(1, initial=-2**63)), pa.array(found.min(1, initial=2**63 - 1))], ["a", "b"])
 

@@ -16,7 +16,7 @@ from specimenry.llm.chat_format import conversation_digests, format_conversation
 from specimenry.llm.exact_dedup import exact_duplicates, split_buckets
 from specimenry.llm.html_blocks import leaf_blocks
 from specimenry.llm.html_text import extract_main_text
-from specimenry.llm.jaccard_join import nearest_pairs, similar_documents
+from specimenry.llm.jaccard_join import met_before, nearest_pairs, similar_documents
 from specimenry.llm.mixing import mix_sources
 from specimenry.llm.neighbours import nearest_neighbours
 from specimenry.llm.packing import pack_documents
@@ -124,6 +124,13 @@ def test_nearest_pairs_keep_the_best_of_each_point():
     assert len(nearest_pairs(pairs[:0], points, points.sum(1), 1)) == 0
 
 
+def test_pairs_that_share_an_earlier_shingle_have_met():
+    earlier = pa.chunked_array([[[5, -7, 9], [-7], []], [[9, 4], [0], [0]]], pa.list_(pa.int64()))
+    pairs = np.array([[0, 1], [0, 2], [0, 3], [1, 3], [2, 3], [4, 5]])
+    assert met_before(pairs, earlier).tolist() == [True, False, True, False, False, False]
+    assert len(met_before(pairs[:0], earlier)) == 0
+
+
 @pytest.mark.parametrize("group_rows", [20_000, 1])
 def test_repeated_text_matches_all_strings(docs, rows, group_rows):
     raw = [(r[0], (r[1] or "").encode()) for r in rows]
