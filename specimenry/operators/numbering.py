@@ -1,11 +1,11 @@
 """Sequential numbering without a single-task window.
 
 ``row_number()`` over a window with few partitions puts each partition in one
-task. Here rows are range-partitioned on (group, order), numbered inside each
-Spark partition, and shifted by the row counts of earlier partitions of the
-same group. Only the per-(group, partition) counts, at most groups x
-partitions rows, are combined; adaptive execution broadcasts them when they
-turn out small.
+task. Here rows are range-partitioned on (group, order), sorted and given
+their place inside each Spark partition, and shifted by the row counts of
+earlier partitions of the same group. The rows are dealt out once. Only the
+per-(group, partition) counts, at most groups + partitions rows, are combined;
+they are stored, so Spark knows their size and broadcasts them when small.
 """
 
 from __future__ import annotations
@@ -26,25 +26,26 @@ def sequence_numbers(df: DataFrame, group_cols: list[str], order_cols: list[str
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = [F.col(c) if isinstance(c, str) else c for c in order_cols]
-    ranged = (df.repartitionByRange(n, *[F.col(g) for g in group_cols], *order)
-              .withColumn("_part", F.spark_partition_id()))
+    keys = [*[F.col(g) for g in group_cols], *order]
+    # The id holds the partition above its lower 33 bits and the row's place in the partition in them.
+    ranged = (df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+              .withColumn("_at", F.monotonically_increasing_id()))
     # Range bounds come from a sample and can differ between runs, so the rows are partitioned once.
     folder = run_folder(spark, "numbering")
-    ranged.write.parquet(folder)
-    ranged = spark.read.schema(ranged.schema).parquet(folder)
-    if partitions:
-        ranged = ranged.repartition(n, *group_cols, "_part")
-    local = Window.partitionBy(*group_cols, "_part").orderBy(*order)
-    numbered = ranged.withColumn("_local", F.row_number().over(local))
-    counts = numbered.groupBy(*group_cols, "_part").agg(F.count(F.lit(1)).alias("_rows"))
+    ranged.write.parquet(f"{folder}/rows")
+    placed = (spark.read.schema(ranged.schema).parquet(f"{folder}/rows")
+              .withColumn("_part", F.shiftright("_at", 33)))
     before = Window.partitionBy(*group_cols).orderBy("_part").rowsBetween(
         Window.unboundedPreceding, -1)
-    offsets = counts.withColumn("_offset", F.coalesce(F.sum("_rows").over(before), F.lit(0)))
-    keys = [*group_cols, "_part"]
-    offsets = offsets.select(*[F.col(k).alias(f"_o_{k}") for k in keys], "_offset")
+    offsets = (placed.groupBy(*group_cols, "_part").agg(F.min("_at").alias("_first"), F.count(F.lit(1)).alias("_rows"))
+               .withColumn("_offset", F.coalesce(F.sum("_rows").over(before), F.lit(0)) - F.col("_first") + 1))
+    names = [*group_cols, "_part"]
+    offsets = offsets.select(*[F.col(k).alias(f"_o_{k}") for k in names], "_offset")
+    offsets.write.parquet(f"{folder}/offsets")
+    offsets = spark.read.schema(offsets.schema).parquet(f"{folder}/offsets")
     cond = F.lit(True)
-    for k in keys:
+    for k in names:
         cond = cond & F.col(k).eqNullSafe(F.col(f"_o_{k}"))
-    return (numbered.join(offsets, cond, "left")
-            .withColumn(name, (F.col("_local") + F.col("_offset")).cast("bigint"))
-            .drop("_part", "_local", "_offset", *[f"_o_{k}" for k in keys]))
+    return (placed.join(offsets, cond, "left")
+            .withColumn(name, F.col("_at") + F.col("_offset"))
+            .drop("_at", "_part", "_offset", *[f"_o_{k}" for k in names]))

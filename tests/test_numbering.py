@@ -13,3 +13,10 @@ def test_each_number_once_per_group(spark):
     found = sequence_numbers(rows, ["g"], ["o"], partitions=16).groupBy("g").agg(
         F.min("n"), F.max("n"), F.count_distinct("n")).collect()
     assert sorted(map(tuple, found)) == [(0, 1, 150_000, 150_000), (1, 1, 150_000, 150_000)]
+
+
+def test_numbered_rows_are_not_dealt_out_again(spark, capsys):
+    rows = spark.range(10_000).select((F.col("id") % 2).alias("g"), F.xxhash64("id").alias("o"))
+    sequence_numbers(rows, ["g"], ["o"], partitions=16).explain()
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
