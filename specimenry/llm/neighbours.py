op1_nearest_neighbours: compare queries with larger groups of rows at once

Symptom: nearest neighbour search took 2664 CPU seconds per GB of vectors, most of them in Python.
Evidence: the comparing stage took 38 of the task seconds. It multiplied vectors one coordinate at a time, and each small key range gave its own 20 finds per query, 9.7 million rows in all.
Fix: neighbouring small key ranges are searched together, a matrix product picks the rows that can be among the best, and only those are scored exactly. Of equal vectors only the smallest ids are compared. Results are the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 317 -> 187 s, shuffle 0.71 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 13 -> 4 s, peak JVM execution memory of a task 208 -> 110 MB; at 6 GB of input CPU 13507 -> 1968 s, shuffle 7.83 -> 7.54 GB, spill 0.00 -> 0.00 GB, read 1.26 -> 1.26 GB, longest task 213 -> 23 s, peak JVM execution memory of a task 415 -> 415 MB; with hot keys, at 0.6 GB of input CPU 280 -> 202 s, shuffle 0.59 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 172 -> 109 MB.

@@ -4,7 +4,8 @@ Vectors are projected to a few random axes and ordered along a Hilbert curve;
 several such orderings, each with its own axes and shift, give a vector's
 neighbours several chances to stand near it. Each ordering is cut into key
 ranges. A query is compared with the ranges around its own place in every
-ordering; the finds are merged and ranked by the exact inner product.
+ordering; the finds are merged and ranked by the exact inner product. Ranges
+with few rows are compared together, so a query gives few finds for each ordering.
 
 How wide the window must be depends on the data. It is measured on a bounded
 sample against brute force: wide for vectors without structure, narrow where
@@ -113,18 +114,72 @@ def best_in_range(queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray,
                   k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Query number, row number and score of each query's ``k`` best rows; of equal scores the smaller id wins.
 
-    Products are summed coordinate by coordinate, so equal vectors get exactly equal scores.
+    A matrix product, which may round equal vectors differently, finds the rows that can be among the best.
+    Only their scores are summed coordinate by coordinate, so equal vectors get exactly equal scores.
     """
-    order = np.argsort(row_ids, kind="stable")
-    scores = np.zeros((len(queries), len(rows)))
-    for a, b in zip(queries.T, rows[order].T):
-        scores += a[:, None] * b
-    scores[query_ids[:, None] == row_ids[order]] = -np.inf
-    kth = np.partition(scores, max(0, len(rows) - k), axis=1)[:, max(0, len(rows) - k)][:, None]
-    above, level = scores > kth, scores == kth
-    keep = (above | level & (np.cumsum(level, 1) <= k - above.sum(1)[:, None])) & (scores > -np.inf)
-    q, r = np.nonzero(keep)
-    return q, order[r], scores[q, r]
+    near = queries @ rows.T
+    near[query_ids[:, None] == row_ids] = -np.inf
+    kth = np.partition(near, max(0, len(rows) - k), axis=1)[:, max(0, len(rows) - k)]
+    lengths, longest = np.sqrt((queries**2).sum(1)), np.sqrt((rows**2).sum(1).max())
+    rounding = 4 * queries.shape[1] * np.finfo(float).eps * lengths * longest + np.finfo(float).tiny
+    q, r = np.nonzero((near >= (kth - rounding)[:, None]) & (near > -np.inf))
+    scores = np.zeros(len(q))
+    for a, b in zip(queries.T, rows.T):
+        scores += a[q] * b[r]
+    order = np.lexsort((row_ids[r], -scores, q))
+    q, r, scores = q[order], r[order], scores[order]
+    best = np.arange(len(q)) - np.searchsorted(q, q) < k
+    return q[best], r[best], scores[best]
+
+
+@dataclass
+class Groups:
+    """First group and number of groups of each key range, by curve; a curve's groups have consecutive numbers."""
+
+    first: np.ndarray
+    parts: np.ndarray
+
+
+def group_ranges(counts: np.ndarray, most_rows: int, most_ranges: int) -> Groups:
+    """Groups of at most ``most_rows`` rows: small neighbouring ranges share one, large ranges are split.
+
+    ``counts`` holds the rows of each range, one line per curve.
+    """
+    found = Groups(np.zeros_like(counts), np.maximum(1, -(-counts // most_rows)))
+    following = 0
+    for c, curve in enumerate(counts):
+        rows = ranges = 0
+        for r, n in enumerate(curve):
+            if ranges in (0, most_ranges) or rows + n > most_rows:
+                first, rows, ranges = following, 0, 0
+                following += found.parts[c, r]
+            found.first[c, r] = first
+            rows, ranges = rows + n, ranges + 1
+    return found
+
+
+def best_in_group(here: pd.DataFrame, asked: pd.DataFrame, kind: str, reach: int, k: int) -> pd.DataFrame:
+    """The ``k`` best rows of ``here`` for each query in ``asked``, among those at most ``reach`` ranges away.
+
+    If ids repeat, each range gives its own ``k`` best, or copies would crowd out other rows.
+    """
+    found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+    if len(here) and len(asked):
+        copies = here["id"].value_counts().max()
+        here = here.sort_values(["range", "id"])
+        # Equal vectors score the same, so only the smallest ids among them can be among the best.
+        here = here[here.groupby(["range", "vector"]).cumcount() < k + copies]
+        known, ids, ranges = _vectors(here["vector"], kind), here["id"].to_numpy(), here["range"].to_numpy()
+        cuts = np.searchsorted(ranges, np.unique(ranges)) if copies > 1 else np.array([0])
+        first = np.searchsorted(ranges, asked["range"] - reach)
+        last = np.searchsorted(ranges, asked["range"] + reach, "right")
+        for low, high in zip(cuts, [*cuts[1:], len(ranges)]):
+            for (start, end), near in asked.groupby([first.clip(low, high), last.clip(low, high)]):
+                for at in range(0, len(near) if start < end else 0, 100):
+                    queries, query_ids = _vectors(near["vector"][at:at + 100], kind), near["id"].to_numpy()[at:at + 100]
+                    q, r, score = best_in_range(queries, query_ids, known[start:end], ids[start:end], k)
+                    found.append((query_ids[q], ids[start:end][r], score))
+    return pd.DataFrame(dict(zip(["query_id", "vec_id", "score"], map(np.concatenate, zip(*found)))))
 
 
 def nearest_neighbours(vectors: DataFrame, every: int, k: int = 20, id_col: str = "vec_id",
@@ -160,43 +215,40 @@ def nearest_neighbours(vectors: DataFrame, every: int, k: int = 20, id_col: str
                                           "range": pa.array([r for _, r in held], pa.int32()),
                                           "n": pa.array(held.values(), pa.int64())})
 
+    reach, counts = shared.value.reach, np.zeros((curves, shared.value.bounds.shape[1] + 1), np.int64)
     counted = rows.mapInArrow(count_ranges, "curve int, range int, n bigint").groupBy("curve", "range").agg(F.sum("n"))
-    parts = spark.sparkContext.broadcast({(c, r): -(-n // range_rows) for c, r, n in counted.collect()})
+    for c, r, n in counted.collect():
+        counts[c, r] = n
+    groups = spark.sparkContext.broadcast(group_ranges(counts, range_rows, 2 * reach + 1))
 
     def place(as_queries: bool):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            reach = shared.value.reach if as_queries else 0
+            first, parts, curve = groups.value.first, groups.value.parts, np.arange(curves)
             for large in batches:
                 for batch in (large.slice(i, 500) for i in range(0, large.num_rows, 500)):
                     ids = batch.column("id").to_numpy()
                     places = shared.value.ranges(_vectors(batch.column("vector"), kind), as_queries)
-                    found = []
-                    for (i, c), r in np.ndenumerate(places):
-                        if as_queries:
-                            found += [(i, c, x, p) for x in range(r - reach, r + reach + 1)
-                                      for p in range(parts.value.get((c, x), 0))]
-                        else:
-                            found.append((i, c, r, int(ids[i]) * 0x9E3779B1 % 2**32 % parts.value[c, int(r)]))
-                    i, c, r, p = np.array(found, np.int64).reshape(-1, 4).T
+                    if as_queries:
+                        low, high = np.maximum(places - reach, 0), np.minimum(places + reach, first.shape[1] - 1)
+                        start, end = first[curve, low], first[curve, high] + parts[curve, high]
+                    else:
+                        start = first[curve, places] + ids[:, None] * 0x9E3779B1 % 2**32 % parts[curve, places]
+                        end = start + 1
+                    visits = (end - start).ravel()
+                    at = np.repeat(np.arange(len(visits)), visits)
+                    group = start.ravel()[at] + np.arange(len(at)) - (np.cumsum(visits) - visits)[at]
+                    i = at // curves
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(c.astype(np.int32)), pa.array(r.astype(np.int32)), pa.array(p.astype(np.int32)),
-                         pa.array(ids[i]), batch.column("vector").take(pa.array(i))],
-                        ["curve", "range", "part", "id", "vector"])
+                        [pa.array(group), pa.array(places.ravel()[at].astype(np.int32)), pa.array(ids[i]),
+                         batch.column("vector").take(pa.array(i))], ["group", "range", "id", "vector"])
         return run
 
     def compare(here: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
-        found = [pd.DataFrame({"query_id": [], "vec_id": [], "score": []})]
-        if len(here) and len(asked):
-            known, ids = _vectors(here["vector"], kind), here["id"].to_numpy()
-            for at in range(0, len(asked), 500):
-                some = asked.iloc[at:at + 500]
-                q, r, score = best_in_range(_vectors(some["vector"], kind), some["id"].to_numpy(), known, ids, k)
-                found.append(pd.DataFrame({"query_id": some["id"].to_numpy()[q], "vec_id": ids[r], "score": score}))
-        return pd.concat(found[1:] or found)
-
-    schema, keys = "curve int, range int, part int, id bigint, vector binary", ["curve", "range", "part"]
-    stored = rows.mapInArrow(place(False), schema).groupBy(*keys)
-    asked = rows.where(F.col("id") % every == 0).mapInArrow(place(True), schema).groupBy(*keys)
+        return best_in_group(here, asked, kind, reach, k)
+
+    schema = "group bigint, range int, id bigint, vector binary"
+    stored = rows.mapInArrow(place(False), schema).groupBy("group")
+    asked = rows.where(F.col("id") % every == 0).mapInArrow(place(True), schema).groupBy("group")
     finds = stored.cogroup(asked).applyInPandas(compare, "query_id bigint, vec_id bigint, score double")
     merged = finds.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")

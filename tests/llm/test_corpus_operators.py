@@ -9,6 +9,7 @@ import re
 import zlib
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 
@@ -18,7 +19,7 @@ from specimenry.llm.html_blocks import leaf_blocks
 from specimenry.llm.html_text import extract_main_text
 from specimenry.llm.jaccard_join import met_before, nearest_pairs, similar_documents
 from specimenry.llm.mixing import mix_sources
-from specimenry.llm.neighbours import nearest_neighbours
+from specimenry.llm.neighbours import best_in_group, group_ranges, nearest_neighbours
 from specimenry.llm.packing import pack_documents
 from specimenry.llm.repeated_text import remove_repeated_text
 from specimenry.llm.suffix_array import suffix_array
@@ -250,6 +251,42 @@ def test_neighbours_reach_the_wanted_recall(spark):
     assert got[got.query_id == 20].sort_values("rank").vec_id.tolist() == [*range(9, 20), *range(21, 30)]
 
 
+def test_small_key_ranges_are_searched_together():
+    groups = group_ranges(np.array([[3, 0, 4, 25, 2, 2], [1, 1, 1, 1, 1, 1]]), most_rows=10, most_ranges=4)
+    assert groups.first.tolist() == [[0, 0, 0, 1, 4, 4], [5, 5, 5, 5, 6, 6]]
+    assert groups.parts.tolist() == [[1, 1, 1, 3, 1, 1], [1] * 6]
+
+
+@pytest.mark.parametrize("repeated", [False, True])
+def test_a_group_gives_its_best_rows_within_reach(repeated):
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(300, 8))
+    x[50:150] = x[50]
+    ids = rng.permutation(300) // (2 if repeated else 1)
+    table = pd.DataFrame({"id": ids, "range": np.arange(300) // 50, "vector": [v.tobytes() for v in x]})
+    table.loc[50:149, "range"] = 1
+    asked = table[::20]
+    got = best_in_group(table, asked, "<f8", reach=1, k=5)
+    wanted = []
+    for q in asked.index:
+        near = table[(abs(table["range"] - table["range"][q]) <= 1) & (table["id"] != table["id"][q])]
+        near = near.assign(score=sum(x[near.index, i] * x[q, i] for i in range(8))).sort_values(["score", "id"], ascending=[False, True])
+        best = near.groupby("range").head(5) if repeated else near.head(5)
+        wanted += [(table["id"][q], i, s) for i, s in zip(best["id"], best["score"])]
+    assert sorted(got.itertuples(index=False, name=None)) == sorted(wanted)
+
+
+def test_neighbours_count_a_repeated_id_once(spark):
+    x = np.random.default_rng(5).normal(size=(60, 4)).astype(np.float32)
+    rows = [(i, v.tolist()) for i, v in enumerate(x)] * 2 + [(None, [9.0] * 4)]
+    got = nearest_neighbours(spark.createDataFrame(rows, "vec_id long, embedding array<float>"), every=20, k=3).toPandas()
+    for q, near in got.groupby("query_id"):
+        scores = x.astype(float) @ x[q].astype(float)
+        scores[q] = -np.inf
+        assert near.sort_values("rank").vec_id.tolist() == np.argsort(-scores)[:3].tolist()
+    assert set(got.query_id) == {0, 20, 40}
+
+
 def test_main_text_leaves_out_the_parts_around(spark):
     page = ("<html><body><nav><ul><li><a href=x>Home</a></li></ul></nav><div class='cookie-notice'><p>We use cookies</p></div>"
             "<article><h1>Title &amp; more</h1><p>First <b>bold</b>\n text.<p>Second text, longer than the first one.</article>"
