op1_nearest_neighbours: place vectors on all curves in one step

Symptom: before any comparison, nearest neighbour search spent about as much task time on preparing vectors as on comparing them.
Evidence: curve positions were computed one curve at a time, 26 ms for 500 vectors, and every vector was turned into a Python list only to see whether it was null.
Fix: positions on all curves are computed in one call (8 ms), rows per key range are counted in an array, and null vectors are told by their validity flag. Results are the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 317 -> 187 s, shuffle 0.71 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 13 -> 4 s, peak JVM execution memory of a task 208 -> 110 MB; at 6 GB of input CPU 13507 -> 1968 s, shuffle 7.83 -> 7.54 GB, spill 0.00 -> 0.00 GB, read 1.26 -> 1.26 GB, longest task 213 -> 23 s, peak JVM execution memory of a task 415 -> 415 MB; with hot keys, at 0.6 GB of input CPU 280 -> 202 s, shuffle 0.59 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 172 -> 109 MB.

@@ -14,8 +14,7 @@ neighbours cluster.
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -51,7 +50,7 @@ class Curves:
         rest = np.zeros(len(vectors)) if query else np.sqrt(np.maximum(self.longest - (vectors**2).sum(1), 0))
         cells = (np.column_stack([vectors, rest]) @ self.axes - self.low) / self.width * 2**BITS
         cells = np.clip(cells, 0, 2**BITS - 1).astype(np.int64)
-        return np.column_stack([hilbert_keys(cells[:, c:c + AXES], BITS) for c in range(0, cells.shape[1], AXES)])
+        return hilbert_keys(cells.reshape(-1, AXES), BITS).reshape(len(cells), cells.shape[1] // AXES)
 
     def ranges(self, vectors: np.ndarray, query: bool = False) -> np.ndarray:
         """Key range of each vector on each curve."""
@@ -91,13 +90,18 @@ def _vectors(column: pa.Array | pd.Series, kind: str) -> np.ndarray:
     return np.frombuffer(raw, kind).reshape(len(column), -1).astype(np.float64)
 
 
+def in_slices(batches: Iterable[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The batches in pieces of at most ``rows`` rows, which bounds what is computed for them at once."""
+    return (batch.slice(i, rows) for batch in batches for i in range(0, batch.num_rows, rows))
+
+
 def usable_vectors(vectors: DataFrame, id_col: str, vector_col: str, kind: str) -> DataFrame:
     """Rows ``id``, ``vector`` (packed numbers) and ``length`` (squared), without unusable vectors."""
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, packed, lengths = [], [], []
             for i, v in zip(batch.column("id").to_pylist(), batch.column("vector")):
-                numbers = np.array([np.nan] if v.as_py() is None else v.values.to_numpy(zero_copy_only=False), kind)
+                numbers = np.array(v.values.to_numpy(zero_copy_only=False) if v.is_valid else [np.nan], kind)
                 length = float((numbers.astype(np.float64)**2).sum())
                 if i is not None and 0 < length < np.inf:
                     ids.append(i)
@@ -206,16 +210,15 @@ def nearest_neighbours(vectors: DataFrame, every: int, k: int = 20, id_col: str
     shared = spark.sparkContext.broadcast(fit_curves(_vectors(sample, kind), sizes["longest"], k, curves, recall))
 
     def count_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: Counter = Counter()
-        for batch in batches:
-            if batch.num_rows:
-                places = shared.value.ranges(_vectors(batch.column("vector"), kind))
-                held.update((c, int(r)) for c in range(curves) for r in places[:, c])
-        yield pa.RecordBatch.from_pydict({"curve": pa.array([c for c, _ in held], pa.int32()),
-                                          "range": pa.array([r for _, r in held], pa.int32()),
-                                          "n": pa.array(held.values(), pa.int64())})
-
-    reach, counts = shared.value.reach, np.zeros((curves, shared.value.bounds.shape[1] + 1), np.int64)
+        held = np.zeros((curves, ranges), np.int64)
+        for batch in in_slices(batches):
+            np.add.at(held, (np.arange(curves), shared.value.ranges(_vectors(batch.column("vector"), kind))), 1)
+        c, r = np.nonzero(held)
+        yield pa.RecordBatch.from_arrays([pa.array(c.astype(np.int32)), pa.array(r.astype(np.int32)), pa.array(held[c, r])],
+                                         ["curve", "range", "n"])
+
+    reach, ranges = shared.value.reach, shared.value.bounds.shape[1] + 1
+    counts = np.zeros((curves, ranges), np.int64)
     counted = rows.mapInArrow(count_ranges, "curve int, range int, n bigint").groupBy("curve", "range").agg(F.sum("n"))
     for c, r, n in counted.collect():
         counts[c, r] = n
@@ -224,23 +227,22 @@ def nearest_neighbours(vectors: DataFrame, every: int, k: int = 20, id_col: str
     def place(as_queries: bool):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             first, parts, curve = groups.value.first, groups.value.parts, np.arange(curves)
-            for large in batches:
-                for batch in (large.slice(i, 500) for i in range(0, large.num_rows, 500)):
-                    ids = batch.column("id").to_numpy()
-                    places = shared.value.ranges(_vectors(batch.column("vector"), kind), as_queries)
-                    if as_queries:
-                        low, high = np.maximum(places - reach, 0), np.minimum(places + reach, first.shape[1] - 1)
-                        start, end = first[curve, low], first[curve, high] + parts[curve, high]
-                    else:
-                        start = first[curve, places] + ids[:, None] * 0x9E3779B1 % 2**32 % parts[curve, places]
-                        end = start + 1
-                    visits = (end - start).ravel()
-                    at = np.repeat(np.arange(len(visits)), visits)
-                    group = start.ravel()[at] + np.arange(len(at)) - (np.cumsum(visits) - visits)[at]
-                    i = at // curves
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(group), pa.array(places.ravel()[at].astype(np.int32)), pa.array(ids[i]),
-                         batch.column("vector").take(pa.array(i))], ["group", "range", "id", "vector"])
+            for batch in in_slices(batches):
+                ids = batch.column("id").to_numpy()
+                places = shared.value.ranges(_vectors(batch.column("vector"), kind), as_queries)
+                if as_queries:
+                    low, high = np.maximum(places - reach, 0), np.minimum(places + reach, first.shape[1] - 1)
+                    start, end = first[curve, low], first[curve, high] + parts[curve, high]
+                else:
+                    start = first[curve, places] + ids[:, None] * 0x9E3779B1 % 2**32 % parts[curve, places]
+                    end = start + 1
+                visits = (end - start).ravel()
+                at = np.repeat(np.arange(len(visits)), visits)
+                group = start.ravel()[at] + np.arange(len(at)) - (np.cumsum(visits) - visits)[at]
+                i = at // curves
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(group), pa.array(places.ravel()[at].astype(np.int32)), pa.array(ids[i]),
+                     batch.column("vector").take(pa.array(i))], ["group", "range", "id", "vector"])
         return run
 
     def compare(here: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
